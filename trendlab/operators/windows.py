@@ -71,7 +71,8 @@ def with_moving_average(df: DataFrame, col: str = "close", preceding: int = 3, n
                        keys, order_by, back=preceding, block_rows=block_rows)
 
 
-def _mavg_columns(col: str, w: WindowSpec, ks: Iterable[int]) -> dict:
+def mavg_columns(col: str, w: WindowSpec, ks: Iterable[int]) -> dict:
+    """``mavgK`` expressions for every K in ``ks``."""
     return {f"mavg{k}": moving_average_column(col, w, k) for k in ks}
 
 
@@ -79,7 +80,7 @@ def with_moving_averages(df: DataFrame, col: str = "close", ks: Sequence[int] =
                          keys=("symbol",), order_by="trade_date", block_rows: int | None = None) -> DataFrame:
     """``mavgK`` for every K in ``ks``, in one window pass."""
     ks = list(ks)
-    return over_series(df, lambda d, w: d.withColumns(_mavg_columns(col, w, ks)),
+    return over_series(df, lambda d, w: d.withColumns(mavg_columns(col, w, ks)),
                        keys, order_by, back=max(ks), block_rows=block_rows)
 
 
@@ -96,7 +97,7 @@ def _slopes_build(col: str, ks: Sequence[int], anchor: int | None, keep_mavg: bo
     mavg_ks = sorted(set(ks) | ({anchor} if anchor else set()))
 
     def build(d: DataFrame, w: WindowSpec) -> DataFrame:
-        out = d.withColumns(_mavg_columns(col, w, mavg_ks)).withColumns(slope_columns(w, ks, anchor))
+        out = d.withColumns(mavg_columns(col, w, mavg_ks)).withColumns(slope_columns(w, ks, anchor))
         return out if keep_mavg else out.drop(*[f"mavg{k}" for k in mavg_ks])
 
     return build, max(mavg_ks) + 1
