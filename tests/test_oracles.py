@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same, duck
-from trendlab.plans import common, features, prices, reports
+from trendlab.plans import common, features, ingest, prices, reports
 
 CASES = {
     "upsert_daily_prices": (prices.upsert_daily_prices, prices.UPSERT_DAILY_PRICES_SQL),
@@ -53,6 +53,9 @@ CASES = {
     "confusion_counts": (reports.confusion_counts, reports.CONFUSION_COUNTS_SQL),
     "rule_backtest_report": (reports.rule_backtest_report, reports.RULE_BACKTEST_REPORT_SQL),
     "row_effectiveness": (reports.row_effectiveness, reports.ROW_EFFECTIVENESS_SQL),
+    "ingest_price_files": (ingest.ingest_price_files, ingest.INGEST_PRICE_FILES_SQL),
+    "quarantine_price_lines": (ingest.quarantine_price_lines, ingest.QUARANTINE_PRICE_LINES_SQL),
+    "export_close_csv": (ingest.export_close_csv, ingest.EXPORT_CLOSE_CSV_SQL),
 }
 
 
