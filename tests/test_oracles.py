@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same, duck
-from trendlab.plans import common, features, ingest, prices, reports
+from trendlab.plans import common, features, ingest, prices, reports, sql
 
 CASES = {
     "upsert_daily_prices": (prices.upsert_daily_prices, prices.UPSERT_DAILY_PRICES_SQL),
@@ -56,6 +56,8 @@ CASES = {
     "ingest_price_files": (ingest.ingest_price_files, ingest.INGEST_PRICE_FILES_SQL),
     "quarantine_price_lines": (ingest.quarantine_price_lines, ingest.QUARANTINE_PRICE_LINES_SQL),
     "export_close_csv": (ingest.export_close_csv, ingest.EXPORT_CLOSE_CSV_SQL),
+    "sql_lag_lead_view": (sql.sql_lag_lead_view, sql.SQL_LAG_LEAD_VIEW_SQL),
+    "sql_stage_chain": (sql.sql_stage_chain, common.TREND_FEATURES_SQL),
 }
 
 

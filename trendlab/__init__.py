@@ -9,3 +9,12 @@ including one series far longer than the rest.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions of this package that run in Spark tasks (user functions,
+# mapInPandas solvers) travel with the task by value, so executors need not
+# have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
