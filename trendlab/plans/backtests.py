@@ -106,8 +106,11 @@ def linear_backtest_run(spark: SparkSession, tables_dir: str, train=TRAIN_PERIOD
 
 
 def period_mean_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagship report: pooled logistic model, labels against each symbol's training mean."""
-    return logistic_backtest(spark, tables_dir, "period").report
+    """Flagship report: pooled logistic model, labels against each symbol's training mean.
+
+    The series summary is printed before training.
+    """
+    return logistic_backtest(spark, tables_dir, "period", show_summary=True).report
 
 
 def period_mean_backtest_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,9 +36,12 @@ def _closes(spark, tables_dir):
     return curated(spark, tables_dir).select("symbol", "trade_date", "close")
 
 
-def trend_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next-day return and the eight anchored slopes for every symbol and day."""
-    return feature_table(spark, tables_dir)
+def trend_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Next-day return and the eight anchored slopes for every symbol and day,
+    written as a table and read back."""
+    path = fresh_dir(spark, "trend_features", out_dir)
+    write_table(feature_table(spark, tables_dir), path)
+    return spark.read.parquet(path)
 
 
 

@@ -15,14 +15,22 @@ from trendlab.operators import aggregates as A
 from trendlab.operators import series as O
 from trendlab.plans.common import TEST_PERIOD, curated, date_lit
 from trendlab.sources.prices import CURATED_COLUMNS, CURATED_PRICES_SQL
-from trendlab.sources.tables import read_table
+from trendlab.session import fresh_dir
+from trendlab.sources.tables import read_table, write_table
 
 S = f"WITH s AS ({CURATED_PRICES_SQL})"
 
 
-def upsert_daily_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Curated series: one row per symbol and day, the latest fetched version."""
-    return curated(spark, tables_dir).select(*CURATED_COLUMNS)
+def upsert_daily_prices(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Curated series: one row per symbol and day, the latest fetched version,
+    written as a table and read back.
+
+    Incremental loads that resume after the last committed batch run through
+    ``trendlab.streaming.prices.start_price_upsert`` with ``available_now``.
+    """
+    path = fresh_dir(spark, "curated_prices", out_dir)
+    write_table(curated(spark, tables_dir).select(*CURATED_COLUMNS), path)
+    return spark.read.parquet(path)
 
 
 UPSERT_DAILY_PRICES_SQL = f"{S} SELECT * FROM s"

@@ -46,6 +46,16 @@ def curate_prices(raw: DataFrame) -> DataFrame:
     return merged.select(*CURATED_COLUMNS)
 
 
+def upsert(current: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Merge new raw ``downloads`` into a ``current`` curated table.
+
+    A stored row is replaced only by a row fetched later; merging the same
+    downloads twice, or in any order, gives the same table.
+    """
+    incoming = downloads.select(*CURATED_COLUMNS)
+    return curate_prices(current.select(*CURATED_COLUMNS).unionByName(incoming))
+
+
 def read_raw_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "daily_prices")
 
