@@ -12,6 +12,7 @@ another job.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -21,13 +22,22 @@ from pyspark.sql import functions as F
 LOGISTIC_TOL = 1e-11
 
 
+def _fit_persisted(estimator, rows: DataFrame):
+    """Fit on rows kept in memory (spilling to disk) for the iterations, then release them."""
+    kept = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return estimator.fit(kept)
+    finally:
+        kept.unpersist()
+
+
 def fit_logistic(train: DataFrame, max_iter: int = 1234, reg: float = 0.01, tol: float = LOGISTIC_TOL,
                  features: str = "features", label: str = "label") -> LogisticRegressionModel:
     """Binary logistic regression of ``label`` on ``features``; incomplete rows are dropped."""
-    rows = train.where(F.col(label).isNotNull() & F.col(features).isNotNull())
+    rows = train.where(F.col(label).isNotNull() & F.col(features).isNotNull()).select(label, features)
     lr = LogisticRegression(featuresCol=features, labelCol=label, maxIter=max_iter, regParam=reg, tol=tol,
                             rawPredictionCol="raw_prediction", family="binomial")
-    return lr.fit(rows)
+    return _fit_persisted(lr, rows)
 
 
 def score_logistic(model: LogisticRegressionModel, df: DataFrame) -> DataFrame:
@@ -42,10 +52,10 @@ def score_logistic(model: LogisticRegressionModel, df: DataFrame) -> DataFrame:
 def fit_linear(train: DataFrame, max_iter: int = 1234, reg: float = 0.01,
                features: str = "features", label: str = "label") -> LinearRegressionModel:
     """Ridge regression of ``label`` on ``features`` by the normal equations."""
-    rows = train.where(F.col(label).isNotNull() & F.col(features).isNotNull())
+    rows = train.where(F.col(label).isNotNull() & F.col(features).isNotNull()).select(label, features)
     lr = LinearRegression(featuresCol=features, labelCol=label, maxIter=max_iter, regParam=reg,
                           solver="normal", predictionCol="prediction")
-    return lr.fit(rows)
+    return _fit_persisted(lr, rows)
 
 
 def score_linear(model: LinearRegressionModel, df: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ from pyspark.sql.window import WindowSpec
 
 from trendlab.operators import keyed_models as K
 from trendlab.operators.series import over_series
-from trendlab.session import materialize
+from trendlab.session import broadcast_if_small, materialize
 from trendlab.operators.windows import (
     MAVG_KS,
     forward_return_column,
@@ -81,13 +81,14 @@ def _in_universe() -> Column:
 def rows_for_runs(base: DataFrame, runs: DataFrame, role: str) -> DataFrame:
     """Every base row paired with the runs whose ``role`` period and universe contain it.
 
-    ``role`` is ``train`` or ``test``.  The pairing is a broadcast equi-join on
-    the year, then the exact half-open date test.
+    ``role`` is ``train`` or ``test``.  The pairing is an equi-join on the year
+    against the (run, year) pairs, broadcast when their count is small, then
+    the exact half-open date test.
     """
     start, end = f"{role}_start", f"{role}_end"
     pairs = _year_pairs(runs, start, end)
-    joined = base.withColumn("_year", F.year("trade_date")).join(F.broadcast(pairs), "_year")
-    joined = joined.join(F.broadcast(runs), "run_id")
+    joined = base.withColumn("_year", F.year("trade_date")).join(broadcast_if_small(pairs), "_year")
+    joined = joined.join(broadcast_if_small(runs), "run_id")
     inside = (F.col("trade_date") >= F.col(start)) & (F.col("trade_date") < F.col(end))
     return joined.where(inside & _in_universe()).drop("_year")
 
@@ -115,7 +116,7 @@ def period_thresholds(base: DataFrame, runs: DataFrame) -> DataFrame:
                                F.col(f"p{i}").alias("threshold")) for i, (s, e) in enumerate(periods)])
     long = means.select("symbol", F.explode(cells).alias("c")).select("symbol", "c.*")
     chosen = runs.where(F.col("threshold") == "period_mean").select("run_id", "train_start", "train_end")
-    return long.join(F.broadcast(chosen), ["train_start", "train_end"]).select("run_id", "symbol", "threshold")
+    return long.join(broadcast_if_small(chosen), ["train_start", "train_end"]).select("run_id", "symbol", "threshold")
 
 
 def trailing_thresholds(base: DataFrame, runs: DataFrame, block_rows: int | None = None) -> DataFrame:
@@ -143,7 +144,7 @@ def trailing_thresholds(base: DataFrame, runs: DataFrame, block_rows: int | None
             "symbol", F.lit(int(rows)).alias("trailing_rows"), "c.*")
         out = long if out is None else out.unionByName(long)
     chosen = runs.where(F.col("threshold") == "trailing_mean").select("run_id", "trailing_rows", "train_end")
-    return out.join(F.broadcast(chosen), ["trailing_rows", "train_end"]).select("run_id", "symbol", "threshold")
+    return out.join(broadcast_if_small(chosen), ["trailing_rows", "train_end"]).select("run_id", "symbol", "threshold")
 
 
 def _feature_exprs() -> list[Column]:
@@ -163,9 +164,7 @@ def labeled_run_rows(base: DataFrame, runs: DataFrame, thresholds: DataFrame | N
     """
     rows = rows_for_runs(base, runs, role)
     if thresholds is not None:
-        small = K._fit_small(thresholds)
-        side = F.broadcast(thresholds) if small else thresholds
-        rows = rows.join(side, ["run_id", "symbol"], "left")
+        rows = rows.join(broadcast_if_small(thresholds), ["run_id", "symbol"], "left")
     else:
         rows = rows.withColumn("threshold", F.lit(None).cast("double"))
     narrow = F.coalesce(F.col("float32"), F.lit(False))
@@ -196,7 +195,7 @@ def score_runs(test_rows: DataFrame, models: DataFrame) -> DataFrame:
     rows = test_rows
     for c in FEATURES:
         rows = rows.where(F.col(c).isNotNull())
-    scored = rows.join(F.broadcast(models.select("run_id", "intercept", "coefficients")), "run_id")
+    scored = rows.join(broadcast_if_small(models.select("run_id", "intercept", "coefficients")), "run_id")
     scored = scored.withColumn("margin", K.margin_expr(FEATURES))
     pred = F.when(F.col("model") == "logistic", (F.col("margin") > 0).cast("double")).otherwise(F.col("margin"))
     return scored.withColumn("prediction", pred).drop("intercept", "coefficients")

@@ -82,6 +82,18 @@ def with_positions(
     return joined.withColumn(pos_col, pos).drop(_BUCKET, "_tl_start")
 
 
+LONG_SERIES_BROADCAST_ROWS = 100_000
+
+
+def _blocks_of(positioned: DataFrame, back: int, ahead: int, block_rows: int) -> DataFrame:
+    """Copy each positioned row into every block its frame reaches; tag its own block."""
+    pos = F.col(_POS)
+    first = F.floor(F.greatest(pos - ahead, F.lit(0)) / block_rows)
+    last = F.floor((pos + back) / block_rows)
+    return (positioned.withColumn(_OWN_BLOCK, F.floor(pos / block_rows))
+            .withColumn(_BLOCK, F.explode(F.sequence(first, last))).drop(_POS))
+
+
 def over_series(
     df: DataFrame,
     build: Callable[[DataFrame, WindowSpec], DataFrame],
@@ -98,6 +110,11 @@ def over_series(
     overlapping blocks (see the module text); otherwise one partition per key.
     ``build`` may add several window stages as long as the total reach stays
     within ``back`` and ``ahead``.
+
+    Only series longer than ``block_rows`` need positions.  Their keys come from
+    a grouped count; when there are at most ``LONG_SERIES_BROADCAST_ROWS`` of
+    them they are broadcast, and every shorter series is one block without
+    further work.  Beyond that bound every series takes the positional path.
     """
     keys = list(keys)
     order = _as_list(order_by)
@@ -105,16 +122,25 @@ def over_series(
         return build(df, series_window(keys, order))
     if block_rows < 1:
         raise ValueError("block_rows must be positive")
-    positioned = with_positions(df, keys, order, pos_col=_POS)
-    pos = F.col(_POS)
-    first = F.floor(F.greatest(pos - ahead, F.lit(0)) / block_rows)
-    last = F.floor((pos + back) / block_rows)
-    copied = (
-        positioned.withColumn(_OWN_BLOCK, F.floor(pos / block_rows))
-        .withColumn(_BLOCK, F.explode(F.sequence(first, last)))
-    )
-    built = build(copied, Window.partitionBy(*keys, _BLOCK).orderBy(*order))
-    return built.where(F.col(_BLOCK) == F.col(_OWN_BLOCK)).drop(_BLOCK, _OWN_BLOCK, _POS)
+    if not keys:
+        blocked = _blocks_of(with_positions(df, keys, order, pos_col=_POS), back, ahead, block_rows)
+    else:
+        sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_tl_n"))
+        long_keys = sizes.where(F.col("_tl_n") > block_rows).select(*keys)
+        n_long = long_keys.limit(LONG_SERIES_BROADCAST_ROWS + 1).count()
+        if n_long == 0:
+            blocked = df.withColumn(_OWN_BLOCK, F.lit(0).cast("long")).withColumn(_BLOCK, F.col(_OWN_BLOCK))
+        elif n_long <= LONG_SERIES_BROADCAST_ROWS:
+            marks = F.broadcast(long_keys)
+            short = df.join(marks, keys, "left_anti")
+            short = short.withColumn(_OWN_BLOCK, F.lit(0).cast("long")).withColumn(_BLOCK, F.col(_OWN_BLOCK))
+            long = df.join(marks, keys, "left_semi")
+            long = _blocks_of(with_positions(long, keys, order, pos_col=_POS), back, ahead, block_rows)
+            blocked = short.unionByName(long)
+        else:
+            blocked = _blocks_of(with_positions(df, keys, order, pos_col=_POS), back, ahead, block_rows)
+    built = build(blocked, Window.partitionBy(*keys, _BLOCK).orderBy(*order))
+    return built.where(F.col(_BLOCK) == F.col(_OWN_BLOCK)).drop(_BLOCK, _OWN_BLOCK)
 
 
 # Positional selection.  Positions are zero-based and come from with_positions,

@@ -45,6 +45,7 @@ class Backtest:
     report: DataFrame
     daily: DataFrame
     model_path: str
+    features: DataFrame
 
 
 def _summary(spark: SparkSession, tables_dir: str, show: bool) -> None:
@@ -63,7 +64,7 @@ def logistic_backtest(spark: SparkSession, tables_dir: str, threshold: str = "pe
     before the test period) or ``"zero"`` (the sign of the return).
     """
     _summary(spark, tables_dir, show_summary)
-    f = feature_table(spark, tables_dir)
+    f = materialize(feature_table(spark, tables_dir))
     if threshold == "period":
         labeled = L.label_by_period_mean(f, "pctlead", *train, float32=float32)
     elif threshold == "trailing":
@@ -73,7 +74,7 @@ def logistic_backtest(spark: SparkSession, tables_dir: str, threshold: str = "pe
         labeled = L.with_label(f, "pctlead", 0.0, float32=float32)
     else:
         raise ValueError(f"unknown threshold {threshold!r}")
-    data = materialize(V.with_features(labeled, SLOPE_COLUMNS, float32=float32))
+    data = V.with_features(labeled, SLOPE_COLUMNS, float32=float32)
     train_rows = V.labeled_points(data.where(in_period("trade_date", *train)))
     n_train = train_rows.count()
     model_path = fresh_dir(spark, "logistic_model", out_dir)
@@ -84,15 +85,15 @@ def logistic_backtest(spark: SparkSession, tables_dir: str, threshold: str = "pe
     report = B.backtest_report(scored, "classifier").select(*REPORT)
     daily = B.with_effectiveness(scored, "classifier").select(
         "symbol", "trade_date", "close", "pctlead", "effectiveness", "label", "prediction")
-    return Backtest(model, n_train, scored, report, daily, model_path)
+    return Backtest(model, n_train, scored, report, daily, model_path, f)
 
 
 def linear_backtest_run(spark: SparkSession, tables_dir: str, train=TRAIN_PERIOD, test=TEST_PERIOD,
                         max_iter: int = 1234, reg: float = 0.01, float32: bool = True,
                         out_dir: str | None = None) -> Backtest:
     """Pooled ridge regression of the raw return on the slopes; report as a regressor."""
-    f = feature_table(spark, tables_dir).withColumn("label", F.col("pctlead"))
-    data = materialize(V.with_features(f, SLOPE_COLUMNS, float32=float32))
+    f = materialize(feature_table(spark, tables_dir))
+    data = V.with_features(f.withColumn("label", F.col("pctlead")), SLOPE_COLUMNS, float32=float32)
     train_rows = V.labeled_points(data.where(in_period("trade_date", *train)))
     n_train = train_rows.count()
     model_path = fresh_dir(spark, "linear_model", out_dir)
@@ -102,7 +103,7 @@ def linear_backtest_run(spark: SparkSession, tables_dir: str, train=TRAIN_PERIOD
     report = B.backtest_report(scored, "regressor").select(*REPORT)
     daily = B.with_effectiveness(scored, "regressor").select(
         "symbol", "trade_date", "close", "pctlead", "effectiveness", "label", "prediction")
-    return Backtest(model, n_train, scored, report, daily, model_path)
+    return Backtest(model, n_train, scored, report, daily, model_path, f)
 
 
 def period_mean_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,7 +197,7 @@ def latest_day_prediction(spark: SparkSession, tables_dir: str, out_dir: str | N
     coefficients.  A newest row with a missing slope gets a null call.
     """
     run = logistic_backtest(spark, tables_dir, "period", out_dir=out_dir)
-    f = feature_table(spark, tables_dir)
+    f = run.features
     newest = f.groupBy("symbol").agg(F.max(F.struct("trade_date", "close", *SLOPE_COLUMNS)).alias("r"))
     newest = newest.select("symbol", "r.*")
     coefs = [float(x) for x in run.model.coefficients.toArray()]

@@ -66,10 +66,10 @@ def walk_forward_logistic(spark: SparkSession, tables_dir: str, first_year: int
 
 def per_symbol_logistic_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship backtest with one exact logistic model per symbol."""
-    f = feature_table(spark, tables_dir)
+    f = materialize(feature_table(spark, tables_dir))
     labeled = L.label_by_period_mean(f, "pctlead", *TRAIN_PERIOD, float32=True)
     narrow = [F.col(c).cast("float").cast("double").alias(c) for c in SLOPE_COLUMNS]
-    data = materialize(labeled.select("symbol", "trade_date", "pctlead", "label", *narrow))
+    data = labeled.select("symbol", "trade_date", "pctlead", "label", *narrow)
     models = materialize(K.fit_logistic_keyed(data.where(in_period("trade_date", *TRAIN_PERIOD)), ["symbol"],
                                               SLOPE_COLUMNS, "label", reg=0.01, max_iter=1234))
     scored = K.score_keyed(data.where(in_period("trade_date", *TEST_PERIOD)), models, ["symbol"], SLOPE_COLUMNS)

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession, out_dir: str | None = None) -> str:
@@ -47,7 +48,12 @@ def materialize(df: DataFrame) -> DataFrame:
     in memory and on disk, and lost blocks are recomputed from the lineage.
     """
     if _checkpoint_ready(df.sparkSession):
-        return df.checkpoint(eager=True)
+        # Writing a checkpoint runs a second job over the same plan; the
+        # persisted copy lets that job read the result instead of recomputing it.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
@@ -57,3 +63,17 @@ def release(df: DataFrame) -> None:
     """Drop a persisted copy made by :func:`materialize`; checkpoints stay on disk."""
     if df.storageLevel != StorageLevel.NONE:
         df.unpersist()
+
+
+BROADCAST_ROWS = 200_000
+
+
+def is_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``rows`` rows, counted without reading past the bound."""
+    return df.limit(rows + 1).count() <= rows
+
+
+def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a row count proves it small; otherwise left to a
+    shuffle join (or to adaptive execution, which measures it again at run time)."""
+    return F.broadcast(df) if is_small(df, rows) else df
