@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from trendlab.sources.csv import read_csv, read_price_folder, write_csv
 from trendlab.sources.price_files import ingest_lines
 from trendlab.sources.prices import CURATED_COLUMNS, curate_prices, upsert
 
@@ -76,3 +77,34 @@ def test_price_lines_parse_by_header_name_and_quarantine_bad_lines(spark):
     assert sorted(quarantined) == [4, 5, 6, 8, 9]
     assert quarantined[8] == "bad Volume value"
     assert bad.where(F.col("file_id") == 2).count() == 0
+
+
+def test_price_folder_round_trip(spark, tmp_path):
+    # Made-up per-ticker files in the classic layout, newest day first.
+    files = {
+        "abc.csv": ["Date,Open,High,Low,Close,Volume,Adj Close",
+                    "2016-09-23,2173.290039,2173.75,2163.969971,2164.689941,3317190000,2164.689941",
+                    "2016-08-30,2179.449951,2182.27002,2170.409912,2176.120117,3006800000,2176.120117"],
+        "XYZ.csv": ["Date,Open,High,Low,Close,Volume,Adj Close",
+                    "2016-01-05,1.5,1.6,1.4,,10,1.45"],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+    rows = {(r["symbol"], r["trade_date"]): r for r in read_price_folder(spark, str(tmp_path)).collect()}
+    assert set(rows) == {("ABC", dt.date(2016, 9, 23)), ("ABC", dt.date(2016, 8, 30)), ("XYZ", dt.date(2016, 1, 5))}
+    top = rows[("ABC", dt.date(2016, 9, 23))]
+    assert (top["close"], top["volume"], top["adj_close"]) == (2164.689941, 3317190000, 2164.689941)
+    assert rows[("XYZ", dt.date(2016, 1, 5))]["close"] is None
+
+
+def test_csv_write_read_round_trip(spark, tmp_path):
+    schema = "symbol string, trade_date date, close double"
+    rows = [("A", dt.date(2020, 1, 2), 0.1 + 0.2), ("A", dt.date(2020, 1, 3), None), ("B", dt.date(1999, 12, 31), -0.0),
+            ("C", dt.date(2020, 1, 2), 1e-300)]
+    df = spark.createDataFrame(rows, schema)
+    path = str(tmp_path / "out")
+    write_csv(df, path)
+    write_csv(df.limit(1), path, mode="overwrite")
+    write_csv(df, path, mode="overwrite")
+    back = read_csv(spark, path, schema=schema).collect()
+    assert sorted(map(tuple, back), key=str) == sorted(rows, key=str)

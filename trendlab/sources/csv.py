@@ -38,3 +38,25 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """
     (df.write.mode(mode).option("header", True).option("dateFormat", DATE_FORMAT)
      .option("nullValue", "").csv(path))
+
+
+# Columns of the classic daily price file, in file order, with their declared types.
+PRICE_FILE_SCHEMA = ("`Date` date, `Open` double, `High` double, `Low` double, `Close` double, "
+                     "`Volume` bigint, `Adj Close` double")
+
+
+def read_price_folder(spark: SparkSession, path: str, schema: str = PRICE_FILE_SCHEMA) -> DataFrame:
+    """Load a folder of per-ticker price files (``<symbol>.csv``) as one keyed table.
+
+    The schema is declared, so there is no inference pass; the symbol is the
+    file name without ``.csv``, upper-cased, read from the file metadata.
+    Columns come out as ``symbol, trade_date, open, high, low, close, volume,
+    adj_close``.
+    """
+    df = read_csv(spark, path, schema=schema)
+    symbol = F.upper(F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.csv)?$", 1))
+    return df.select(
+        symbol.alias("symbol"), F.col("Date").alias("trade_date"), F.col("Open").alias("open"),
+        F.col("High").alias("high"), F.col("Low").alias("low"), F.col("Close").alias("close"),
+        F.col("Volume").alias("volume"), F.col("`Adj Close`").alias("adj_close"),
+    )

@@ -26,13 +26,13 @@ from trendlab.sources.price_files import (
     quarantine,
     ranked_rows,
 )
-from trendlab.streaming.changelog import read_changelog, write_epoch
+from trendlab.streaming.changelog import read_changelog, stream_tag, write_epoch
 
 
-def _process(batch: DataFrame, epoch: int, store: str) -> None:
+def _process(batch: DataFrame, epoch: int, store: str, tag: str) -> None:
     parsed = parse_lines(batch).persist()
-    write_epoch(quarantine(parsed), f"{store}/quarantine", epoch)
-    write_epoch(pick_latest(ranked_rows(parsed), keep_rank=True), f"{store}/curated", epoch)
+    write_epoch(quarantine(parsed), f"{store}/quarantine", epoch, tag)
+    write_epoch(pick_latest(ranked_rows(parsed), keep_rank=True), f"{store}/curated", epoch, tag)
     parsed.unpersist()
 
 
@@ -43,16 +43,17 @@ def start_file_ingest(spark: SparkSession, landing: str, schema: StructType | st
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    tag = stream_tag(checkpoint)
     writer = (reader.parquet(landing).writeStream
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, epoch: _process(df, epoch, store)))
+              .foreachBatch(lambda df, epoch: _process(df, epoch, store, tag)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def current_files(spark: SparkSession, store: str) -> DataFrame:
     """The curated rows: the highest-ranked valid line per (symbol, trade_date)."""
-    log = read_changelog(spark, f"{store}/curated").drop("epoch")
+    log = read_changelog(spark, f"{store}/curated").drop("epoch", "stream", "written_at")
     return pick_latest(log).select(*CURATED_FILE_COLUMNS)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from trendlab.sources.prices import CURATED_COLUMNS, PRICE_KEY, PRICE_VALUES, latest_version
-from trendlab.streaming.changelog import merge_latest, read_changelog, write_epoch
+from trendlab.streaming.changelog import merge_latest, read_changelog, stream_tag, write_epoch
 
 
 def merged_stream(spark: SparkSession, landing: str, schema: StructType | str,
@@ -45,9 +45,10 @@ def start_price_upsert(spark: SparkSession, landing: str, schema: StructType | s
     keeps running and picks up new files as they arrive.
     """
     merged = merged_stream(spark, landing, schema, max_files_per_trigger)
+    tag = stream_tag(checkpoint)
     writer = (merged.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, epoch: write_epoch(df, store, epoch)))
+              .foreachBatch(lambda df, epoch: write_epoch(df, store, epoch, tag)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
