@@ -204,3 +204,12 @@ def test_trim_ends_on_words(spark):
     words = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three"), (4, "four")], "pos int, word string")
     out = O.trim_ends(words, keys=(), order_by="pos").orderBy("pos").collect()
     assert [r["word"] for r in out] == ["two", "three"]
+
+
+def test_one_long_series_in_blocks_equals_the_single_partition_window(spark):
+    df = edge_frame(spark, random_series(n_symbols=4, lengths=(30, 45, 12, 60)))
+    order = ["trade_date", "symbol"]
+    plain = W.with_trend_features(df, keys=(), order_by=order)
+    blocked = W.with_trend_features(df, keys=(), order_by=order, block_rows=7)
+    assert plain.count() == blocked.count() == df.count()
+    assert plain.exceptAll(blocked).count() == 0
