@@ -130,3 +130,10 @@ def test_scored_rows_keep_their_laws(spark, tables):
         assert r["raw"][0] == -m
         assert r["p"][0] + r["p"][1] == pytest.approx(1.0)
         assert (r["p"][1] > 0.5) == (r["prediction"] == 1.0) == (m > 0)
+
+
+def test_shortest_text_never_uses_scientific_notation(spark):
+    df = spark.createDataFrame([(0.0005,), (1234.04,), (12345678.5,), (100.0,), (None,), (2.5e7,)], "x double")
+    out = [r[0] for r in df.select(C.shortest_text("x")).collect()]
+    assert out == ["0.0005", "1234.04", "12345678.5", "100.0", None, "25000000"]
+    assert all(float(v) == x for v, x in zip(out, [0.0005, 1234.04, 12345678.5, 100.0]))

@@ -27,6 +27,7 @@ CASES = {
     "column_to_array": (prices.column_to_array, prices.COLUMN_TO_ARRAY_SQL),
     "constant_array": (prices.constant_array, prices.CONSTANT_ARRAY_SQL),
     "numeric_casts": (prices.numeric_casts, prices.NUMERIC_CASTS_SQL),
+    "pack_by_position": (prices.pack_by_position, prices.PACK_BY_POSITION_SQL),
     "nested_records": (prices.nested_records, prices.NESTED_RECORDS_SQL),
     "trend_features": (features.trend_features, common.TREND_FEATURES_SQL),
     "lag_close": (features.lag_close, features.LAG_CLOSE_SQL),

@@ -53,8 +53,16 @@ def to_double(col) -> Column:
 
 
 def shortest_text(col) -> Column:
-    """Text of a value: dates as yyyy-mm-dd, doubles as the shortest decimal that reads back."""
-    return _c(col).cast("string")
+    """Text of a value: dates as yyyy-mm-dd, doubles as the shortest decimal that reads back.
+
+    Spark prints doubles with the fewest digits that read back, but switches to
+    scientific notation below 0.001 and from 10,000,000; such values are
+    expanded to plain decimals (digits and trailing zeros as printed).
+    """
+    text = _c(col).cast("string")
+    plain = text.try_cast("decimal(38,18)").cast("string")
+    plain = F.regexp_replace(F.regexp_replace(plain, r"0+$", ""), r"\.$", "")
+    return F.when(text.contains("E") & plain.isNotNull(), plain).otherwise(text)
 
 
 def nest(df: DataFrame, name: str, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

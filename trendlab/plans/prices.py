@@ -248,6 +248,12 @@ def pack_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.select("symbol", first.alias("first"), pair.alias("pair"), text.alias("pair_text"))
 
 
+PACK_BY_POSITION_SQL = f"""{S}
+SELECT symbol, trade_date AS first, {{'trade_date': trade_date, 'open': open}} AS pair,
+  [strftime(trade_date, '%Y-%m-%d'), CAST(open AS VARCHAR)] AS pair_text
+FROM s"""
+
+
 def nested_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A struct of symbol and name beside the ticker id."""
     tickers = read_table(spark, tables_dir, "tickers")
