@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.compare import assert_same, duck
-from trendlab.plans import common, features, ingest, prices, reports, sql
+from tests.conftest import data_dir
+from trendlab.plans import common, features, ingest, prices, reports, sql, udf
 
 CASES = {
     "upsert_daily_prices": (prices.upsert_daily_prices, prices.UPSERT_DAILY_PRICES_SQL),
@@ -59,6 +62,7 @@ CASES = {
     "export_close_csv": (ingest.export_close_csv, ingest.EXPORT_CLOSE_CSV_SQL),
     "sql_lag_lead_view": (sql.sql_lag_lead_view, sql.SQL_LAG_LEAD_VIEW_SQL),
     "sql_stage_chain": (sql.sql_stage_chain, common.TREND_FEATURES_SQL),
+    "scalar_udf": (udf.scalar_udf, udf.SCALAR_UDF_SQL),
 }
 
 
@@ -68,5 +72,15 @@ def test_query_matches_sql(spark, tables, name):
     assert_same(query(spark, tables), duck(tables, sql), tol=1e-9)
 
 
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_sql_on_odd_rows(spark, name):
+    """The same checks on a copy of the tables with nulls, repeated rows and repeated keys."""
+    odd = os.path.join(data_dir(), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables beside the scale folders")
+    query, sql = CASES[name]
+    assert_same(query(spark, odd), duck(odd, sql), tol=1e-9)
+
+
 def test_sort_by_date_order(spark, tables):
     assert_same(prices.sort_by_date(spark, tables), duck(tables, prices.SORT_BY_DATE_SQL), ordered=True)
