@@ -19,7 +19,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LOGISTIC_TOL = 1e-11
+LOGISTIC_TOL = 1e-10
 
 
 def _fit_persisted(estimator, rows: DataFrame):
