@@ -16,7 +16,7 @@ from trendlab.plans.common import TRAIN_PERIOD, feature_table
 FEATURES = ["f0", "f1", "f2"]
 
 
-def newton_reference(x: np.ndarray, y: np.ndarray, reg: float) -> tuple[float, np.ndarray]:
+def newton_exact(x: np.ndarray, y: np.ndarray, reg: float) -> tuple[float, np.ndarray]:
     """Plain NumPy minimizer of mean log-loss + reg/2 * sum(s_j^2 b_j^2), sample s_j."""
     n, d = x.shape
     s, m = x.std(axis=0, ddof=1), x.mean(axis=0)
@@ -36,7 +36,7 @@ def newton_reference(x: np.ndarray, y: np.ndarray, reg: float) -> tuple[float, n
     return b[0] - m @ coef, coef
 
 
-def ridge_reference(x: np.ndarray, y: np.ndarray, reg: float) -> tuple[float, np.ndarray]:
+def ridge_exact(x: np.ndarray, y: np.ndarray, reg: float) -> tuple[float, np.ndarray]:
     c = np.cov(x.T, bias=True)
     cxy = ((x - x.mean(0)) * (y - y.mean())[:, None]).mean(0)
     b = np.linalg.solve(c + (reg / y.std()) * np.diag(np.diag(c)), cxy)
@@ -60,22 +60,22 @@ def as_frame(spark, groups):
     return spark.createDataFrame(rows, "g string, label double, f0 double, f1 double, f2 double")
 
 
-def test_keyed_logistic_matches_reference_per_group(spark):
+def test_keyed_logistic_matches_exact_solution_per_group(spark):
     groups = made_up_groups()
     fits = {r["g"]: r for r in K.fit_logistic_keyed(as_frame(spark, groups), ["g"], FEATURES).collect()}
     for key, (x, y) in groups.items():
-        icpt, coef = newton_reference(x, y, 0.01)
+        icpt, coef = newton_exact(x, y, 0.01)
         assert fits[key]["n_train"] == len(y)
         assert fits[key]["intercept"] == pytest.approx(icpt, rel=1e-8, abs=1e-10)
         assert fits[key]["coefficients"] == pytest.approx(list(coef), rel=1e-8, abs=1e-8)
 
 
-def test_pooled_logistic_matches_reference(spark):
+def test_pooled_logistic_matches_exact_solution(spark):
     groups = made_up_groups()
     x = np.vstack([v[0] for v in groups.values()])
     y = np.concatenate([v[1] for v in groups.values()])
     fit = K.fit_logistic_keyed(as_frame(spark, groups), [], FEATURES).collect()[0]
-    icpt, coef = newton_reference(x, y, 0.01)
+    icpt, coef = newton_exact(x, y, 0.01)
     assert fit["intercept"] == pytest.approx(icpt, rel=1e-8)
     assert fit["coefficients"] == pytest.approx(list(coef), rel=1e-8)
 
@@ -85,7 +85,7 @@ def test_keyed_ridge_matches_closed_form(spark):
     df = as_frame(spark, groups).withColumn("label", F.col("f0") * 3 + F.col("label"))
     fits = {r["g"]: r for r in K.fit_linear_keyed(df, ["g"], FEATURES, reg=0.05).collect()}
     for key, (x, y) in groups.items():
-        icpt, coef = ridge_reference(x, x[:, 0] * 3 + y, 0.05)
+        icpt, coef = ridge_exact(x, x[:, 0] * 3 + y, 0.05)
         assert fits[key]["intercept"] == pytest.approx(icpt, rel=1e-8, abs=1e-10)
         assert fits[key]["coefficients"] == pytest.approx(list(coef), rel=1e-7)
 
@@ -107,7 +107,7 @@ def test_mllib_logistic_is_the_exact_minimizer(spark, flagship_rows):
     model = M.fit_logistic(flagship_rows)
     x = np.array([v.toArray() for v in flagship_rows.select("features").toPandas()["features"]])
     y = flagship_rows.select("label").toPandas()["label"].to_numpy()
-    icpt, coef = newton_reference(x, y, 0.01)
+    icpt, coef = newton_exact(x, y, 0.01)
     assert model.intercept == pytest.approx(icpt, rel=1e-4)
     assert list(model.coefficients.toArray()) == pytest.approx(list(coef), rel=1e-4)
 
@@ -118,7 +118,7 @@ def test_mllib_ridge_is_the_closed_form(spark, tables):
     model = M.fit_linear(rows)
     x = np.array([v.toArray() for v in rows.select("features").toPandas()["features"]])
     y = rows.select("label").toPandas()["label"].to_numpy()
-    icpt, coef = ridge_reference(x, y, 0.01)
+    icpt, coef = ridge_exact(x, y, 0.01)
     assert model.intercept == pytest.approx(icpt, rel=1e-8)
     assert list(model.coefficients.toArray()) == pytest.approx(list(coef), rel=1e-8)
 

@@ -63,7 +63,7 @@ f AS (
   FROM m)"""
 
 
-# DuckDB CTEs shared by the reference queries of the jobs: anchored and conventional features.
+# DuckDB CTEs shared by the SQL statements of the jobs: anchored and conventional features.
 ANCHORED_FEATURES_CTES = features_sql(3)
 CONVENTIONAL_FEATURES_CTES = features_sql(None)
 

@@ -99,7 +99,7 @@ k AS (SELECT symbol, trade_date, pctlead, 'classifier' AS kind,
       UNION ALL
       SELECT symbol, trade_date, pctlead, 'regressor', slp2, slp2 > 0, slp2 < 0 FROM sc)"""
 
-# DuckDB reference texts of the rule reports.
+# DuckDB texts of the rule reports.
 LONG_ONLY_RETURN_SQL = f"""{_SCORED}
 SELECT symbol, sum(pctlead) AS eff_lo FROM sc GROUP BY symbol"""
 
