@@ -213,3 +213,16 @@ def test_one_long_series_in_blocks_equals_the_single_partition_window(spark):
     blocked = W.with_trend_features(df, keys=(), order_by=order, block_rows=7)
     assert plain.count() == blocked.count() == df.count()
     assert plain.exceptAll(blocked).count() == 0
+
+
+@pytest.mark.parametrize("block_rows", [3, 16])
+def test_sql_statements_in_block_layout_equal_the_dataframe_features(spark, block_rows):
+    from trendlab.plans.sql import feature_statements
+    from trendlab.sources.sql import sql_stages
+
+    df = edge_frame(spark, random_series())
+    layout = O.block_layout(df, back=11, ahead=1, block_rows=block_rows)
+    by_sql = sql_stages(layout, feature_statements("blocked_prices"), "blocked_prices")
+    expected = W.with_trend_features(df).select(by_sql.columns)
+    assert by_sql.count() == df.count()
+    assert by_sql.exceptAll(expected).count() == 0

@@ -94,6 +94,49 @@ def _blocks_of(positioned: DataFrame, back: int, ahead: int, block_rows: int) ->
             .withColumn(_BLOCK, F.explode(F.sequence(first, last))).drop(_POS))
 
 
+def block_layout(
+    df: DataFrame,
+    keys: Sequence[str] = ("symbol",),
+    order_by: str | Sequence[str] = "trade_date",
+    back: int = 0,
+    ahead: int = 0,
+    block_rows: int = 1 << 16,
+) -> DataFrame:
+    """The rows laid out for blocked windows: ``_tl_block`` names the block a copy
+    belongs to and ``_tl_own_block`` the block whose result the row keeps.
+
+    Windows partitioned by (keys, ``_tl_block``) whose reach stays within
+    ``back`` rows before and ``ahead`` rows after give, on the rows where the
+    two columns are equal, exactly the values of the plain series window.
+
+    Only series longer than ``block_rows`` need positions.  Their keys come from
+    a grouped count; when there are at most ``LONG_SERIES_BROADCAST_ROWS`` of
+    them they are broadcast, and every shorter series is one block without
+    further work.  Beyond that bound every series takes the positional path.
+    """
+    if block_rows < 1:
+        raise ValueError("block_rows must be positive")
+    keys = list(keys)
+    order = _as_list(order_by)
+    if not keys:
+        return _blocks_of(with_positions(df, keys, order, pos_col=_POS), back, ahead, block_rows)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_tl_n"))
+    long_keys = sizes.where(F.col("_tl_n") > block_rows).select(*keys)
+    n_long = long_keys.limit(LONG_SERIES_BROADCAST_ROWS + 1).count()
+
+    def one_block(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_OWN_BLOCK, F.lit(0).cast("long")).withColumn(_BLOCK, F.col(_OWN_BLOCK))
+
+    if n_long == 0:
+        return one_block(df)
+    if n_long <= LONG_SERIES_BROADCAST_ROWS:
+        marks = F.broadcast(long_keys)
+        long = _blocks_of(with_positions(df.join(marks, keys, "left_semi"), keys, order, pos_col=_POS),
+                          back, ahead, block_rows)
+        return one_block(df.join(marks, keys, "left_anti")).unionByName(long)
+    return _blocks_of(with_positions(df, keys, order, pos_col=_POS), back, ahead, block_rows)
+
+
 def over_series(
     df: DataFrame,
     build: Callable[[DataFrame, WindowSpec], DataFrame],
@@ -107,38 +150,15 @@ def over_series(
     before and ``ahead`` rows after the current one, per series.
 
     ``w`` is the series window.  With ``block_rows`` the series are evaluated in
-    overlapping blocks (see the module text); otherwise one partition per key.
+    overlapping blocks (:func:`block_layout`); otherwise one partition per key.
     ``build`` may add several window stages as long as the total reach stays
     within ``back`` and ``ahead``.
-
-    Only series longer than ``block_rows`` need positions.  Their keys come from
-    a grouped count; when there are at most ``LONG_SERIES_BROADCAST_ROWS`` of
-    them they are broadcast, and every shorter series is one block without
-    further work.  Beyond that bound every series takes the positional path.
     """
     keys = list(keys)
     order = _as_list(order_by)
     if not block_rows:
         return build(df, series_window(keys, order))
-    if block_rows < 1:
-        raise ValueError("block_rows must be positive")
-    if not keys:
-        blocked = _blocks_of(with_positions(df, keys, order, pos_col=_POS), back, ahead, block_rows)
-    else:
-        sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_tl_n"))
-        long_keys = sizes.where(F.col("_tl_n") > block_rows).select(*keys)
-        n_long = long_keys.limit(LONG_SERIES_BROADCAST_ROWS + 1).count()
-        if n_long == 0:
-            blocked = df.withColumn(_OWN_BLOCK, F.lit(0).cast("long")).withColumn(_BLOCK, F.col(_OWN_BLOCK))
-        elif n_long <= LONG_SERIES_BROADCAST_ROWS:
-            marks = F.broadcast(long_keys)
-            short = df.join(marks, keys, "left_anti")
-            short = short.withColumn(_OWN_BLOCK, F.lit(0).cast("long")).withColumn(_BLOCK, F.col(_OWN_BLOCK))
-            long = df.join(marks, keys, "left_semi")
-            long = _blocks_of(with_positions(long, keys, order, pos_col=_POS), back, ahead, block_rows)
-            blocked = short.unionByName(long)
-        else:
-            blocked = _blocks_of(with_positions(df, keys, order, pos_col=_POS), back, ahead, block_rows)
+    blocked = block_layout(df, keys, order, back, ahead, block_rows)
     built = build(blocked, Window.partitionBy(*keys, _BLOCK).orderBy(*order))
     return built.where(F.col(_BLOCK) == F.col(_OWN_BLOCK)).drop(_BLOCK, _OWN_BLOCK)
 
