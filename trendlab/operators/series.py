@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import WindowSpec
 
+from trendlab.session import broadcast_if_small
+
 _BUCKET = "_tl_bucket"
 _BLOCK = "_tl_block"
 _OWN_BLOCK = "_tl_own_block"
@@ -164,7 +166,8 @@ def over_series(
 
 
 # Positional selection.  Positions are zero-based and come from with_positions,
-# so none of these gathers a series into one task.
+# so none of these gathers a series into one task; dropping or keeping a single
+# end row needs only each series' first and last date.
 
 
 def first_rows(df: DataFrame, n: int, keys=("symbol",), order_by="trade_date", pos_col: str | None = None) -> DataFrame:
@@ -175,19 +178,41 @@ def first_rows(df: DataFrame, n: int, keys=("symbol",), order_by="trade_date", p
     return out.drop(_POS)
 
 
+def _ends(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+    """First and last ``order_col`` value per series: a partial aggregate, joined back
+    as a broadcast when its row count allows."""
+    ends = df.groupBy(*keys).agg(F.min(order_col).alias("_tl_first"), F.max(order_col).alias("_tl_last"))
+    return df.join(broadcast_if_small(ends), list(keys)) if keys else df.crossJoin(F.broadcast(ends))
+
+
 def last_rows(df: DataFrame, n: int = 1, keys=("symbol",), order_by="trade_date") -> DataFrame:
-    """The last ``n`` rows of every series."""
-    out = with_positions(df, keys, order_by, pos_col=_POS, size_col="_tl_size")
+    """The last ``n`` rows of every series.
+
+    For one row the newest row per key is a grouped ``max`` of (order, values),
+    which Spark combines map-side; more rows need positions.
+    """
+    keys, order = list(keys), _as_list(order_by)
+    if n == 1 and len(order) == 1:
+        others = [c for c in df.columns if c not in keys and c != order[0]]
+        newest = df.groupBy(*keys).agg(F.max(F.struct(order[0], *others)).alias("_tl_row"))
+        return newest.select(*keys, "_tl_row.*").select(*df.columns)
+    out = with_positions(df, keys, order, pos_col=_POS, size_col="_tl_size")
     return out.where(F.col(_POS) >= F.col("_tl_size") - n).drop(_POS, "_tl_size")
 
 
 def drop_first(df: DataFrame, n: int = 1, keys=("symbol",), order_by="trade_date") -> DataFrame:
     """All rows but the first ``n`` of every series."""
+    order = _as_list(order_by)
+    if n == 1 and len(order) == 1:
+        return _ends(df, keys, order[0]).where(F.col(order[0]) > F.col("_tl_first")).select(*df.columns)
     return with_positions(df, keys, order_by, pos_col=_POS).where(F.col(_POS) >= n).drop(_POS)
 
 
 def drop_last(df: DataFrame, n: int = 1, keys=("symbol",), order_by="trade_date") -> DataFrame:
     """All rows but the last ``n`` of every series."""
+    order = _as_list(order_by)
+    if n == 1 and len(order) == 1:
+        return _ends(df, keys, order[0]).where(F.col(order[0]) < F.col("_tl_last")).select(*df.columns)
     out = with_positions(df, keys, order_by, pos_col=_POS, size_col="_tl_size")
     return out.where(F.col(_POS) < F.col("_tl_size") - n).drop(_POS, "_tl_size")
 
@@ -195,6 +220,11 @@ def drop_last(df: DataFrame, n: int = 1, keys=("symbol",), order_by="trade_date"
 def trim_ends(df: DataFrame, head: int = 1, tail: int = 1, keys=("symbol",), order_by="trade_date") -> DataFrame:
     """Remove ``head`` rows at the start and ``tail`` rows at the end of every series,
     where lag and lead leave nulls."""
+    order = _as_list(order_by)
+    if head == 1 and tail == 1 and len(order) == 1:
+        c = F.col(order[0])
+        return _ends(df, keys, order[0]).where((c > F.col("_tl_first")) & (c < F.col("_tl_last"))).select(
+            *df.columns)
     out = with_positions(df, keys, order_by, pos_col=_POS, size_col="_tl_size")
     keep = (F.col(_POS) >= head) & (F.col(_POS) < F.col("_tl_size") - tail)
     return out.where(keep).drop(_POS, "_tl_size")
