@@ -41,9 +41,9 @@ class Backtest:
 
     model: object
     n_train: int
-    scored: DataFrame
-    report: DataFrame
-    daily: DataFrame
+    scored: DataFrame | None
+    report: DataFrame | None
+    daily: DataFrame | None
     model_path: str
     features: DataFrame
 
@@ -56,12 +56,14 @@ def _summary(spark: SparkSession, tables_dir: str, show: bool) -> None:
 def logistic_backtest(spark: SparkSession, tables_dir: str, threshold: str = "period",
                       train=TRAIN_PERIOD, test=TEST_PERIOD, max_iter: int = 1234, reg: float = 0.01,
                       trailing_rows: int = 6300, float32: bool = True, out_dir: str | None = None,
-                      show_summary: bool = False) -> Backtest:
+                      show_summary: bool = False, score: bool = True) -> Backtest:
     """Pooled logistic backtest with labels against a per-symbol boundary.
 
     ``threshold`` is ``"period"`` (mean return over the training period),
     ``"trailing"`` (trailing mean over ``trailing_rows + 1`` rows as of the day
-    before the test period) or ``"zero"`` (the sign of the return).
+    before the test period) or ``"zero"`` (the sign of the return).  With
+    ``score=False`` only the model is fitted and saved; the scored table,
+    report and daily detail are left empty.
     """
     _summary(spark, tables_dir, show_summary)
     f = materialize(feature_table(spark, tables_dir))
@@ -81,6 +83,8 @@ def logistic_backtest(spark: SparkSession, tables_dir: str, threshold: str = "pe
     M.save_model(M.fit_logistic(train_rows, max_iter=max_iter, reg=reg), model_path)
     model = M.load_logistic(model_path)
     log.info("logistic backtest: %d training rows, model saved at %s", n_train, model_path)
+    if not score:
+        return Backtest(model, n_train, None, None, None, model_path, f)
     scored = materialize(M.score_logistic(model, data.where(in_period("trade_date", *test))))
     report = B.backtest_report(scored, "classifier").select(*REPORT)
     daily = B.with_effectiveness(scored, "classifier").select(
@@ -196,7 +200,7 @@ def latest_day_prediction(spark: SparkSession, tables_dir: str, out_dir: str | N
     a partial aggregate; its slopes are scored with the flagship model's saved
     coefficients.  A newest row with a missing slope gets a null call.
     """
-    run = logistic_backtest(spark, tables_dir, "period", out_dir=out_dir)
+    run = logistic_backtest(spark, tables_dir, "period", out_dir=out_dir, score=False)
     f = run.features
     newest = f.groupBy("symbol").agg(F.max(F.struct("trade_date", "close", *SLOPE_COLUMNS)).alias("r"))
     newest = newest.select("symbol", "r.*")
