@@ -129,3 +129,11 @@ def test_saved_model_scores_like_the_fitted_one(spark, flagship_rows, tmp_path):
     M.save_model(model, path)
     loaded = M.load_logistic(path)
     assert list(loaded.coefficients) == list(model.coefficients) and loaded.intercept == model.intercept
+
+
+def test_collinear_features_without_penalty_do_not_fail(spark):
+    rows = [(float(i % 2), 0.1 * i, 0.1 * i, 1.0) for i in range(8)]
+    df = spark.createDataFrame(rows, "label double, f0 double, f1 double, f2 double").withColumn("g", F.lit("x"))
+    fit = K.fit_linear_keyed(df, ["g"], FEATURES, reg=0.0).collect()[0]
+    assert all(np.isfinite(fit["coefficients"]))
+    assert fit["coefficients"][0] == pytest.approx(fit["coefficients"][1])
