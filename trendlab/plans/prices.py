@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from trendlab.functions import columns as C
 from trendlab.operators import aggregates as A
 from trendlab.operators import series as O
-from trendlab.plans.common import TEST_PERIOD, curated, date_lit
+from trendlab.operators import windows as W
+from trendlab.plans.common import BLOCK_ROWS, TEST_PERIOD, curated, date_lit
 from trendlab.sources.prices import CURATED_COLUMNS, CURATED_PRICES_SQL
 from trendlab.session import fresh_dir
 from trendlab.sources.tables import read_table, write_table
@@ -262,3 +263,33 @@ def nested_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 NESTED_RECORDS_SQL = """
 SELECT {'symbol': symbol, 'name': name} AS listing, ticker_id FROM tickers"""
+
+
+def split_days(spark: SparkSession, tables_dir: str, low: float = 0.45, high: float = 0.55,
+               adj_low: float = 0.8, adj_high: float = 1.25) -> DataFrame:
+    """Days that look like a 2-for-1 split: the close falls to about half of the
+    previous row's close while the adjusted close stays about level.
+
+    Returns on such days are artefacts of the unadjusted close; the list lets a
+    user drop them or switch those series to adjusted prices.
+    """
+    s = curated(spark, tables_dir).select("symbol", "trade_date", "close", "adj_close")
+    s = W.with_lag(W.with_lag(s, "close", 1, "prev_close", block_rows=BLOCK_ROWS),
+                   "adj_close", 1, "prev_adj_close", block_rows=BLOCK_ROWS)
+    close_ratio = F.try_divide(F.col("close"), F.col("prev_close"))
+    adj_ratio = F.try_divide(F.col("adj_close"), F.col("prev_adj_close"))
+    out = s.withColumns({"close_ratio": close_ratio, "adj_ratio": adj_ratio})
+    out = out.where(F.col("close_ratio").between(low, high) & F.col("adj_ratio").between(adj_low, adj_high))
+    return out.select("symbol", "trade_date", "prev_close", "close", "close_ratio", "prev_adj_close", "adj_close",
+                      "adj_ratio")
+
+
+SPLIT_DAYS_SQL = f"""{S},
+l AS (SELECT symbol, trade_date, close, adj_close,
+        lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev_close,
+        lag(adj_close) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev_adj_close
+      FROM s),
+r AS (SELECT *, close / NULLIF(prev_close, 0) AS close_ratio, adj_close / NULLIF(prev_adj_close, 0) AS adj_ratio
+      FROM l)
+SELECT symbol, trade_date, prev_close, close, close_ratio, prev_adj_close, adj_close, adj_ratio FROM r
+WHERE close_ratio BETWEEN 0.45 AND 0.55 AND adj_ratio BETWEEN 0.8 AND 1.25"""
