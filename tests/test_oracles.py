@@ -33,6 +33,7 @@ CASES = {
     "pack_by_position": (prices.pack_by_position, prices.PACK_BY_POSITION_SQL),
     "nested_records": (prices.nested_records, prices.NESTED_RECORDS_SQL),
     "split_days": (prices.split_days, prices.SPLIT_DAYS_SQL),
+    "adjusted_trend_features": (features.adjusted_trend_features, common.ADJUSTED_TREND_FEATURES_SQL),
     "trend_features": (features.trend_features, common.TREND_FEATURES_SQL),
     "lag_close": (features.lag_close, features.LAG_CLOSE_SQL),
     "lead_close": (features.lead_close, features.LEAD_CLOSE_SQL),

@@ -30,9 +30,13 @@ def curated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, tables_dir: str, anchor: int | None = 3,
-                  block_rows: int | None = BLOCK_ROWS) -> DataFrame:
-    """Return and slopes per symbol and day, computed on whole series."""
-    s = curated(spark, tables_dir).select("symbol", "trade_date", "close")
+                  block_rows: int | None = BLOCK_ROWS, price: str = "close") -> DataFrame:
+    """Return and slopes per symbol and day, computed on whole series.
+
+    ``price`` picks the curated price column the features read (``close`` or
+    ``adj_close``); it appears as ``close`` in the result.
+    """
+    s = curated(spark, tables_dir).select("symbol", "trade_date", F.col(price).alias("close"))
     return with_trend_features(s, anchor=anchor, block_rows=block_rows).select(*FEATURE_COLUMNS)
 
 
@@ -47,11 +51,13 @@ def _slope_sql(k: int, anchor: int | None) -> str:
             f"/ NULLIF({cur}, 0)) AS slp{k}")
 
 
-def features_sql(anchor: int | None) -> str:
+def features_sql(anchor: int | None, price: str = "close") -> str:
     """DuckDB text of the feature table, as CTEs ``s`` (curated) and ``f`` (features)."""
     mavgs = ",\n    ".join(_mavg_sql(k) for k in range(2, 10))
     slopes = ",\n    ".join(_slope_sql(k, anchor) for k in range(2, 10))
-    return f"""s AS ({CURATED_PRICES_SQL}),
+    curated_sql = CURATED_PRICES_SQL if price == "close" else (
+        f"SELECT symbol, trade_date, {price} AS close FROM ({CURATED_PRICES_SQL})")
+    return f"""s AS ({curated_sql}),
 m AS (
   SELECT symbol, trade_date, close,
     100 * (lead(close) OVER (PARTITION BY symbol ORDER BY trade_date) - close) / NULLIF(close, 0) AS pctlead,
@@ -74,3 +80,7 @@ SELECT symbol, trade_date, close, pctlead, slp2, slp3, slp4, slp5, slp6, slp7, s
 
 def date_lit(value: str):
     return F.lit(value).cast("date")
+
+# DuckDB text of the feature table on adjusted closes.
+ADJUSTED_TREND_FEATURES_SQL = f"""WITH {features_sql(3, "adj_close")}
+SELECT symbol, trade_date, close AS adj_close, pctlead, slp2, slp3, slp4, slp5, slp6, slp7, slp8, slp9 FROM f"""

@@ -45,6 +45,13 @@ def trend_features(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 
+def adjusted_trend_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature table on adjusted closes, where splits and dividends do not
+    show up as jumps in the return and the slopes."""
+    f = feature_table(spark, tables_dir, price="adj_close")
+    return f.withColumnRenamed("close", "adj_close")
+
+
 def lag_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Previous row's close per symbol."""
     return W.with_lag(_closes(spark, tables_dir), "close", 1, "lag1", block_rows=BLOCK_ROWS)
