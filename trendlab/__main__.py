@@ -28,6 +28,7 @@ def main(argv=None) -> None:
     bt.add_argument("--reg", type=float, default=0.01)
     bt.add_argument("--trailing-rows", type=int, default=6300)
     bt.add_argument("--double", action="store_true", help="keep 64-bit features instead of narrowing")
+    bt.add_argument("--replace", action="store_true", help="replace report and daily tables left in --out")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("trendlab-backtest").getOrCreate()
@@ -38,8 +39,9 @@ def main(argv=None) -> None:
     else:
         run = linear_backtest_run(spark, args.tables, tuple(args.train), tuple(args.test), args.max_iter,
                                   args.reg, float32=not args.double, out_dir=args.out)
-    write_table(run.report, f"{args.out}/report", mode="overwrite")
-    write_table(run.daily, f"{args.out}/daily", mode="overwrite")
+    mode = "overwrite" if args.replace else "errorifexists"
+    write_table(run.report, f"{args.out}/report", mode=mode)
+    write_table(run.daily, f"{args.out}/daily", mode=mode)
     print(f"model {run.model_path}; {run.n_train} training rows; report and daily tables in {args.out}")
 
 

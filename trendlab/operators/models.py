@@ -64,8 +64,10 @@ def score_linear(model: LinearRegressionModel, df: DataFrame) -> DataFrame:
     return model.transform(df.where(F.col(features).isNotNull()))
 
 
-def save_model(model, path: str) -> None:
-    model.write().overwrite().save(path)
+def save_model(model, path: str, overwrite: bool = False) -> None:
+    """Save a fitted model with MLlib's writer; an existing model is replaced only on request."""
+    writer = model.write()
+    (writer.overwrite() if overwrite else writer).save(path)
 
 
 def load_logistic(path: str) -> LogisticRegressionModel:

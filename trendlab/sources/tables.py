@@ -10,6 +10,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as a Parquet table at ``path``."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as a Parquet table at ``path``.
+
+    ``mode="overwrite"`` replaces what the path held; the default refuses to
+    touch an existing table.
+    """
     df.write.mode(mode).parquet(path)
