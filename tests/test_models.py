@@ -137,3 +137,20 @@ def test_collinear_features_without_penalty_do_not_fail(spark):
     fit = K.fit_linear_keyed(df, ["g"], FEATURES, reg=0.0).collect()[0]
     assert all(np.isfinite(fit["coefficients"]))
     assert fit["coefficients"][0] == pytest.approx(fit["coefficients"][1])
+
+
+def test_separable_group_reaches_a_stationary_point(spark):
+    # Made-up observations whose labels a single feature separates perfectly.
+    rnd = np.random.default_rng(5)
+    x = rnd.normal(size=(200, 3)) * [0.01, 0.02, 0.005]
+    y = (x[:, 0] > 0).astype(float)
+    df = spark.createDataFrame([(float(y[i]), *map(float, x[i])) for i in range(len(y))],
+                               "label double, f0 double, f1 double, f2 double")
+    fit = K.fit_logistic_keyed(df, [], FEATURES, reg=0.01).collect()[0]
+    b = np.array(fit["coefficients"])
+    s = x.std(axis=0, ddof=1)
+    p = 1 / (1 + np.exp(-(fit["intercept"] + x @ b)))
+    grad_icpt = np.mean(p - y)
+    grad = x.T @ (p - y) / len(y) + 0.01 * s ** 2 * b
+    assert abs(grad_icpt) < 1e-9
+    assert np.max(np.abs(grad * s)) < 1e-9
