@@ -48,8 +48,6 @@ from trendlab.operators.windows import (
     trailing_mean_build,
 )
 
-ANCHORED = tuple(f"a{k}" for k in range(4, 10))
-CONVENTIONAL = tuple(f"c{k}" for k in range(4, 10))
 FEATURES = tuple(f"x{j}" for j in range(8))
 RUN_REPORT = ("run_id", "symbol", "eff_lo", "eff_np", "eff_pp", "tpc", "tnc", "fpc", "fnc")
 

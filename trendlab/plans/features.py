@@ -44,7 +44,6 @@ def trend_features(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return spark.read.parquet(path)
 
 
-
 def adjusted_trend_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature table on adjusted closes, where splits and dividends do not
     show up as jumps in the return and the slopes."""
