@@ -188,9 +188,11 @@ def test_positions_and_positional_selection(spark):
     by_symbol = {}
     for s, d, _ in sorted(rows):
         by_symbol.setdefault(s, []).append(d)
-    pos = {(r["symbol"], r["trade_date"]): r["pos"] for r in O.with_positions(df, bucket_days=30).collect()}
-    for s, days in by_symbol.items():
-        assert [pos[(s, d)] for d in days] == list(range(len(days)))
+    for split_rows in (4, 1 << 16):
+        positioned = O.with_positions(df, bucket_days=30, size_col="n", split_rows=split_rows).collect()
+        pos = {(r["symbol"], r["trade_date"]): (r["pos"], r["n"]) for r in positioned}
+        for s, days in by_symbol.items():
+            assert [pos[(s, d)] for d in days] == [(i, len(days)) for i in range(len(days))]
     assert {(r["symbol"], r["trade_date"]) for r in O.trim_ends(df).collect()} == {
         (s, d) for s, days in by_symbol.items() for d in days[1:-1]}
     assert {(r["symbol"], r["trade_date"]) for r in O.last_rows(df).collect()} == {

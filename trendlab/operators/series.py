@@ -37,6 +37,9 @@ _BLOCK = "_tl_block"
 _OWN_BLOCK = "_tl_own_block"
 _POS = "_tl_pos"
 
+# Days per counting bucket of the positional path: about one year of daily rows.
+BUCKET_DAYS = 366
+
 
 def _as_list(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
@@ -56,32 +59,60 @@ def _time_bucket(df: DataFrame, order_col: str, bucket_days: int) -> Column:
     return F.floor(F.col(order_col) / bucket_days)
 
 
+def _bucketed_positions(df: DataFrame, keys: list[str], order: list[str], pos_col: str,
+                        size_col: str | None, bucket_days: int) -> DataFrame:
+    bucketed = df.withColumn(_BUCKET, _time_bucket(df, order[0], bucket_days))
+    counts = bucketed.groupBy(*keys, _BUCKET).agg(F.count(F.lit(1)).alias("_tl_n"))
+    running = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_tl_start", F.coalesce(F.sum("_tl_n").over(running), F.lit(0)))
+    if size_col:
+        offsets = offsets.withColumn(size_col, F.sum("_tl_n").over(Window.partitionBy(*keys)))
+    offsets = offsets.drop("_tl_n")
+    joined = bucketed.join(offsets, on=keys + [_BUCKET], how="inner")
+    in_bucket = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+    pos = F.col("_tl_start") + F.row_number().over(in_bucket) - 1
+    return joined.withColumn(pos_col, pos).drop(_BUCKET, "_tl_start")
+
+
 def with_positions(
     df: DataFrame,
     keys: Sequence[str] = ("symbol",),
     order_by: str | Sequence[str] = "trade_date",
     pos_col: str = "pos",
     size_col: str | None = None,
-    bucket_days: int = 366,
+    bucket_days: int = BUCKET_DAYS,
+    split_rows: int = 1 << 16,
 ) -> DataFrame:
     """Add the zero-based position of each row in its series, and optionally its length.
 
-    ``(keys, order_by)`` must be unique.  The first ``order_by`` column decides the
-    time bucket; buckets of ``bucket_days`` keep every counting group small.
+    ``(keys, order_by)`` must be unique.  Series of at most ``split_rows`` rows
+    are numbered by a plain window per key.  Longer series, found by a grouped
+    count and broadcast behind a size check, are counted per time bucket of
+    ``bucket_days`` (from the first ``order_by`` column); a running sum over
+    that small table gives each bucket's first position and a row number
+    inside the bucket finishes the job, so no long series meets in one task.
     """
     keys = list(keys)
     order = _as_list(order_by)
-    bucketed = df.withColumn(_BUCKET, _time_bucket(df, order[0], bucket_days))
-    counts = bucketed.groupBy(*keys, _BUCKET).agg(F.count(F.lit(1)).alias("_tl_n"))
-    running = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_tl_start", F.coalesce(F.sum("_tl_n").over(running), F.lit(0)))
-    if size_col:
-        offsets = offsets.withColumn(size_col, F.sum("_tl_n").over(Window.partitionBy(*keys)))
-    offsets = offsets.drop("_tl_n")
-    joined = bucketed.join(offsets, on=keys + [_BUCKET], how="inner")
-    in_bucket = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
-    pos = F.col("_tl_start") + F.row_number().over(in_bucket) - 1
-    return joined.withColumn(pos_col, pos).drop(_BUCKET, "_tl_start")
+    if not keys:
+        return _bucketed_positions(df, keys, order, pos_col, size_col, bucket_days)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_tl_n"))
+    long_keys = sizes.where(F.col("_tl_n") > split_rows).select(*keys)
+    n_long = long_keys.limit(LONG_SERIES_BROADCAST_ROWS + 1).count()
+    if n_long > LONG_SERIES_BROADCAST_ROWS:
+        return _bucketed_positions(df, keys, order, pos_col, size_col, bucket_days)
+
+    def plain(rows: DataFrame) -> DataFrame:
+        out = rows.withColumn(pos_col, F.row_number().over(series_window(keys, order)) - 1)
+        if size_col:
+            out = out.withColumn(size_col, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+        return out
+
+    if n_long == 0:
+        return plain(df)
+    marks = F.broadcast(long_keys)
+    long = _bucketed_positions(df.join(marks, keys, "left_semi"), keys, order, pos_col, size_col, bucket_days)
+    return plain(df.join(marks, keys, "left_anti")).unionByName(long)
 
 
 LONG_SERIES_BROADCAST_ROWS = 100_000
@@ -121,7 +152,7 @@ def block_layout(
     keys = list(keys)
     order = _as_list(order_by)
     if not keys:
-        return _blocks_of(with_positions(df, keys, order, pos_col=_POS), back, ahead, block_rows)
+        return _blocks_of(_bucketed_positions(df, keys, order, _POS, None, BUCKET_DAYS), back, ahead, block_rows)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_tl_n"))
     long_keys = sizes.where(F.col("_tl_n") > block_rows).select(*keys)
     n_long = long_keys.limit(LONG_SERIES_BROADCAST_ROWS + 1).count()
@@ -133,10 +164,10 @@ def block_layout(
         return one_block(df)
     if n_long <= LONG_SERIES_BROADCAST_ROWS:
         marks = F.broadcast(long_keys)
-        long = _blocks_of(with_positions(df.join(marks, keys, "left_semi"), keys, order, pos_col=_POS),
+        long = _blocks_of(_bucketed_positions(df.join(marks, keys, "left_semi"), keys, order, _POS, None, BUCKET_DAYS),
                           back, ahead, block_rows)
         return one_block(df.join(marks, keys, "left_anti")).unionByName(long)
-    return _blocks_of(with_positions(df, keys, order, pos_col=_POS), back, ahead, block_rows)
+    return _blocks_of(_bucketed_positions(df, keys, order, _POS, None, BUCKET_DAYS), back, ahead, block_rows)
 
 
 def over_series(
