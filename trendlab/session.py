@@ -1,14 +1,15 @@
 """Session-level helpers: where jobs write, and how they cut lineage.
 
 Jobs that write tables, models or streaming checkpoints need a shared folder
-that every executor can reach.  The folder comes, in order of preference,
-from an explicit argument, from ``spark.checkpoint.dir`` or from the SQL
-warehouse folder of the session.  Each run takes a fresh sub-folder, so a
-run never removes what another run wrote.
+that every executor can reach.  The folder comes from an explicit argument or
+from ``spark.checkpoint.dir``.  Each run takes a fresh sub-folder, so a run
+never removes what another run wrote.
 """
 
 from __future__ import annotations
 
+import functools
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -16,11 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+@functools.cache
+def _local_dir() -> str:
+    return tempfile.mkdtemp(prefix="trendlab-")
+
+
 def shared_dir(spark: SparkSession, out_dir: str | None = None) -> str:
-    """Base folder for job output: the argument, the checkpoint folder or the warehouse."""
+    """Base folder for job output: the argument or ``spark.checkpoint.dir``.
+
+    Without either, a session that runs in this one process gets a temporary
+    folder; on a cluster that is an error, as executors would write to their own disks.
+    """
     base = out_dir or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
+        master = spark.conf.get("spark.master", "")
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share, or pass out_dir")
+        base = _local_dir()
     return base.rstrip("/")
 
 
@@ -65,6 +78,16 @@ def release(df: DataFrame) -> None:
         df.unpersist()
 
 
+def stored(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and return it read back.
+
+    Cuts the lineage: later steps read the files, also after executors are lost.
+    """
+    path = fresh_dir(df.sparkSession, name, out_dir)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 BROADCAST_ROWS = 200_000
 
 
