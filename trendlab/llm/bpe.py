@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlab.llm.words import pieces, slices
+from trendlab.llm.words import cut_by_size, pieces, slices
 from trendlab.sources.tables import read_table
 
 _NO_PAIR = np.iinfo(np.int64).max
@@ -140,7 +140,7 @@ class PieceEncoder:
     ``max_pieces`` bounds the memory: a full store is emptied and filled anew.
     """
 
-    def __init__(self, vocabulary: Vocabulary, max_pieces: int = 1_000_000):
+    def __init__(self, vocabulary: Vocabulary, max_pieces: int = 500_000):
         self.vocabulary, self.max_pieces = vocabulary, max_pieces
         self._clear()
 
@@ -231,8 +231,8 @@ def decode_ids(encoded: DataFrame, vocabulary: str, ids_col: str = "token_ids")
         sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
         starts = np.cumsum(sizes) - sizes
         for whole in batches:
-            for first in range(0, whole.num_rows, 500):
-                batch = whole.slice(first, 500)
+            lengths = np.asarray(pa.compute.fill_null(pa.compute.list_value_length(whole[ids_col]), 0), np.int64)
+            for batch in cut_by_size(whole, lengths, 500_000):
                 lists = batch[ids_col]
                 ids = np.asarray(lists.flatten(), np.int64)
                 counts = np.asarray(pa.compute.fill_null(pa.compute.list_value_length(lists), 0), np.int64)

@@ -28,18 +28,23 @@ def pieces(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
     return np.asarray(coded.indices, np.int64), coded.dictionary.to_pylist(), edges
 
 
+def cut_by_size(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
+    """The batch cut into runs of rows whose ``sizes`` add up to about ``most`` (one row at least)."""
+    groups = (np.cumsum(sizes) - sizes) // most
+    cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(sizes)]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that ``column`` holds about ``max_bytes`` each (one row at least).
+    """The batches cut so that ``column`` holds about ``max_bytes`` each.
 
     Bounds a task's memory by bytes of text, whatever the length of single texts.
     """
     for batch in batches:
         sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch[column]), 0), dtype=np.int64)
-        groups = (np.cumsum(sizes) - sizes) // max_bytes
-        cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(sizes)]
-        for start, end in zip(cuts, cuts[1:]):
-            if end > start:
-                yield batch.slice(start, end - start)
+        yield from cut_by_size(batch, sizes, max_bytes)
 
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
