@@ -23,6 +23,8 @@ from trendlab.sources.tables import read_table
 
 RUN_WORDS = 5
 BANDS, BAND_REGISTERS = 32, 5  # at similarity 0.8 a pair misses every band once in 300,000
+BUCKET_PAIRS = 16
+BLOCK_TEXTS = 512
 _NOT_SPACE = np.arange(256) != 32
 
 
@@ -132,13 +134,52 @@ def _similar(pairs: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
             .where(shared >= similarity * (F.size("runs_a") + F.size("runs_b") - shared)).select("a", "b"))
 
 
+def _closures(similarity: float, columns: int = 16_384):
+    """Links that join the texts of one block pair: each text to the first of its group.
+
+    Overlaps come from products of 0/1 matrices over the runs that two texts or more hold, so
+    nothing is emitted for the pairs compared.
+    """
+    def run(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        lists = block["runs"].combine_chunks()
+        sizes = np.asarray(pa.compute.list_value_length(lists), np.int64)
+        n, owner = len(sizes), np.repeat(np.arange(len(sizes)), sizes)
+        _, run_number, count = np.unique(np.asarray(lists.flatten(), np.int64), return_inverse=True, return_counts=True)
+        shared = count > 1
+        column, owner = (np.cumsum(shared) - 1)[run_number], owner[shared[run_number]]
+        column = column[shared[run_number]]
+        overlap = np.zeros((n, n), np.float32)
+        order = np.argsort(column, kind="stable")
+        column, owner = column[order], owner[order]
+        for low in range(0, int(shared.sum()), columns):
+            part = slice(*np.searchsorted(column, (low, low + columns)))
+            held = np.zeros((n, columns), np.float32)
+            held[owner[part], column[part] - low] = 1
+            overlap += held @ held.T
+        near = overlap >= similarity * (sizes[:, None] + sizes[None, :] - overlap)
+        label = np.arange(n)
+        while True:
+            lower = np.where(near, label[None, :], n).min(axis=1)
+            lower = np.minimum(label, lower)[np.minimum(label, lower)]
+            if (lower == label).all():
+                break
+            label = lower
+        ids = np.asarray(block["id"])
+        moved = np.flatnonzero(label != np.arange(n))
+        return pa.table({"a": ids[label[moved]], "b": ids[moved]})
+
+    return run
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:
     """(``id_col``, ``class_id``) for every row; a class is named by its smallest id.
 
     Classes join documents over links of at least ``similarity``.  Texts with the same words are one
     text from the start, so copies cost nothing more.  In each band's bucket every text is
-    first compared with the smallest id; only texts of a bucket that these links leave in
-    different classes are then compared with each other, so no link between candidates is lost.
+    first compared with the smallest id; only in buckets that these links leave in several
+    classes are all texts then compared, so no link between candidates is lost.  Buckets of up to
+    ``BUCKET_PAIRS`` texts give pairs, larger ones meet in blocks that return only what joins.
     A null text or one without words is a class of its own.  Ids are integers; rows with a null
     id get a null class.
     """
@@ -159,12 +200,18 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     joined = connected_components(links)
     placed = stored(members.select("band", "id").join(joined, "id", "left")
                     .select("band", "id", F.coalesce("component", "id").alias("component")), "placed")
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    apart = placed.join(split, "band", "left_semi")
-    others = apart.toDF("band", "other", "other_component")
-    pairs = (apart.join(others, "band").where("id < other and component <> other_component")
+    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high")
+    apart = stored(placed.join(split.select("band", "n"), "band"), "apart")
+    few = apart.where(F.col("n") <= BUCKET_PAIRS).drop("n")
+    others = few.toDF("band", "other", "other_component")
+    pairs = (few.join(others, "band").where("id < other and component <> other_component")
              .select(F.col("id").alias("a"), F.col("other").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
-    more = _similar(pairs, runs, similarity)
+    blocks = F.ceil(F.col("n") / BLOCK_TEXTS).cast("int")
+    blocked = (apart.where(F.col("n") > BUCKET_PAIRS).withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+               .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+               .select("id", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    joins = (blocked.join(runs, "id").groupBy("band", "i", "j").applyInArrow(_closures(similarity), "a long, b long"))
+    more = _similar(pairs, runs, similarity).union(joins)
     edges = copies.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).union(links).union(more)
     classes = connected_components(edges).withColumnRenamed("id", "_tl_id")
     return (docs.select(id_col).join(classes, F.col(id_col) == F.col("_tl_id"), "left")
