@@ -117,7 +117,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str
     shards, blocks = max(1, -(-count // shard_rows)), max(1, -(-asked // QUERIES_PER_BLOCK))
     number = lambda n, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int")
     placed = points.withColumn("shard", number(shards, 1)).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    queries = points.where(is_query).withColumn("block", number(blocks, 2))
+    queries = stored(points.where(is_query).withColumn("block", number(blocks, 2)), "queries")
     keys = ["size", "shard", "block"]
 
     def meet(rows: DataFrame, questions: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str
     reached = first.groupBy("query_id").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).cast("double").alias("floor"))
     found = first
     if shards > 1:
-        informed = queries.join(reached, F.col("vec_id") == F.col("query_id"), "left").drop("query_id")
+        informed = stored(queries.join(reached, F.col("vec_id") == F.col("query_id"), "left").drop("query_id"), "informed-queries")
         found = first.union(meet(placed.where("shard > 0"), informed.withColumn("shard", F.explode(F.sequence(F.lit(1), F.lit(shards - 1))))))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
