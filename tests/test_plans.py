@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from trendlab.operators import windows as W
+from trendlab.plans import features
 from trendlab.plans.udf import scalar_udf
 
 
@@ -19,15 +20,24 @@ def series(spark):
 
 def test_feature_chain_is_one_exchange_and_no_python(spark):
     df = series(spark)
-    for block_rows in (None, 1 << 16):
-        plan = plan_of(W.with_trend_features(df, block_rows=block_rows))
-        assert plan.count("Exchange hashpartitioning") == 1, plan
-        assert "EvalPython" not in plan
+    plan = plan_of(W.with_trend_features(df))
+    assert plan.count("Exchange hashpartitioning") == 1, plan
+    assert "EvalPython" not in plan
+
+
+def test_building_a_windowed_query_starts_no_job(spark, small_tables):
+    spark.read.parquet(f"{small_tables}/daily_prices.parquet")
+    spark.sparkContext.setJobGroup("build", "")
+    features.lag_close(spark, small_tables)
+    features.label_by_trailing_mean(spark, small_tables)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("build")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) <= 2  # one schema read for each query
 
 
 def test_long_series_take_the_positional_path(spark):
     plan = plan_of(W.with_trend_features(series(spark), block_rows=8))
-    assert "Generate explode" in plan and "BroadcastHashJoin" in plan
+    assert "Generate explode" in plan and "Join" in plan
 
 
 def test_only_the_user_function_runs_python(spark, small_tables):

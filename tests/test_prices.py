@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from trendlab.sources.csv import read_csv, read_price_folder, write_csv
+from trendlab.functions.columns import shortest_text
+from trendlab.sources.csv import read_csv, read_csv_by_name, read_price_folder, write_csv
 from trendlab.sources.price_files import ingest_lines
 from trendlab.sources.prices import CURATED_COLUMNS, curate_prices, upsert
 
@@ -108,3 +109,28 @@ def test_csv_write_read_round_trip(spark, tmp_path):
     write_csv(df, path, mode="overwrite")
     back = read_csv(spark, path, schema=schema).collect()
     assert sorted(map(tuple, back), key=str) == sorted(rows, key=str)
+
+
+def test_columns_follow_each_files_own_header(spark, tmp_path):
+    # made-up files with two header orders and one bad line
+    (tmp_path / "aa.csv").write_text("Date,Volume,Adj Close,Name\n2020-01-02,5,1.5,x\n2020-01-03,6,1.6,y\n<html>,a,b,c\n")
+    (tmp_path / "bb.csv").write_text("Date,Adj Close,Volume,Name\r\n2020-01-02,2.5,7,\"p, q\"\r\n2020-01-03,null,8,\r\nshort,1\r\n")
+    df = read_csv_by_name(spark, str(tmp_path))
+    assert dict(df.dtypes) == {"Date": "date", "Volume": "bigint", "Adj Close": "double", "Name": "string", "source_file": "string"}
+    rows = {(r["source_file"][-6:], str(r["Date"])): (r["Volume"], r["Adj Close"], r["Name"]) for r in df.collect()}
+    assert rows == {("aa.csv", "2020-01-02"): (5, 1.5, "x"), ("aa.csv", "2020-01-03"): (6, 1.6, "y"), ("aa.csv", "None"): (None, None, "c"),
+                    ("bb.csv", "2020-01-02"): (7, 2.5, "p, q"), ("bb.csv", "2020-01-03"): (8, None, None)}
+
+
+def test_edge_spaces_survive_csv(spark, tmp_path):
+    df = spark.createDataFrame([(" AB ", 1)], "name string, n int")
+    write_csv(df, str(tmp_path / "out"))
+    assert read_csv(spark, str(tmp_path / "out"), "name string, n int").first()["name"] == " AB "
+
+
+def test_numbers_print_as_plain_decimals(spark):
+    values = [1e-20, 1e25, 2.5e7, 100.0, 0.25, -1.25e-5, 12345678.9, 1.7976931348623157e308, 5e-324, 0.0]
+    df = spark.createDataFrame([(v,) for v in values], "v double").select("v", shortest_text("v").alias("t"))
+    texts = {r["v"]: r["t"] for r in df.collect()}
+    assert all(float(t) == v and "E" not in t and "." in t for v, t in texts.items())
+    assert (texts[2.5e7], texts[100.0], texts[1e25]) == ("25000000.0", "100.0", "1" + "0" * 25 + ".0")

@@ -188,8 +188,8 @@ def test_positions_and_positional_selection(spark):
     by_symbol = {}
     for s, d, _ in sorted(rows):
         by_symbol.setdefault(s, []).append(d)
-    for split_rows in (4, 1 << 16):
-        positioned = O.with_positions(df, bucket_days=30, size_col="n", split_rows=split_rows).collect()
+    for bucket_days in (30, None):
+        positioned = O.with_positions(df, bucket_days=bucket_days, size_col="n").collect()
         pos = {(r["symbol"], r["trade_date"]): (r["pos"], r["n"]) for r in positioned}
         for s, days in by_symbol.items():
             assert [pos[(s, d)] for d in days] == [(i, len(days)) for i in range(len(days))]

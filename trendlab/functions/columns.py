@@ -56,13 +56,18 @@ def shortest_text(col) -> Column:
     """Text of a value: dates as yyyy-mm-dd, doubles as the shortest decimal that reads back.
 
     Spark prints doubles with the fewest digits that read back, but switches to
-    scientific notation below 0.001 and from 10,000,000; such values are
-    expanded to plain decimals (digits and trailing zeros as printed).
+    scientific notation below 0.001 and from 10,000,000; there the decimal point is moved
+    instead, so every number has the form of ``100.0`` or ``0.25`` at any size.
     """
     text = _c(col).cast("string")
-    plain = text.try_cast("decimal(38,18)").cast("string")
-    plain = F.regexp_replace(F.regexp_replace(plain, r"0+$", ""), r"\.$", "")
-    return F.when(text.contains("E") & plain.isNotNull(), plain).otherwise(text)
+    part = lambda i: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i)
+    power = part(4).try_cast("int")
+    digits = F.concat(part(2), F.when(part(3) == "0", "").otherwise(part(3)))
+    whole = F.rpad(digits, F.greatest(F.length(digits), power + 1), "0")
+    rest = F.substr(whole, power + 2)
+    large = F.concat(F.substr(whole, F.lit(1), power + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(power.isNull(), text).otherwise(F.concat(part(1), F.when(power < 0, small).otherwise(large)))
 
 
 def nest(df: DataFrame, name: str, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -69,11 +69,13 @@ def attach_statistic(df: DataFrame, stats: DataFrame, keys: Sequence[str] = ("sy
     """Give every row its series' statistic: a left join on the series key.
 
     ``stats`` has one row per key, so no row is added or lost.  Without keys the
-    single statistics row is cross-joined as a broadcast (its size is one row).
+    single statistics row meets every row; more than one is an error.
     """
     keys = list(keys)
     if not keys:
-        return df.crossJoin(F.broadcast(stats.limit(1)))
+        if len(stats.take(2)) > 1:
+            raise ValueError("statistics without keys must be a single row")
+        return df.crossJoin(F.broadcast(stats))
     return df.join(stats, on=keys, how="left")
 
 

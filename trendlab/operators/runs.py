@@ -46,7 +46,7 @@ from trendlab.operators.windows import (
     slope_columns,
     trailing_mean_build,
 )
-from trendlab.session import broadcast_if_small, materialize
+from trendlab.session import materialize
 
 FEATURES = tuple(f"x{j}" for j in range(8))
 RUN_REPORT = ("run_id", "symbol", "eff_lo", "eff_np", "eff_pp", "tpc", "tnc", "fpc", "fnc")
@@ -85,8 +85,8 @@ def rows_for_runs(base: DataFrame, runs: DataFrame, role: str) -> DataFrame:
     """
     start, end = f"{role}_start", f"{role}_end"
     pairs = _year_pairs(runs, start, end)
-    joined = base.withColumn("_year", F.year("trade_date")).join(broadcast_if_small(pairs), "_year")
-    joined = joined.join(broadcast_if_small(runs), "run_id")
+    joined = base.withColumn("_year", F.year("trade_date")).join(pairs, "_year")
+    joined = joined.join(runs, "run_id")
     inside = (F.col("trade_date") >= F.col(start)) & (F.col("trade_date") < F.col(end))
     return joined.where(inside & _in_universe()).drop("_year")
 
@@ -114,7 +114,7 @@ def period_thresholds(base: DataFrame, runs: DataFrame) -> DataFrame:
                                F.col(f"p{i}").alias("threshold")) for i, (s, e) in enumerate(periods)])
     long = means.select("symbol", F.explode(cells).alias("c")).select("symbol", "c.*")
     chosen = runs.where(F.col("threshold") == "period_mean").select("run_id", "train_start", "train_end")
-    return long.join(broadcast_if_small(chosen), ["train_start", "train_end"]).select("run_id", "symbol", "threshold")
+    return long.join(chosen, ["train_start", "train_end"]).select("run_id", "symbol", "threshold")
 
 
 def trailing_thresholds(base: DataFrame, runs: DataFrame, block_rows: int | None = None) -> DataFrame:
@@ -142,7 +142,7 @@ def trailing_thresholds(base: DataFrame, runs: DataFrame, block_rows: int | None
             "symbol", F.lit(int(rows)).alias("trailing_rows"), "c.*")
         out = long if out is None else out.unionByName(long)
     chosen = runs.where(F.col("threshold") == "trailing_mean").select("run_id", "trailing_rows", "train_end")
-    return out.join(broadcast_if_small(chosen), ["trailing_rows", "train_end"]).select("run_id", "symbol", "threshold")
+    return out.join(chosen, ["trailing_rows", "train_end"]).select("run_id", "symbol", "threshold")
 
 
 def _feature_exprs() -> list[Column]:
@@ -162,7 +162,7 @@ def labeled_run_rows(base: DataFrame, runs: DataFrame, thresholds: DataFrame | N
     """
     rows = rows_for_runs(base, runs, role)
     if thresholds is not None:
-        rows = rows.join(broadcast_if_small(thresholds), ["run_id", "symbol"], "left")
+        rows = rows.join(thresholds, ["run_id", "symbol"], "left")
     else:
         rows = rows.withColumn("threshold", F.lit(None).cast("double"))
     narrow = F.coalesce(F.col("float32"), F.lit(False))
@@ -193,7 +193,7 @@ def score_runs(test_rows: DataFrame, models: DataFrame) -> DataFrame:
     rows = test_rows
     for c in FEATURES:
         rows = rows.where(F.col(c).isNotNull())
-    scored = rows.join(broadcast_if_small(models.select("run_id", "intercept", "coefficients")), "run_id")
+    scored = rows.join(models.select("run_id", "intercept", "coefficients"), "run_id")
     scored = scored.withColumn("margin", K.margin_expr(FEATURES))
     pred = F.when(F.col("model") == "logistic", (F.col("margin") > 0).cast("double")).otherwise(F.col("margin"))
     return scored.withColumn("prediction", pred).drop("intercept", "coefficients")

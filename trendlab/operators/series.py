@@ -30,8 +30,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import WindowSpec
 
-from trendlab.session import broadcast_if_small
-
 _BUCKET = "_tl_bucket"
 _BLOCK = "_tl_block"
 _OWN_BLOCK = "_tl_own_block"
@@ -80,42 +78,21 @@ def with_positions(
     order_by: str | Sequence[str] = "trade_date",
     pos_col: str = "pos",
     size_col: str | None = None,
-    bucket_days: int = BUCKET_DAYS,
-    split_rows: int = 1 << 16,
+    bucket_days: int | None = None,
 ) -> DataFrame:
     """Add the zero-based position of each row in its series, and optionally its length.
 
-    ``(keys, order_by)`` must be unique.  Series of at most ``split_rows`` rows
-    are numbered by a plain window per key.  Longer series, found by a grouped
-    count and broadcast behind a size check, are counted per time bucket of
-    ``bucket_days`` (from the first ``order_by`` column); a running sum over
-    that small table gives each bucket's first position and a row number
-    inside the bucket finishes the job, so no long series meets in one task.
+    ``(keys, order_by)`` must be unique.  A plain window per key numbers the rows.  With
+    ``bucket_days``, and for a table that is one series, rows are counted per time bucket of
+    that many days (from the first ``order_by`` column); a running sum over that small
+    table gives each bucket's first position and a row number inside the bucket finishes
+    the job, so no long series meets in one task.
     """
-    keys = list(keys)
-    order = _as_list(order_by)
-    if not keys:
-        return _bucketed_positions(df, keys, order, pos_col, size_col, bucket_days)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_tl_n"))
-    long_keys = sizes.where(F.col("_tl_n") > split_rows).select(*keys)
-    n_long = long_keys.limit(LONG_SERIES_BROADCAST_ROWS + 1).count()
-    if n_long > LONG_SERIES_BROADCAST_ROWS:
-        return _bucketed_positions(df, keys, order, pos_col, size_col, bucket_days)
-
-    def plain(rows: DataFrame) -> DataFrame:
-        out = rows.withColumn(pos_col, F.row_number().over(series_window(keys, order)) - 1)
-        if size_col:
-            out = out.withColumn(size_col, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-        return out
-
-    if n_long == 0:
-        return plain(df)
-    marks = F.broadcast(long_keys)
-    long = _bucketed_positions(df.join(marks, keys, "left_semi"), keys, order, pos_col, size_col, bucket_days)
-    return plain(df.join(marks, keys, "left_anti")).unionByName(long)
-
-
-LONG_SERIES_BROADCAST_ROWS = 100_000
+    keys, order = list(keys), _as_list(order_by)
+    if bucket_days or not keys:
+        return _bucketed_positions(df, keys, order, pos_col, size_col, bucket_days or BUCKET_DAYS)
+    out = df.withColumn(pos_col, F.row_number().over(series_window(keys, order)) - 1)
+    return out.withColumn(size_col, F.count(F.lit(1)).over(Window.partitionBy(*keys))) if size_col else out
 
 
 def _blocks_of(positioned: DataFrame, back: int, ahead: int, block_rows: int) -> DataFrame:
@@ -133,7 +110,7 @@ def block_layout(
     order_by: str | Sequence[str] = "trade_date",
     back: int = 0,
     ahead: int = 0,
-    block_rows: int = 1 << 16,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """The rows laid out for blocked windows: ``_tl_block`` names the block a copy
     belongs to and ``_tl_own_block`` the block whose result the row keeps.
@@ -141,32 +118,13 @@ def block_layout(
     Windows partitioned by (keys, ``_tl_block``) whose reach stays within
     ``back`` rows before and ``ahead`` rows after give, on the rows where the
     two columns are equal, exactly the values of the plain series window.
-
-    Only series longer than ``block_rows`` need positions.  Their keys come from
-    a grouped count; when there are at most ``LONG_SERIES_BROADCAST_ROWS`` of
-    them they are broadcast, and every shorter series is one block without
-    further work.  Beyond that bound every series takes the positional path.
+    Without ``block_rows`` every series is one block.
     """
+    keys, order = list(keys), _as_list(order_by)
+    if block_rows is None:
+        return df.withColumn(_OWN_BLOCK, F.lit(0).cast("long")).withColumn(_BLOCK, F.col(_OWN_BLOCK))
     if block_rows < 1:
         raise ValueError("block_rows must be positive")
-    keys = list(keys)
-    order = _as_list(order_by)
-    if not keys:
-        return _blocks_of(_bucketed_positions(df, keys, order, _POS, None, BUCKET_DAYS), back, ahead, block_rows)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_tl_n"))
-    long_keys = sizes.where(F.col("_tl_n") > block_rows).select(*keys)
-    n_long = long_keys.limit(LONG_SERIES_BROADCAST_ROWS + 1).count()
-
-    def one_block(rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_OWN_BLOCK, F.lit(0).cast("long")).withColumn(_BLOCK, F.col(_OWN_BLOCK))
-
-    if n_long == 0:
-        return one_block(df)
-    if n_long <= LONG_SERIES_BROADCAST_ROWS:
-        marks = F.broadcast(long_keys)
-        long = _blocks_of(_bucketed_positions(df.join(marks, keys, "left_semi"), keys, order, _POS, None, BUCKET_DAYS),
-                          back, ahead, block_rows)
-        return one_block(df.join(marks, keys, "left_anti")).unionByName(long)
     return _blocks_of(_bucketed_positions(df, keys, order, _POS, None, BUCKET_DAYS), back, ahead, block_rows)
 
 
@@ -210,10 +168,9 @@ def first_rows(df: DataFrame, n: int, keys=("symbol",), order_by="trade_date", p
 
 
 def _ends(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """First and last ``order_col`` value per series: a partial aggregate, joined back
-    as a broadcast when its row count allows."""
+    """First and last ``order_col`` value per series, joined back to its rows."""
     ends = df.groupBy(*keys).agg(F.min(order_col).alias("_tl_first"), F.max(order_col).alias("_tl_last"))
-    return df.join(broadcast_if_small(ends), list(keys)) if keys else df.crossJoin(F.broadcast(ends))
+    return df.join(ends, list(keys)) if keys else df.crossJoin(F.broadcast(ends))
 
 
 def last_rows(df: DataFrame, n: int = 1, keys=("symbol",), order_by="trade_date") -> DataFrame:

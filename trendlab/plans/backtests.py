@@ -50,7 +50,10 @@ class Backtest:
 
 def _summary(spark: SparkSession, tables_dir: str, show: bool) -> None:
     if show:
-        series_summary(curated(spark, tables_dir), "close").orderBy("symbol").show(20, truncate=False)
+        summary = series_summary(curated(spark, tables_dir), "close").orderBy("symbol")
+        print(*summary.columns, sep="\t")
+        for row in summary.toLocalIterator():
+            print(*row, sep="\t")
 
 
 def logistic_backtest(spark: SparkSession, tables_dir: str, threshold: str = "period",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from trendlab.operators.windows import SLOPE_COLUMNS, with_trend_features
 from trendlab.sources.prices import CURATED_PRICES_SQL, read_curated_prices
 
-BLOCK_ROWS = 1 << 16
+BLOCK_ROWS: int | None = None
 TRAIN_PERIOD = ("1986-01-01", "2016-01-01")
 TEST_PERIOD = ("2016-01-01", "2017-01-01")
 FEATURE_COLUMNS = ("symbol", "trade_date", "close", "pctlead") + SLOPE_COLUMNS

@@ -14,7 +14,6 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 @functools.cache
@@ -86,17 +85,3 @@ def stored(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
     path = fresh_dir(df.sparkSession, name, out_dir)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-BROADCAST_ROWS = 200_000
-
-
-def is_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``rows`` rows, counted without reading past the bound."""
-    return df.limit(rows + 1).count() <= rows
-
-
-def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when a row count proves it small; otherwise left to a
-    shuffle join (or to adaptive execution, which measures it again at run time)."""
-    return F.broadcast(df) if is_small(df, rows) else df

@@ -1,8 +1,7 @@
 """CSV folders: reading with a header and writing for other tools.
 
-Reading infers column types from the values (one extra pass over the files),
-or takes a declared schema, which skips that pass and is the right choice for
-production loads.  Writing produces a folder of part files, each with a
+Folders from elsewhere are read by the names in each file's header, with types inferred
+from the values; folders with one known layout take a declared schema.  Writing produces a folder of part files, each with a
 header row; dates are written as ``yyyy-MM-dd`` and nulls as empty fields, so
 doubles, dates and nulls read back unchanged with the same schema.
 """
@@ -13,21 +12,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trendlab.sources.price_files import load_lines
+
 DATE_FORMAT = "yyyy-MM-dd"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
-             with_file: bool = False) -> DataFrame:
-    """Read CSV files with a header; types are inferred unless ``schema`` is given.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of a folder of text files: file_id, file_path, line_no (from 1) and line.
+
+    ``file_id`` is a hash of the path.  Files are read whole, so one file must fit a task.
+    """
+    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_path"), "value")
+    return files.select(F.xxhash64("file_path").alias("file_id"), "file_path",
+                        F.posexplode(F.split("value", "\r?\n")).alias("n", "line")).select(
+        "file_id", "file_path", (F.col("n") + 1).alias("line_no"), "line")
+
+
+# Tried in this order; a column takes the first type that reads most of its values.
+INFERRED_TYPES = ("bigint", "double", "date", "timestamp")
+_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
+def read_csv_by_name(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of CSV files with headers, whatever the order of columns in each file.
 
-    ``with_file`` adds the source file's path as ``source_file``.
+    Values go to the column that their own file's header names.  A column's type is the first of
+    ``INFERRED_TYPES`` that reads over half of its values (neither empty nor ``null``), so a few bad
+    lines do not decide it; values that the type cannot read are null.  Lines whose number
+    of fields differs from their header give no row.  ``source_file`` names the file.
     """
-    reader = spark.read.option("header", True).option("dateFormat", DATE_FORMAT)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
-    if with_file:
-        df = df.withColumn("source_file", F.col("_metadata.file_path"))
-    return df
+    fields = F.transform(F.split("line", _COMMA, -1), lambda x: F.regexp_replace(F.trim(x), '^"|"$', ""))
+    lines = read_lines(spark, path).where("trim(line) <> ''").withColumn("fields", fields)
+    heads = lines.where("line_no = 1").select("file_id", F.col("fields").alias("names"))
+    names = [r[0] for r in heads.select(F.explode("names")).distinct().orderBy("col").collect()]
+    rows = lines.where("line_no > 1").join(heads, "file_id").where(F.size("fields") == F.size("names")).select(
+        F.map_from_arrays("names", "fields").alias("row"), F.col("file_path").alias("source_file"))
+    value = {name: F.when(~F.lower(F.col("row")[name]).isin("", "null"), F.col("row")[name]) for name in names}
+    shares = [F.avg(value[name].try_cast(kind).isNotNull().cast("int") * F.when(value[name].isNotNull(), 1)).alias(f"{i}_{kind}")
+              for i, name in enumerate(names) for kind in INFERRED_TYPES]
+    found = rows.agg(*shares).first() if names else {}
+    kinds = [next((kind for kind in INFERRED_TYPES if (found[f"{i}_{kind}"] or 0) > 0.5), "string") for i in range(len(names))]
+    return rows.select(*(value[name].try_cast(kind).alias(name) for name, kind in zip(names, kinds)), "source_file")
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read CSV files that all have the columns of ``schema``, in its order.
+
+    A file whose header says otherwise is an error, never a silent swap.
+    """
+    return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
+            .option("dateFormat", DATE_FORMAT).csv(path))
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -37,26 +72,12 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     touch an existing folder.
     """
     (df.write.mode(mode).option("header", True).option("dateFormat", DATE_FORMAT)
-     .option("nullValue", "").csv(path))
-
-
-# Columns of the classic daily price file, in file order, with their declared types.
-PRICE_FILE_SCHEMA = ("`Date` date, `Open` double, `High` double, `Low` double, `Close` double, "
-                     "`Volume` bigint, `Adj Close` double")
+     .option("nullValue", "").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
-def read_price_folder(spark: SparkSession, path: str, schema: str = PRICE_FILE_SCHEMA) -> DataFrame:
+def read_price_folder(spark: SparkSession, path: str) -> DataFrame:
     """Load a folder of per-ticker price files (``<symbol>.csv``) as one keyed table.
 
-    The schema is declared, so there is no inference pass; the symbol is the
-    file name without ``.csv``, upper-cased, read from the file metadata.
-    Columns come out as ``symbol, trade_date, open, high, low, close, volume,
-    adj_close``.
+    See :func:`trendlab.sources.price_files.load_lines` for what counts as a valid line.
     """
-    df = read_csv(spark, path, schema=schema)
-    symbol = F.upper(F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.csv)?$", 1))
-    return df.select(
-        symbol.alias("symbol"), F.col("Date").alias("trade_date"), F.col("Open").alias("open"),
-        F.col("High").alias("high"), F.col("Low").alias("low"), F.col("Close").alias("close"),
-        F.col("Volume").alias("volume"), F.col("`Adj Close`").alias("adj_close"),
-    )
+    return load_lines(read_lines(spark, path))
