@@ -61,6 +61,7 @@ CASES = {
     "row_effectiveness": (reports.row_effectiveness, reports.ROW_EFFECTIVENESS_SQL),
     "ingest_price_files": (ingest.ingest_price_files, ingest.INGEST_PRICE_FILES_SQL),
     "quarantine_price_lines": (ingest.quarantine_price_lines, ingest.QUARANTINE_PRICE_LINES_SQL),
+    "load_price_folder": (ingest.load_price_folder, ingest.LOAD_PRICE_FOLDER_SQL),
     "export_close_csv": (ingest.export_close_csv, ingest.EXPORT_CLOSE_CSV_SQL),
     "sql_lag_lead_view": (sql.sql_lag_lead_view, sql.SQL_LAG_LEAD_VIEW_SQL),
     "sql_stage_chain": (sql.sql_stage_chain, common.TREND_FEATURES_SQL),

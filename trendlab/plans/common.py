@@ -5,9 +5,9 @@ the curated series S (one row per symbol and trading day, latest fetch
 winning) and, where it needs them, derives the next-day return and the
 moving-average slopes on whole series before any date filter.
 
-``BLOCK_ROWS`` is the block length of the series windows.  A series longer
-than that is spread over several tasks, so one symbol holding a large share
-of the rows never lands in a single task; shorter series are one block.
+``BLOCK_ROWS`` is the block length of the series windows.  Daily series stay far
+below a task's size, so the jobs use one plain window per symbol; a number here
+spreads every series over several tasks.
 """
 
 from __future__ import annotations
