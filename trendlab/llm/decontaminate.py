@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlab.llm.near_dups import plain_words
-from trendlab.llm.words import slices
+from trendlab.llm.words import row_name, slices
 from trendlab.session import stored
 from trendlab.sources.tables import read_table
 
@@ -134,6 +134,8 @@ def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
 
 
-def drop_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents that hold an item."""
-    return docs.join(find_items(docs, items, id_col, **options).select(id_col).distinct(), id_col, "left_anti").select(*docs.columns)
+def drop_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` without the rows whose text holds an item."""
+    named = docs.withColumn("_tl_name", row_name(id_col, text_col))
+    leaks = find_items(named, items, "_tl_name", text_col, **options).select("_tl_name").distinct()
+    return named.join(leaks, "_tl_name", "left_anti").select(*docs.columns)

@@ -224,6 +224,10 @@ def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document, the one with the smallest id, of each near-duplicate class."""
+    """``docs`` with one document, the one with the smallest id, of each near-duplicate class.
+
+    An id names one document: of rows that repeat it one stays.  Rows without an id are in no class
+    and all stay.
+    """
     kept = near_duplicate_classes(docs, id_col, text_col, **options).where(F.col("class_id") == F.col(id_col)).select(id_col).distinct()
-    return docs.join(kept, id_col).dropDuplicates([id_col]).select(*docs.columns)
+    return docs.join(kept, id_col).dropDuplicates([id_col]).select(*docs.columns).union(docs.where(F.col(id_col).isNull()))

@@ -7,7 +7,7 @@ the difference of the two log densities, computed from Cholesky factors made onc
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlab.llm.words import SpanHashes, flat_bytes, slices, word_spans
+from trendlab.llm.words import SpanHashes, flat_bytes, row_name, slices, word_spans
 from trendlab.session import stored
 from trendlab.sources.tables import read_table
 
@@ -97,8 +97,9 @@ def fit_discriminant(rows: DataFrame, label_col: str = "label", shrinkage: float
     """Fit on all rows with label 0 or 1 and ``statistics``: one grouped aggregate of moments.
 
     ``shrinkage`` is the weight of the covariance of all rows in each class's; ``floor`` is added to the
-    variances, so constant statistics and tiny classes still have a factor.  A class without rows
-    is an error.
+    variances, so constant statistics and tiny classes still have a factor.  Without rows of both
+    classes nothing tells them apart: every text then scores the share of class 1, counted with
+    one more row of each class, which is 0.5 without any rows.
     """
     n = len(STATISTICS)
     x = [F.col("statistics")[i] for i in range(n)]
@@ -106,9 +107,9 @@ def fit_discriminant(rows: DataFrame, label_col: str = "label", shrinkage: float
     moments = [F.count(F.lit(1)).alias("n"), *(F.avg(c).alias(f"m{i}") for i, c in enumerate(x)),
                *(F.covar_pop(x[i], x[j]).alias(f"c{i}_{j}") for i, j in upper)]
     fitted = {r[label_col]: r for r in rows.where(F.col(label_col).isin(0, 1)).groupBy(label_col).agg(*moments).collect()}
-    if set(fitted) != {0, 1}:
-        raise ValueError("both classes need labelled rows")
-    counts = np.array([fitted[k]["n"] for k in (0, 1)], float)
+    counts = np.array([fitted[k]["n"] if k in fitted else 0 for k in (0, 1)], float)
+    if not counts.all():
+        return QuadraticDiscriminant(np.zeros((2, n)), np.zeros((2, n, n)), np.log((counts + 1) / (counts.sum() + 2)))
     means = np.array([[fitted[k][f"m{i}"] for i in range(n)] for k in (0, 1)])
     covariances = np.zeros((2, n, n))
     for k in (0, 1):
@@ -141,18 +142,19 @@ def is_held_out(id_column: Column) -> Column:
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    label_col: str = "quality", shrinkage: float = 0.1) -> DataFrame:
+                    label_col: str = "quality", shrinkage: float = 0.1, keep: Sequence[str] = ()) -> DataFrame:
     """(``id_col``, held_out, score, predicted) for every row of ``docs``, fitted on the labelled rows.
 
+    Columns named in ``keep`` come along.
     Only the text enters the score.  Null and empty texts are scored like any other; unlabelled rows
     and labels other than 0 and 1 are not learnt from.  The statistics are written once and read for
     both the fit and the scores.
     """
-    rows = stored(with_statistics(docs.select(id_col, text_col), text_col), "text-statistics")
+    rows = stored(with_statistics(docs.select(id_col, *keep, text_col), text_col), "text-statistics")
     marks = labels.select(F.col(id_col), F.col(label_col).alias("label")).where(F.col("label").isNotNull() & ~is_held_out(F.col(id_col)))
     model = fit_discriminant(rows.join(marks, id_col), shrinkage=shrinkage)
     return with_score(rows, model).select(id_col, is_held_out(F.col(id_col)).alias("held_out"), "score",
-                                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+                                          (F.col("score") >= 0.5).cast("int").alias("predicted"), *keep)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,7 +162,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` whose text is predicted to be good."""
-    good = score_documents(docs, labels, id_col, **options).where("predicted = 1").select(id_col).distinct()
-    return docs.join(good, id_col, "left_semi")
+def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` whose text is predicted to be good, each judged by its own text."""
+    named = docs.withColumn("_tl_name", row_name(id_col, text_col))
+    scored = score_documents(named, labels, id_col, text_col, keep=("_tl_name",), **options)
+    good = scored.where("predicted = 1").select("_tl_name").distinct()
+    return named.join(good, "_tl_name", "left_semi").select(*docs.columns)

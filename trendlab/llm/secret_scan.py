@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlab.llm.words import row_name
 from trendlab.session import stored
 from trendlab.sources.tables import read_table
 
@@ -78,8 +79,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """(``id_col``, spans) for every row: all spans with their ``owners`` and whether they look ``live``.
 
     A value held by fewer than ``example_owners`` owners looks live.  Spans of the base kinds stay
-    whatever their owners; issued-key shapes are reported only while they look live.  Ids are
-    taken as row keys: rows that repeat an id share its spans once each.
+    whatever their owners; issued-key shapes are reported only while they look live.  Rows that
+    repeat an id give a result row each.
     """
     own = docs.select(F.col(id_col), F.col(text_col), F.col(repo_col).alias("_tl_repo"), F.col(owner_col).alias("_tl_owner"))
     found = stored(find_candidates(own, text_col).drop(text_col)
@@ -114,7 +115,8 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Rows without spans keep their text, null included.
     """
-    spans = scan_secrets(docs, id_col, text_col, **columns).where(F.size("spans") > 0).dropDuplicates([id_col])
+    named = docs.withColumn("_tl_name", row_name(id_col, text_col))
+    spans = scan_secrets(named, "_tl_name", text_col, **columns).where(F.size("spans") > 0).dropDuplicates(["_tl_name"])
     text = F.col(text_col)
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
@@ -126,6 +128,6 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     cut = F.aggregate("_tl_spans", start, step,
                       lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))))
-    joined = docs.join(spans.select(id_col, F.col("spans").alias("_tl_spans")), id_col, "left")
+    joined = named.join(spans.select("_tl_name", F.col("spans").alias("_tl_spans")), "_tl_name", "left")
     masked = joined.withColumn(text_col, F.when(F.col("_tl_spans").isNull(), text).otherwise(cut))
     return masked.select(*docs.columns)

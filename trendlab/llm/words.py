@@ -1,6 +1,6 @@
 """Text buffers shared by the operators: white-space pieces and byte-level word hashes.
 
-Everything here works on one Arrow batch inside a Spark task.
+All but :func:`row_name` works on one Arrow batch inside a Spark task.
 """
 
 from __future__ import annotations
@@ -10,11 +10,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _MASK = (1 << 64) - 1
 
 
+def row_name(id_col: str, text_col: str) -> Column:
+    """Names a row by its id and a hash of its text.
+
+    Results found for a row join back to it also where its id is null or other texts repeat it.
+    """
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+
+
 def pieces(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
     """The runs of each text without ASCII white space: the number of each run's string,
     the distinct strings, and the n + 1 offsets of the texts among the runs.  Null is empty."""
