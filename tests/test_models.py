@@ -10,7 +10,9 @@ from trendlab.operators import keyed_models as K
 from trendlab.operators import models as M
 from trendlab.operators.aggregates import in_period
 from trendlab.operators.features import labeled_points, with_features
-from trendlab.operators.labels import label_by_period_mean
+from trendlab.operators.labels import label_by_period_mean, with_label
+from trendlab.operators.windows import SLOPE_COLUMNS, with_trend_features
+from trendlab.plans import backtests
 from trendlab.plans.common import TRAIN_PERIOD, feature_table
 
 FEATURES = ["f0", "f1", "f2"]
@@ -112,6 +114,32 @@ def test_mllib_logistic_is_the_exact_minimizer(spark, flagship_rows):
     assert list(model.coefficients.toArray()) == pytest.approx(list(coef), rel=1e-4)
 
 
+def test_sign_model_is_exact_and_scores_after_loading(spark, tables, tmp_path):
+    path = str(tmp_path / "model")
+    fit = backtests.logistic_fit(spark, tables, path).first()
+    rows = labeled_points(with_features(with_label(feature_table(spark, tables))).where(in_period("trade_date", *TRAIN_PERIOD))).toPandas()
+    icpt, coef = newton_exact(np.array([v.toArray() for v in rows.features]), rows.label.to_numpy(), 0.01)
+    assert fit["n_train"] == len(rows) and fit["intercept"] == pytest.approx(icpt, rel=1e-7)
+    assert fit["coefficients"] == pytest.approx(list(coef), rel=1e-7)
+
+    calls = backtests.score_price_files(spark, tables, path).toPandas()
+    again = backtests.score_price_files(spark, tables, path).toPandas()
+    order = ["symbol", "trade_date"]
+    assert len(calls) and calls.sort_values(order, ignore_index=True).equals(again.sort_values(order, ignore_index=True))
+    closes = backtests.ingest_price_files(spark, tables).select("symbol", "trade_date", "close")
+    slopes = with_trend_features(closes, anchor=3).select(*order, *SLOPE_COLUMNS).toPandas().dropna()
+    both = calls.merge(slopes, on=order)
+    expected = 1 / (1 + np.exp(-(icpt + both[list(SLOPE_COLUMNS)].to_numpy() @ coef)))
+    assert len(both) == len(calls) == len(slopes)
+    assert np.allclose(both.probability_up, expected) and ((both.probability_up > 0.5) == (both.prediction == 1)).all()
+
+
+def test_labels_of_one_class_give_a_certain_model(spark):
+    df = spark.createDataFrame([(1.0, 0.1, 0.2, 0.3), (1.0, 0.2, 0.1, 0.0)], "label double, f0 double, f1 double, f2 double")
+    fit = K.fit_logistic_keyed(df, [], FEATURES).first()
+    assert fit["intercept"] == np.inf and fit["coefficients"] == [0.0] * 3
+
+
 def test_mllib_ridge_is_the_closed_form(spark, tables):
     f = feature_table(spark, tables).withColumn("label", F.col("pctlead"))
     rows = labeled_points(with_features(f, float32=True).where(in_period("trade_date", *TRAIN_PERIOD))).cache()

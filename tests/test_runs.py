@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from trendlab.operators import runs as R
@@ -35,7 +38,7 @@ def test_walk_forward_year_equals_the_flagship(spark, tables, base):
     grid_model = models.collect()[0]
     flagship = backtests.logistic_backtest(spark, tables, "period")
     assert grid_model["n_train"] == flagship.n_train
-    assert grid_model["coefficients"] == pytest.approx(list(flagship.model.coefficients), rel=1e-4)
+    assert grid_model["coefficients"] == pytest.approx(flagship.model["coefficients"], rel=1e-8)
     a = {r["symbol"]: tuple(r)[2:] for r in report.collect()}
     b = {r["symbol"]: tuple(r)[1:] for r in flagship.report.collect()}
     assert a.keys() == b.keys()
@@ -62,6 +65,28 @@ def test_linear_run_equals_the_linear_backtest(spark, tables, base):
         assert a[k][3:] == b[k][3:]
 
 
+def test_portfolio_sums_equal_the_reports(spark, small_tables):
+    days = runs.portfolio_backtest(spark, small_tables, 2014, 2016).toPandas().sort_values("trade_date")
+    report = runs.walk_forward_logistic(spark, small_tables, 2014, 2016).toPandas()
+    assert (days.hold_return * days.n_symbols).sum() == pytest.approx(report.eff_lo.sum())
+    assert (days.follow_return * days.n_symbols).sum() == pytest.approx(report.eff_np.sum() + report.eff_pp.sum())
+    assert list(days.follow_total) == pytest.approx(list(days.follow_return.cumsum()))
+    assert list(days.hold_total) == pytest.approx(list(days.hold_return.cumsum()))
+
+
+def test_penalty_is_chosen_on_unseen_years(spark, small_tables, tmp_path):
+    path = str(tmp_path / "model")
+    rows = {r["reg_param"]: r for r in runs.tune_penalty(spark, small_tables, 2016, 2016, model_path=path).collect()}
+    assert sum(r["chosen"] for r in rows.values()) == 1 and len({r["n_scored"] for r in rows.values()}) == 1
+    assert min(rows.values(), key=lambda r: r["log_loss"])["chosen"]
+    flagship = backtests.logistic_backtest(spark, small_tables, "period").scored.where("label is not null").select(
+        "label", vector_to_array("probability").alias("p")).toPandas()
+    losses = [-math.log(p[int(y)]) for y, p in zip(flagship.label, flagship.p)]
+    assert rows[0.01]["n_scored"] == len(losses)
+    assert rows[0.01]["log_loss"] == pytest.approx(sum(losses) / len(losses))
+    assert spark.read.parquet(path).first()["n_train"] > len(losses)
+
+
 def test_spec_grid_skips_runs_without_data(spark, tables):
     out = runs.backtest_spec_grid(spark, tables)
     ids = {r["spec_id"] for r in out.select("spec_id").distinct().collect()}

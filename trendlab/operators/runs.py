@@ -216,8 +216,8 @@ def run_report(scored: DataFrame, keys: Sequence[str] = ("run_id", "symbol")) ->
     )
 
 
-def backtest_runs(base: DataFrame, runs: DataFrame, block_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Fit, score and report every run; returns (models, report per run and symbol).
+def scored_runs(base: DataFrame, runs: DataFrame, block_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Fit every run and score its test rows; returns (models, scored rows).
 
     ``base`` is the stored output of :func:`feature_base`.
     """
@@ -233,5 +233,10 @@ def backtest_runs(base: DataFrame, runs: DataFrame, block_rows: int | None = Non
     train_rows = labeled_run_rows(base, runs, thresholds, "train")
     models = fit_runs(train_rows)
     models = materialize(models)
-    scored = score_runs(labeled_run_rows(base, runs, thresholds, "test"), models)
+    return models, score_runs(labeled_run_rows(base, runs, thresholds, "test"), models)
+
+
+def backtest_runs(base: DataFrame, runs: DataFrame, block_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Fit, score and report every run; returns (models, report per run and symbol)."""
+    models, scored = scored_runs(base, runs, block_rows)
     return models, run_report(scored).select(*RUN_REPORT)

@@ -6,7 +6,7 @@ The flow of every backtest:
    slopes on whole series;
 2. label every row (sign, training-period mean or trailing mean), narrowing
    returns and features to 32-bit floats where the run asks for it;
-3. fit one pooled MLlib model on the complete training rows of all symbols
+3. fit one pooled model on the complete training rows of all symbols
    and save it, then load it back for scoring;
 4. score the test rows that have features (the newest row of a series has no
    label but is scored), keep the scored table once, and derive from it both
@@ -18,7 +18,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from trendlab.operators import backtest as B
@@ -26,9 +26,11 @@ from trendlab.operators import features as V
 from trendlab.operators import labels as L
 from trendlab.operators import models as M
 from trendlab.operators.aggregates import in_period, series_summary
-from trendlab.operators.windows import SLOPE_COLUMNS
+from trendlab.operators.windows import SLOPE_COLUMNS, with_trend_features
 from trendlab.plans.common import BLOCK_ROWS, TEST_PERIOD, TRAIN_PERIOD, curated, feature_table
+from trendlab.plans.ingest import ingest_price_files
 from trendlab.session import fresh_dir, materialize
+from trendlab.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -81,14 +83,14 @@ def logistic_backtest(spark: SparkSession, tables_dir: str, threshold: str = "pe
         raise ValueError(f"unknown threshold {threshold!r}")
     data = V.with_features(labeled, SLOPE_COLUMNS, float32=float32)
     train_rows = V.labeled_points(data.where(in_period("trade_date", *train)))
-    n_train = train_rows.count()
     model_path = fresh_dir(spark, "logistic_model", out_dir)
-    M.save_model(M.fit_logistic(train_rows, max_iter=max_iter, reg=reg), model_path)
-    model = M.load_logistic(model_path)
+    write_table(M.fit_exact_logistic(train_rows, max_iter=max_iter, reg=reg), model_path)
+    model = M.load_coefficients(spark, model_path)
+    n_train = model["n_train"]
     log.info("logistic backtest: %d training rows, model saved at %s", n_train, model_path)
     if not score:
         return Backtest(model, n_train, None, None, None, model_path, f)
-    scored = materialize(M.score_logistic(model, data.where(in_period("trade_date", *test))))
+    scored = materialize(M.score_exact_logistic(model, data.where(in_period("trade_date", *test))))
     report = B.backtest_report(scored, "classifier").select(*REPORT)
     daily = B.with_effectiveness(scored, "classifier").select(
         "symbol", "trade_date", "close", "pctlead", "effectiveness", "label", "prediction")
@@ -141,31 +143,49 @@ def linear_backtest_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linear_backtest_run(spark, tables_dir).daily
 
 
-def logistic_fit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Pooled logistic model of the sign label on the eight slopes: one coefficient row."""
+def logistic_fit(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Pooled logistic model of the sign label on the eight slopes: one coefficient row.
+
+    The row is saved at ``model_path``, by default a new folder, for scoring jobs to load.
+    """
     f = L.with_label(feature_table(spark, tables_dir), "pctlead", 0.0)
-    train_rows = materialize(V.labeled_points(V.with_features(f).where(in_period("trade_date", *TRAIN_PERIOD))))
-    model = M.fit_logistic(train_rows)
-    M.save_model(model, fresh_dir(spark, "logistic_model", out_dir))
-    return M.coefficients_row(spark, model, train_rows.count())
+    train_rows = V.labeled_points(V.with_features(f).where(in_period("trade_date", *TRAIN_PERIOD)))
+    path = model_path or fresh_dir(spark, "logistic_model")
+    write_table(M.fit_exact_logistic(train_rows), path)
+    return spark.read.parquet(path)
 
 
-def _fit_sign_model(spark, tables_dir, out_dir=None):
-    f = L.with_label(feature_table(spark, tables_dir), "pctlead", 0.0)
-    data = materialize(V.with_features(f))
-    train_rows = V.labeled_points(data.where(in_period("trade_date", *TRAIN_PERIOD)))
-    path = fresh_dir(spark, "logistic_model", out_dir)
-    M.save_model(M.fit_logistic(train_rows), path)
-    return data, M.load_logistic(path)
+def saved_sign_model(spark: SparkSession, tables_dir: str, model_path: str | None) -> Row:
+    """The model that an earlier :func:`logistic_fit` saved at ``model_path``; without a path it is fitted first."""
+    if model_path is None:
+        model_path = fresh_dir(spark, "logistic_model")
+        logistic_fit(spark, tables_dir, model_path)
+    return M.load_coefficients(spark, model_path)
 
 
-def logistic_score(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def logistic_score(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Test-year rows scored by the saved pooled logistic model."""
-    data, model = _fit_sign_model(spark, tables_dir, out_dir)
-    scored = M.score_logistic(model, data.where(in_period("trade_date", *TEST_PERIOD)))
+    model = saved_sign_model(spark, tables_dir, model_path)
+    data = V.with_features(feature_table(spark, tables_dir)).where(in_period("trade_date", *TEST_PERIOD))
+    scored = M.score_exact_logistic(model, data)
     return scored.select("symbol", "trade_date", "features", "raw_prediction", "probability", "prediction")
 
 
+def score_price_files(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Up or down calls for every day of the series delivered as price files, by a saved model.
+
+    Nothing is fitted on these series; ``model_path`` is where :func:`logistic_fit` saved its model.
+    Days without all eight slopes have no call.
+    """
+    model = saved_sign_model(spark, tables_dir, model_path)
+    closes = ingest_price_files(spark, tables_dir).select("symbol", "trade_date", "close")
+    margin = M.logistic_margin(model, [F.col(c) for c in SLOPE_COLUMNS])
+    rows = with_trend_features(closes, anchor=3, block_rows=BLOCK_ROWS).withColumn("margin", margin)
+    return rows.where("margin is not null").select(
+        "symbol", "trade_date", "close", M.probability(F.col("margin")).alias("probability_up"),
+        (F.col("margin") > 0).cast("double").alias("prediction"))
+
+
 def linear_fit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pooled ridge model of the return on the 32-bit slopes: one coefficient row."""
     f = feature_table(spark, tables_dir).withColumn("label", F.col("pctlead"))
@@ -207,10 +227,6 @@ def latest_day_prediction(spark: SparkSession, tables_dir: str, out_dir: str | N
     f = run.features
     newest = f.groupBy("symbol").agg(F.max(F.struct("trade_date", "close", *SLOPE_COLUMNS)).alias("r"))
     newest = newest.select("symbol", "r.*")
-    coefs = [float(x) for x in run.model.coefficients.toArray()]
-    margin = F.lit(float(run.model.intercept))
-    for c, b in zip(SLOPE_COLUMNS, coefs):
-        margin = margin + F.lit(b) * F.col(c).cast("float").cast("double")
-    prob = 1.0 / (1.0 + F.exp(-margin))
-    return newest.select("symbol", "trade_date", "close", prob.alias("probability_up"),
+    margin = M.logistic_margin(run.model, [F.col(c).cast("float").cast("double") for c in SLOPE_COLUMNS])
+    return newest.select("symbol", "trade_date", "close", M.probability(margin).alias("probability_up"),
                          F.when(margin.isNotNull(), (margin > 0).cast("double")).alias("prediction"))

@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlab.operators import keyed_models as K
+from trendlab.operators import features as V
 from trendlab.operators import labels as L
+from trendlab.operators import models as M
 from trendlab.operators import runs as R
 from trendlab.operators.aggregates import in_period
 from trendlab.operators.backtest import REPORT_COLUMNS, backtest_report
@@ -76,3 +78,53 @@ def per_symbol_logistic_backtest(spark: SparkSession, tables_dir: str) -> DataFr
     report = backtest_report(scored, "classifier")
     return report.join(models.select("symbol", "n_train"), "symbol").select(
         "symbol", "n_train", *REPORT_COLUMNS)
+
+
+def portfolio_backtest(spark: SparkSession, tables_dir: str, first_year: int = 2001, last_year: int = 2026) -> DataFrame:
+    """Follow the walk-forward calls in all symbols at once, one equal share each, against always holding.
+
+    One row per trading day with the day's mean returns and their sums up to that day, in percent and
+    not compounded.  The running sums take one row per calendar day, however many symbols there are.
+    """
+    _, scored = R.scored_runs(_base(spark, tables_dir), walk_forward_runs(spark, first_year, last_year), BLOCK_ROWS)
+    r = F.col("pctlead")
+    days = scored.where(r.isNotNull()).groupBy("trade_date").agg(
+        F.count(F.lit(1)).alias("n_symbols"), F.avg(r).alias("hold_return"),
+        F.avg(F.when(F.col("prediction") == 1.0, r).otherwise(-r)).alias("follow_return"))
+    so_far = Window.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select("*", F.sum("hold_return").over(so_far).alias("hold_total"),
+                       F.sum("follow_return").over(so_far).alias("follow_total"))
+
+
+def tune_penalty(spark: SparkSession, tables_dir: str, first_year: int = 2001, last_year: int = 2026,
+                 model_path: str | None = None) -> DataFrame:
+    """Choose the classifier's penalty by its log-loss on years that the fits have not seen.
+
+    Candidates are the distinct penalties of the stored logistic runs.  Each one repeats the
+    walk-forward backtest, all in the same jobs.  The smallest mean log-loss wins, ties going to the smaller
+    penalty.  The final model is then fitted on the whole history with it and saved at
+    ``model_path``, by default a new folder.
+    """
+    specs = read_table(spark, tables_dir, "backtest_specs").where("model = 'logistic'")
+    penalties = sorted(r[0] for r in specs.select("reg_param").distinct().collect())
+    schema = "reg_param double, n_scored bigint, log_loss double, chosen boolean"
+    if not penalties:
+        return spark.createDataFrame([], schema)
+    years = walk_forward_runs(spark, first_year, last_year).drop("reg_param")
+    runs = years.select("*", F.posexplode(F.array(*map(F.lit, penalties))).alias("_place", "reg_param"))
+    runs = runs.withColumn("run_id", F.col("_place") * 10_000 + F.col("run_id")).drop("_place")
+    base = _base(spark, tables_dir)
+    _, scored = R.scored_runs(base, runs, BLOCK_ROWS)
+    wrong = (1 - 2 * F.col("label")) * F.col("margin")  # the margin towards the other class
+    loss = F.greatest(wrong, F.lit(0.0)) + F.log1p(F.exp(-F.abs(wrong)))
+    found = {r["reg_param"]: r for r in scored.where("label is not null").groupBy("reg_param").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(loss).alias("log_loss")).collect()}
+    best = min(found, key=lambda p: (found[p]["log_loss"], p), default=None)
+    if best is not None:
+        slopes = [F.col(c if c in base.columns else f"a{c[3:]}").alias(c) for c in SLOPE_COLUMNS]
+        labeled = L.label_by_period_mean(base.select("symbol", "trade_date", "pctlead", *slopes), "pctlead",
+                                         "1000-01-01", "9999-12-31", float32=True)
+        model = M.fit_exact_logistic(V.labeled_points(V.with_features(labeled, float32=True)), reg=best)
+        write_table(model, model_path or fresh_dir(spark, "tuned_model"))
+    rows = [(p, found[p]["n"], found[p]["log_loss"], p == best) if p in found else (p, 0, None, False) for p in penalties]
+    return spark.createDataFrame(rows, schema)
