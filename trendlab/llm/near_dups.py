@@ -213,7 +213,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     joins = (blocked.join(runs, "id").groupBy("band", "i", "j").applyInArrow(_closures(similarity), "a long, b long"))
     more = _similar(pairs, runs, similarity).union(joins)
     edges = copies.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).union(links).union(more)
-    classes = connected_components(stored(edges, "all-links")).withColumnRenamed("id", "_tl_id")
+    classes = connected_components(stored(edges.distinct(), "all-links")).withColumnRenamed("id", "_tl_id")
     return (docs.select(id_col).join(classes, F.col(id_col) == F.col("_tl_id"), "left")
             .select(id_col, F.coalesce("component", F.col(id_col)).cast("long").alias("class_id")))
 
