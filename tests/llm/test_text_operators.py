@@ -63,6 +63,27 @@ def test_repeats_split_groups_give_the_same(spark, monkeypatch):
     assert whole and whole == parts
 
 
+def test_crowded_anchors_are_compared_in_small_groups(spark, monkeypatch):
+    # one passage in many made-up texts, each with its own surroundings
+    texts = [prose(60, 300 + i) + prose(150, 1) + prose(60, 400 + i) for i in range(40)]
+    monkeypatch.setattr(repeats, "GROUP", 5)
+    sent = []
+    make = repeats.stored
+
+    def watched(df, name):
+        out = make(df, name)
+        if name == "shared-texts":
+            sent.append(out.select(F.explode("spans").alias("s")).where("s.sent").select("s.lead", "s.content").distinct().groupBy("lead").count())
+        return out
+
+    monkeypatch.setattr(repeats, "stored", watched)
+    docs = table(spark, texts)
+    cut = {r["row"]: (r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in repeats.cut_repeats(docs).collect()}
+    keys = [r["key"] for r in docs.orderBy("doc_id").select(repeats.row_key("doc_id", "text").alias("key")).collect()]
+    assert [cut[key] for key in keys] == removed_plainly(texts, 400)
+    assert all(r["count"] <= 5 for r in sent[0].collect())
+
+
 def runs_of(text: str) -> Counter:
     words = re.findall(r"[^\W_]+", (text or "").lower())
     return Counter(tuple(words[i: i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()

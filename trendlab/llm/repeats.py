@@ -5,9 +5,10 @@ windows have equal anchors.  Only the suffixes at anchors are kept, with the tex
 
 1. Texts are cut into spans of windows with a common anchor.  Spans with equal bytes are
    counted, which settles copies without moving their text.
-2. Spans whose anchor also leads another, different span need a closer look.  Sampled
-   splitters range-partition their suffixes by leading bytes, so equal suffixes share a
-   bucket and none crosses a boundary.
+2. Spans whose anchor also leads another, different span need a closer look.  Where very many
+   do, they are first cut into pieces of few windows, and only pieces that share the bytes
+   common to all their windows still meet.  Sampled splitters range-partition the suffixes by
+   leading bytes, so equal suffixes share a bucket and none crosses a boundary.
 3. A bucket sorts the windows of its suffixes by multikey quicksort, all of one depth at
    once, dropping a window as soon as no other shares its prefix.
 4. The repeated windows of every span are cut from all texts that hold it.
@@ -27,7 +28,8 @@ from trendlab.session import stored
 from trendlab.sources.tables import read_table
 
 ANCHOR = 64  # bytes of a suffix's leading part
-GROUP = 5000  # spans of one anchor that a bucket compares at once; more are split by their distance to it
+GROUP = 5000  # different spans of one anchor that a bucket compares at once; more are cut into pieces
+PIECES = (20, 1)  # windows of a piece, and of the pieces of those that still crowd; single windows differ or are equal
 
 
 def anchored_spans(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -61,6 +63,30 @@ def anchored_spans(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[
     return text[first], first - offsets[text[first]], last - first + 1, at - first, lead[at], spans.of(first, last + length)
 
 
+def cut_spans(data: np.ndarray, offsets: np.ndarray, length: int, crowded: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Pieces of the spans whose anchor is in ``crowded[0]``, in the form of :func:`anchored_spans`.
+
+    A piece holds the windows whose distance to the anchor falls in one stretch of ``PIECES[0]``.  In place of
+    the anchor's hash it has that of the bytes which every window of its stretch covers, so equal
+    windows still agree in it.  Pieces in ``crowded[1]`` are cut again, and so on.
+    """
+    text, first, windows, anchor, lead, content = anchored_spans(data, offsets, length)
+    spans = SpanHashes(data)
+    for width, keys in zip(PIECES, crowded):
+        hit = np.flatnonzero(np.isin(lead, keys))
+        text, first, windows, anchor = text[hit], first[hit], windows[hit], anchor[hit]
+        lowest = (anchor - windows + 1) // width
+        count = anchor // width - lowest + 1
+        of = np.repeat(np.arange(len(hit)), count)
+        stretch = lowest[of] + np.arange(len(of)) - (np.cumsum(count) - count)[of]
+        far, near = np.minimum(anchor[of], (stretch + 1) * width - 1), np.maximum((anchor - windows + 1)[of], stretch * width)
+        text, at = text[of], (offsets[text] + first + anchor)[of]
+        first, windows, anchor = at - far - offsets[text], far - near + 1, far
+        lead = spans.of(at - stretch * width, at - (stretch + 1) * width + 1 + length)
+        content = spans.of(at - far, at - near + length)
+    return text, first, windows, anchor, lead, content
+
+
 def repeated_windows(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """The places in ``starts`` whose window of ``length`` bytes equals that of another place.
 
@@ -87,10 +113,10 @@ def repeated_windows(data: np.ndarray, starts: np.ndarray, length: int) -> np.nd
     return live
 
 
-def _spans(length: int):
+def _spans(length: int, crowded: list[np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            text, first, windows, anchor, lead, content = anchored_spans(*flat_bytes(batch["text"]), length)
+            text, first, windows, anchor, lead, content = cut_spans(*flat_bytes(batch["text"]), length, crowded)
             yield pa.RecordBatch.from_arrays(
                 [batch["row"].take(pa.array(text)), pa.array(first, pa.int32()), pa.array(windows, pa.int32()), pa.array(anchor, pa.int32()),
                  pa.array(lead.view(np.int64)), pa.array(content.view(np.int64))],
@@ -100,33 +126,29 @@ def _spans(length: int):
 
 
 def _suffixes(length: int):
-    """The suffixes to compare: leading bytes, slice, and the span's bytes around them."""
+    """The suffixes to compare: leading bytes, key of the span, and the span's bytes around them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            out: dict[str, list] = {k: [] for k in ("lead", "slice", "content", "skipped", "around")}
+            out: dict[str, list] = {k: [] for k in ("suffix", "lead", "content", "around")}
             for text, spans in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["spans"].to_pylist()):
                 seen = set()
                 for span in spans:
-                    if not span["slices"] or span["content"] in seen:
+                    if not span["sent"] or span["content"] in seen:
                         continue
                     seen.add(span["content"])
-                    first, anchor, end = span["first"], span["first"] + span["anchor"], span["first"] + span["windows"]
-                    width = -(-(length - ANCHOR + 1) // span["slices"])
-                    for cut in range((anchor - end + 1) // width, (anchor - first) // width + 1):
-                        low, high = max(first, anchor - (cut + 1) * width + 1), min(end, anchor - cut * width + 1)
-                        out["lead"].append(text[anchor: anchor + ANCHOR])
-                        out["slice"].append(cut)
-                        out["content"].append(span["content"])
-                        out["skipped"].append(low - first)
-                        out["around"].append(text[low: high - 1 + length])
-            types = (pa.binary(), pa.int32(), pa.int64(), pa.int32(), pa.binary())
+                    first, anchor = span["first"], span["first"] + span["anchor"]
+                    out["suffix"].append(text[anchor: anchor + ANCHOR])
+                    out["lead"].append(span["lead"])
+                    out["content"].append(span["content"])
+                    out["around"].append(text[first: first + span["windows"] - 1 + length])
+            types = (pa.binary(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(out.values(), types)], names=list(out))
 
     return run
 
 
 def _compare(length: int, most_bytes: int = 16 << 20):
-    """First and last repeated window of each span, from suffixes sorted by leading bytes and slice."""
+    """First and last repeated window of each span, from suffixes sorted by leading bytes and key."""
     def found(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows).combine_chunks()
         data, offsets = flat_bytes(table["around"].combine_chunks())
@@ -138,9 +160,8 @@ def _compare(length: int, most_bytes: int = 16 << 20):
         np.minimum.at(low, span[same], index[same])
         np.maximum.at(high, span[same], index[same])
         hit = np.flatnonzero(high >= 0)
-        skipped = np.asarray(table["skipped"])[hit]
         return pa.RecordBatch.from_arrays(
-            [table["content"].combine_chunks().take(pa.array(hit)), pa.array(low[hit] + skipped, pa.int32()), pa.array(high[hit] + skipped, pa.int32())],
+            [table["content"].combine_chunks().take(pa.array(hit)), pa.array(low[hit], pa.int32()), pa.array(high[hit], pa.int32())],
             names=["content", "low", "high"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,8 +169,8 @@ def _compare(length: int, most_bytes: int = 16 << 20):
         for batch in slices(batches, "around", most_bytes):
             if held and sum(b.nbytes for b in held) > most_bytes:
                 # equal suffixes are neighbours: hold back the group that may go on
-                keys = list(zip(batch["lead"].to_pylist(), batch["slice"].to_pylist()))
-                last = (held[-1]["lead"][-1].as_py(), held[-1]["slice"][-1].as_py())
+                keys = list(zip(batch["suffix"].to_pylist(), batch["lead"].to_pylist()))
+                last = (held[-1]["suffix"][-1].as_py(), held[-1]["lead"][-1].as_py())
                 more = next((i for i, key in enumerate(keys) if key != last), len(keys))
                 if more < len(keys):
                     yield found([*held, batch.slice(0, more)])
@@ -184,6 +205,15 @@ def row_key(id_col: str, text_col: str):
     return F.xxhash64(F.col(id_col), F.col(text_col))
 
 
+def _shared_spans(spans: DataFrame) -> DataFrame:
+    """Each different span that is repeated or whose key leads others, with one row that holds it and the
+    number ``m`` of different spans of its key."""
+    contents = spans.groupBy("lead", "content").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("holder"))
+    contested = contents.groupBy("lead").agg(F.count(F.lit(1)).alias("m")).where("m > 1")
+    return stored(contents.join(contested, "lead", "left").where("n > 1 or m is not null").select(
+        "lead", "content", "holder", (F.col("n") > 1).alias("copied"), F.coalesce("m", F.lit(0)).alias("m")), "shared-spans")
+
+
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
     """(row, n_removed, n_spans, kept) for every text that loses bytes; ``row`` is its :func:`row_key`.
 
@@ -195,20 +225,27 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     if length < 2 * ANCHOR:
         raise ValueError(f"length must be at least {2 * ANCHOR}")
     rows = docs.select(row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text")).where(F.octet_length("text") >= length)
-    spans = stored(rows.mapInArrow(_spans(length), "row long, first int, windows int, anchor int, lead long, content long"), "spans")
-    contents = spans.groupBy("lead", "content").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("holder"))
-    contested = contents.groupBy("lead").agg(F.count(F.lit(1)).alias("m")).where("m > 1")
-    shared = stored(contents.join(contested, "lead", "left").where("n > 1 or m is not null").select(
-        "content", "holder", (F.col("n") > 1).alias("copied"),
-        F.least(F.ceil(F.coalesce("m", F.lit(0)) / GROUP), F.lit(length - ANCHOR + 1)).cast("int").alias("slices")), "shared-spans")
-    hits = spans.join(shared, "content").groupBy("row").agg(F.collect_list(F.struct(
-        "first", "windows", "anchor", "content", "copied",
-        F.when(F.col("holder") == F.col("row"), F.col("slices")).otherwise(0).alias("slices"))).alias("spans"))
+    find = lambda crowded: stored(rows.mapInArrow(
+        _spans(length, crowded), "row long, first int, windows int, anchor int, lead long, content long"), "spans")
+    spans, crowded = find([]), []
+    shared = _shared_spans(spans)
+    for _ in PIECES:
+        # each key stands for over GROUP different spans, so the list is short
+        keys = shared.where(F.col("m") > GROUP).select("lead").distinct()
+        crowded.append(keys.toPandas()["lead"].to_numpy(np.int64).view(np.uint64))
+        if not len(crowded[-1]):
+            break
+        pieces = find(crowded)
+        spans = spans.join(F.broadcast(keys), "lead", "left_anti").select(*pieces.columns).union(pieces)
+        shared = shared.where(F.col("m") <= GROUP).union(_shared_spans(pieces))
+    hits = spans.join(shared.select("content", "holder", "copied", "m"), "content").groupBy("row").agg(F.collect_list(F.struct(
+        "first", "windows", "anchor", "lead", "content", "copied",
+        ((F.col("holder") == F.col("row")) & (F.col("m") > 1)).alias("sent"))).alias("spans"))
     texts = stored(rows.join(hits, "row").dropDuplicates(["row"]), "shared-texts")
 
-    suffixes = (texts.where(F.exists("spans", lambda s: s["slices"] > 0))
-                .mapInArrow(_suffixes(length), "lead binary, slice int, content long, skipped int, around binary"))
-    found = (suffixes.repartitionByRange("lead", "slice").sortWithinPartitions("lead", "slice")
+    suffixes = (texts.where(F.exists("spans", lambda s: s["sent"]))
+                .mapInArrow(_suffixes(length), "suffix binary, lead long, content long, around binary"))
+    found = (suffixes.repartitionByRange("suffix", "lead").sortWithinPartitions("suffix", "lead")
              .mapInArrow(_compare(length), "content long, low int, high int")
              .groupBy("content").agg(F.min("low").alias("low"), F.max("high").alias("high")))
     single = texts.select("row", F.explode(F.filter("spans", lambda s: ~s["copied"])).alias("s"))
