@@ -63,6 +63,13 @@ def test_repeats_split_groups_give_the_same(spark, monkeypatch):
     assert whole and whole == parts
 
 
+def test_copies_are_found_by_the_sorted_suffixes():
+    data = np.frombuffer(prose(200, 8).encode(), np.uint8)
+    starts = np.array([0, 10, 20])
+    assert repeats.repeated_windows(data, starts, 400, np.array([1, 2, 1])).tolist() == [1]
+    assert repeats.repeated_windows(np.r_[data, data], np.r_[starts, len(data)], 400, np.ones(4, int)).tolist() == [0, 3]
+
+
 def test_crowded_anchors_are_compared_in_small_groups(spark, monkeypatch):
     # one passage in many made-up texts, each with its own surroundings
     texts = [prose(60, 300 + i) + prose(150, 1) + prose(60, 400 + i) for i in range(40)]

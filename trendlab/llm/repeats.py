@@ -3,14 +3,14 @@
 Every window of the wanted length holds an anchor, a place chosen by content alone, so equal
 windows have equal anchors.  Only the suffixes at anchors are kept, with the text around them:
 
-1. Texts are cut into spans of windows with a common anchor.  Spans with equal bytes are
-   counted, which settles copies without moving their text.
-2. Spans whose anchor also leads another, different span need a closer look.  Where very many
-   do, they are first cut into pieces of few windows, and only pieces that share the bytes
-   common to all their windows still meet.  Sampled splitters range-partition the suffixes by
-   leading bytes, so equal suffixes share a bucket and none crosses a boundary.
+1. Texts are cut into spans of windows with a common anchor.  Spans with equal bytes become one
+   suffix with a count, so copies move their text once.
+2. Sampled splitters range-partition the suffixes whose anchor leads more than one span by their leading
+   bytes, so equal suffixes share a bucket and none crosses a boundary.  Where very many different
+   spans have one anchor, they are first cut into pieces of few windows, and only pieces that
+   share the bytes common to all their windows still meet.
 3. A bucket sorts the windows of its suffixes by multikey quicksort, all of one depth at
-   once, dropping a window as soon as no other shares its prefix.
+   once, dropping a window as soon as no other shares its prefix and its suffix counts once.
 4. The repeated windows of every span are cut from all texts that hold it.
 """
 
@@ -87,8 +87,8 @@ def cut_spans(data: np.ndarray, offsets: np.ndarray, length: int, crowded: list[
     return text, first, windows, anchor, lead, content
 
 
-def repeated_windows(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """The places in ``starts`` whose window of ``length`` bytes equals that of another place.
+def repeated_windows(data: np.ndarray, starts: np.ndarray, length: int, copies: np.ndarray) -> np.ndarray:
+    """The places in ``starts`` whose window of ``length`` bytes occurs more than once; each place counts ``copies`` times.
 
     Multikey quicksort: windows are split by their first eight bytes, only those with equals
     by the next eight, and the last ones by a hash of all that is left.
@@ -107,7 +107,7 @@ def repeated_windows(data: np.ndarray, starts: np.ndarray, length: int) -> np.nd
         order = np.lexsort((token, group))
         live, group, token = live[order], group[order], token[order]
         new = np.r_[True, (group[1:] != group[:-1]) | (token[1:] != token[:-1])][: len(live)]
-        alone = new & np.r_[new[1:], True][: len(live)]
+        alone = new & np.r_[new[1:], True][: len(live)] & (copies[live] == 1)
         group = np.cumsum(new)[~alone]
         live = live[~alone]
     return live
@@ -129,7 +129,7 @@ def _suffixes(length: int):
     """The suffixes to compare: leading bytes, key of the span, and the span's bytes around them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            out: dict[str, list] = {k: [] for k in ("suffix", "lead", "content", "around")}
+            out: dict[str, list] = {k: [] for k in ("suffix", "lead", "content", "copies", "around")}
             for text, spans in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["spans"].to_pylist()):
                 seen = set()
                 for span in spans:
@@ -140,8 +140,9 @@ def _suffixes(length: int):
                     out["suffix"].append(text[anchor: anchor + ANCHOR])
                     out["lead"].append(span["lead"])
                     out["content"].append(span["content"])
+                    out["copies"].append(span["copies"])
                     out["around"].append(text[first: first + span["windows"] - 1 + length])
-            types = (pa.binary(), pa.int64(), pa.int64(), pa.binary())
+            types = (pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(out.values(), types)], names=list(out))
 
     return run
@@ -155,7 +156,7 @@ def _compare(length: int, most_bytes: int = 16 << 20):
         windows = np.diff(offsets) - length + 1
         span = np.repeat(np.arange(len(windows)), windows)
         index = np.arange(len(span)) - (np.cumsum(windows) - windows)[span]
-        same = repeated_windows(data, offsets[:-1][span] + index, length)
+        same = repeated_windows(data, offsets[:-1][span] + index, length, np.asarray(table["copies"])[span])
         low, high = np.full(len(windows), length), np.full(len(windows), -1)
         np.minimum.at(low, span[same], index[same])
         np.maximum.at(high, span[same], index[same])
@@ -206,12 +207,12 @@ def row_key(id_col: str, text_col: str):
 
 
 def _shared_spans(spans: DataFrame) -> DataFrame:
-    """Each different span that is repeated or whose key leads others, with one row that holds it and the
-    number ``m`` of different spans of its key."""
-    contents = spans.groupBy("lead", "content").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("holder"))
+    """Each different span that is repeated or whose key leads others: its ``copies``, one row that holds it, and
+    the number ``m`` of different spans of its key."""
+    contents = spans.groupBy("lead", "content").agg(F.count(F.lit(1)).alias("copies"), F.min("row").alias("holder"))
     contested = contents.groupBy("lead").agg(F.count(F.lit(1)).alias("m")).where("m > 1")
-    return stored(contents.join(contested, "lead", "left").where("n > 1 or m is not null").select(
-        "lead", "content", "holder", (F.col("n") > 1).alias("copied"), F.coalesce("m", F.lit(0)).alias("m")), "shared-spans")
+    return stored(contents.join(contested, "lead", "left").where("copies > 1 or m is not null").select(
+        "lead", "content", "holder", "copies", F.coalesce("m", F.lit(1)).alias("m")), "shared-spans")
 
 
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
@@ -238,25 +239,20 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         pieces = find(crowded)
         spans = spans.join(F.broadcast(keys), "lead", "left_anti").select(*pieces.columns).union(pieces)
         shared = shared.where(F.col("m") <= GROUP).union(_shared_spans(pieces))
-    hits = spans.join(shared.select("content", "holder", "copied", "m"), "content").groupBy("row").agg(F.collect_list(F.struct(
-        "first", "windows", "anchor", "lead", "content", "copied",
-        ((F.col("holder") == F.col("row")) & (F.col("m") > 1)).alias("sent"))).alias("spans"))
+    hits = spans.join(shared.select("content", "holder", "copies"), "content").groupBy("row").agg(F.collect_list(F.struct(
+        "first", "windows", "anchor", "lead", "content", "copies", (F.col("holder") == F.col("row")).alias("sent"))).alias("spans"))
     texts = stored(rows.join(hits, "row").dropDuplicates(["row"]), "shared-texts")
 
     suffixes = (texts.where(F.exists("spans", lambda s: s["sent"]))
-                .mapInArrow(_suffixes(length), "suffix binary, lead long, content long, around binary"))
+                .mapInArrow(_suffixes(length), "suffix binary, lead long, content long, copies long, around binary"))
     found = (suffixes.repartitionByRange("suffix", "lead").sortWithinPartitions("suffix", "lead")
-             .mapInArrow(_compare(length), "content long, low int, high int")
-             .groupBy("content").agg(F.min("low").alias("low"), F.max("high").alias("high")))
-    single = texts.select("row", F.explode(F.filter("spans", lambda s: ~s["copied"])).alias("s"))
+             .mapInArrow(_compare(length), "content long, low int, high int"))
+    single = texts.select("row", F.explode("spans").alias("s")).select("row", "s.first", "s.content")
     # windows of one span overlap, so all from the first to the last repeated one are covered
-    ranges = single.join(found, F.col("s.content") == found["content"]).groupBy("row").agg(F.collect_list(
-        F.struct((F.col("s.first") + F.col("low")).alias("start"), (F.col("s.first") + F.col("high") + length).alias("end"))).alias("more"))
-    copied = F.transform(F.filter("spans", lambda s: s["copied"]), lambda s: F.struct(
-        s["first"].alias("start"), (s["first"] + s["windows"] - 1 + length).alias("end")))
-    whole = texts.join(ranges, "row", "left").select("row", "text", F.concat(
-        copied, F.coalesce("more", F.array().cast("array<struct<start:int,end:int>>"))).alias("ranges"))
-    return whole.where(F.size("ranges") > 0).mapInArrow(_cut, "row long, n_removed long, n_spans long, kept binary")
+    ranges = single.join(found, "content").groupBy("row").agg(F.collect_list(
+        F.struct((F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high") + length).alias("end"))).alias("ranges"))
+    whole = texts.select("row", "text").join(ranges, "row")
+    return whole.mapInArrow(_cut, "row long, n_removed long, n_spans long, kept binary")
 
 
 def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
