@@ -122,6 +122,18 @@ def test_columns_follow_each_files_own_header(spark, tmp_path):
                     ("bb.csv", "2020-01-02"): (7, 2.5, "p, q"), ("bb.csv", "2020-01-03"): (8, None, None)}
 
 
+def test_inferred_types_lose_no_value(spark, tmp_path):
+    # made-up values: mostly whole prices, mostly digits in codes, mostly midnights
+    lines = ["Price,Code,Time", "100,12,2020-01-02", "101,13,2020-01-03", "102,14,2020-01-04", "100.25,15D,2020-01-05 10:30:00", "99.5,A7,2020-01-06"]
+    (tmp_path / "aa.csv").write_text("\n".join(lines))
+    df = read_csv_by_name(spark, str(tmp_path), unread="unread")
+    assert dict(df.dtypes) == {"Price": "double", "Code": "bigint", "Time": "timestamp", "unread": "string", "source_file": "string"}
+    rows = df.orderBy("Time").collect()
+    assert [r["Price"] for r in rows] == [100, 101, 102, 100.25, 99.5]
+    assert [(r["Code"], r["unread"]) for r in rows] == [(12, None), (13, None), (14, None), (None, '{"Code":"15D"}'), (None, '{"Code":"A7"}')]
+    assert rows[3]["Time"] == dt.datetime(2020, 1, 5, 10, 30)
+
+
 def test_edge_spaces_survive_csv(spark, tmp_path):
     df = spark.createDataFrame([(" AB ", 1)], "name string, n int")
     write_csv(df, str(tmp_path / "out"))

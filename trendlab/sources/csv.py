@@ -8,7 +8,7 @@ doubles, dates and nulls read back unchanged with the same schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,18 +29,26 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "file_id", "file_path", (F.col("n") + 1).alias("line_no"), "line")
 
 
-# Tried in this order; a column takes the first type that reads most of its values.
-INFERRED_TYPES = ("bigint", "double", "date", "timestamp")
+# Each pair of a plain and a wider type; the wider one is taken as soon as one value needs it.
+INFERRED_TYPES = (("bigint", "double"), ("date", "timestamp"))
 _COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
-def read_csv_by_name(spark: SparkSession, path: str) -> DataFrame:
+def _typed(text: Column, kind: str) -> Column:
+    """``text`` as ``kind``, or null where that would lose a part of it."""
+    whole = {"double": ~text.rlike(r"[0-9.][dDfF]$|^[+-]?[0-9]{16,}$"), "date": text.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"),
+             "timestamp": text.rlike(r"^\d{4}-\d{1,2}-\d{1,2}")}
+    return F.when(whole.get(kind, F.lit(True)), text.try_cast(kind))
+
+
+def read_csv_by_name(spark: SparkSession, path: str, unread: str | None = None) -> DataFrame:
     """Read a folder of CSV files with headers, whatever the order of columns in each file.
 
-    Values go to the column that their own file's header names.  A column's type is the first of
+    Values go to the column that their own file's header names.  A column takes the first pair of
     ``INFERRED_TYPES`` that reads over half of its values (neither empty nor ``null``), so a few bad
-    lines do not decide it; values that the type cannot read are null.  Lines whose number
-    of fields differs from their header give no row.  ``source_file`` names the file.
+    lines do not decide it, and of the pair the type that keeps all these values whole.  Values that the type cannot
+    read are null; with ``unread`` a column of that name keeps their text, as a JSON object by column.
+    Lines whose number of fields differs from their header give no row.  ``source_file`` names the file.
     """
     fields = F.transform(F.split("line", _COMMA, -1), lambda x: F.regexp_replace(F.trim(x), '^"|"$', ""))
     lines = read_lines(spark, path).where("trim(line) <> ''").withColumn("fields", fields)
@@ -49,11 +57,20 @@ def read_csv_by_name(spark: SparkSession, path: str) -> DataFrame:
     rows = lines.where("line_no > 1").join(heads, "file_id").where(F.size("fields") == F.size("names")).select(
         F.map_from_arrays("names", "fields").alias("row"), F.col("file_path").alias("source_file"))
     value = {name: F.when(~F.lower(F.col("row")[name]).isin("", "null"), F.col("row")[name]) for name in names}
-    shares = [F.avg(value[name].try_cast(kind).isNotNull().cast("int") * F.when(value[name].isNotNull(), 1)).alias(f"{i}_{kind}")
-              for i, name in enumerate(names) for kind in INFERRED_TYPES]
-    found = rows.agg(*shares).first() if names else {}
-    kinds = [next((kind for kind in INFERRED_TYPES if (found[f"{i}_{kind}"] or 0) > 0.5), "string") for i in range(len(names))]
-    return rows.select(*(value[name].try_cast(kind).alias(name) for name, kind in zip(names, kinds)), "source_file")
+    counts = [F.count(value[name]).alias(f"{i}") for i, name in enumerate(names)]
+    for i, name in enumerate(names):
+        for plain, wide in INFERRED_TYPES:
+            counts += [F.count(_typed(value[name], plain)).alias(f"{i}_{plain}"),
+                       F.count_if(_typed(value[name], plain).isNotNull() | _typed(value[name], wide).isNotNull()).alias(f"{i}_{wide}")]
+    found = rows.agg(*counts).first() if names else {}
+    kinds = [next((plain if found[f"{i}_{plain}"] == found[f"{i}_{wide}"] else wide for plain, wide in INFERRED_TYPES
+                   if 2 * found[f"{i}_{wide}"] > found[f"{i}"]), "string") for i in range(len(names))]
+    typed = {name: _typed(value[name], kind) for name, kind in zip(names, kinds)}
+    columns = [column.alias(name) for name, column in typed.items()]
+    if unread and names:
+        left = F.to_json(F.struct(*(F.when(typed[name].isNull(), value[name]).alias(name) for name in names)), {"ignoreNullFields": "true"})
+        columns.append(F.nullif(left, F.lit("{}")).alias(unread))
+    return rows.select(*columns, "source_file")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
