@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from trendlab.functions.columns import shortest_text
-from trendlab.sources.csv import read_csv, read_csv_by_name, read_price_folder, write_csv
+from trendlab.sources.csv import read_csv, read_csv_by_name, read_lines, read_price_folder, write_csv
 from trendlab.sources.price_files import ingest_lines
 from trendlab.sources.prices import CURATED_COLUMNS, curate_prices, upsert
 
@@ -134,6 +134,20 @@ def test_inferred_types_lose_no_value(spark, tmp_path):
     assert rows[3]["Time"] == dt.datetime(2020, 1, 5, 10, 30)
 
 
+def test_large_files_are_split_over_tasks(spark, tmp_path):
+    (tmp_path / "aa.csv").write_text("A,B\n" + "".join(f"{i},{i}.5\n" for i in range(3000)))
+    (tmp_path / "bb.csv").write_text("B,A\n" + "".join(f"{i}.5,{i}\n" for i in range(3000, 3010)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        parts = read_lines(spark, str(tmp_path)).where("file_path like '%aa.csv'").select(F.spark_partition_id()).distinct()
+        df = read_csv_by_name(spark, str(tmp_path))
+        assert sorted((r["A"], r["B"]) for r in df.collect()) == [(i, i + 0.5) for i in range(3010)]
+        assert parts.count() > 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_edge_spaces_survive_csv(spark, tmp_path):
     df = spark.createDataFrame([(" AB ", 1)], "name string, n int")
     write_csv(df, str(tmp_path / "out"))

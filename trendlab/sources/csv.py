@@ -18,15 +18,17 @@ DATE_FORMAT = "yyyy-MM-dd"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of a folder of text files: file_id, file_path, line_no (from 1) and line.
+    """Every line of a folder of text files: file_id, file_path, line_no and line.
 
-    ``file_id`` is a hash of the path.  Files are read whole, so one file must fit a task.
+    ``file_id`` is a hash of the path; ``line_no`` is 1 for the first line of a file and 2 for all others, as
+    large files are split over tasks that do not know how many lines came before.
     """
-    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"), "value")
-    return files.select(F.xxhash64("file_path").alias("file_id"), "file_path",
-                        F.posexplode(F.split("value", "\r?\n")).alias("n", "line")).select(
-        "file_id", "file_path", (F.col("n") + 1).alias("line_no"), "line")
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    firsts = lines.where("start = 0").groupBy("file_path").agg(F.min("place").alias("first"))
+    return lines.join(firsts, "file_path").select(
+        F.xxhash64("file_path").alias("file_id"), "file_path", F.when(F.col("place") == F.col("first"), 1).otherwise(2).alias("line_no"), "line")
 
 
 # Each pair of a plain and a wider type; the wider one is taken as soon as one value needs it.
