@@ -194,6 +194,13 @@ def test_widely_held_values_are_examples(spark):
     assert live == {**{i: [False] for i in range(5)}, 9: [True]}
 
 
+def test_widely_held_issued_keys_are_reported_and_masked(spark):
+    # The key is made up for this test.
+    held = spark.createDataFrame([(i, "see ghp_" + "xY7z" * 9, f"owner{i}") for i in range(4)], "doc_id long, text string, source string")
+    assert [[(s.kind, s.owners, s.live) for s in r["spans"]] for r in secret_scan.scan_secrets(held).collect()] == [[("issued", 4, False)]] * 4
+    assert {r["text"] for r in secret_scan.mask_secrets(held, mask="*").collect()} == {"see *"}
+
+
 def test_masked_texts_hold_no_secret(spark):
     masked = {r["doc_id"]: r["text"] for r in secret_scan.mask_secrets(table(spark, SECRETS), mask="*").collect()}
     assert masked[0] is None and masked[1] == "" and masked[4] == "* plain" and masked[3].startswith("é😀 * Secret=abc *")

@@ -78,9 +78,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  owner_col: str = "source", example_owners: int = 3) -> DataFrame:
     """(``id_col``, spans) for every row: all spans with their ``owners`` and whether they look ``live``.
 
-    A value held by fewer than ``example_owners`` owners looks live.  Spans of the base kinds stay
-    whatever their owners; issued-key shapes are reported only while they look live.  Rows that
-    repeat an id give a result row each.
+    A value held by fewer than ``example_owners`` owners looks live.  Spans of every kind stay
+    whatever their owners.  Rows that repeat an id give a result row each.
     """
     own = docs.select(F.col(id_col), F.col(text_col), F.col(repo_col).alias("_tl_repo"), F.col(owner_col).alias("_tl_owner"))
     found = stored(find_candidates(own, text_col).drop(text_col)
@@ -89,7 +88,6 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             .withColumn("value_hash", F.xxhash64("c.value")))
     judged = hits.join(value_owners(found, "_tl_repo", "_tl_owner"), "value_hash").withColumn(
         "live", F.col("owners") < example_owners)
-    judged = judged.where(F.col("c.kind").isin(*BASE_KINDS) | F.col("live"))
     spans = judged.groupBy("_tl_row").agg(F.array_sort(F.collect_list(F.struct(
         "c.start", "c.order", "c.end", "c.kind", "owners", "repositories", "live"))).alias("spans"))
     kind = "array<struct<start:int,order:int,end:int,kind:string,owners:bigint,repositories:bigint,live:boolean>>"
