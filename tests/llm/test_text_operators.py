@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendlab.llm import decontaminate, near_dups, quality, repeats, secret_scan
+from trendlab.llm.prefilter import with_likely
 
 SCHEMA = "doc_id long, text string, source string, words string, row string"
 
@@ -136,6 +137,22 @@ def test_one_of_each_class_stays(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3, 4] and kept.columns[0] == "doc_id"
 
 
+def test_missing_and_repeated_ids_join_nothing(spark):
+    texts = {name: prose(60, seed) for seed, name in enumerate("abcd")}
+    rows = [(1, texts["a"]), (1, texts["b"]), (1, texts["b"]), (None, texts["c"]), (None, texts["c"] + " end"), (None, texts["a"]), (7, texts["d"]), (None, None), (9, None)]
+    docs = spark.createDataFrame([(i, t, True) for i, t in rows], "doc_id long, text string, likely boolean")
+    kept = [(r["doc_id"], r["text"]) for r in near_dups.keep_one_of_each(docs).collect()]
+    assert len(kept) == 6 and set(kept) - {(None, texts["c"]), (None, texts["c"] + " end")} == {(1, texts["a"]), (1, texts["b"]), (7, texts["d"]), (None, None), (9, None)}
+    found = near_dups.near_duplicate_classes(docs).collect()
+    assert len(found) == len(rows) and len({(r["class_id"], r["class_text"]) for r in found}) == 6
+
+
+def test_prefilter_loses_no_wanted_row(spark):
+    rows = spark.range(5000).withColumn("likely", F.lit("own"))
+    found = with_likely(rows, F.col("id"), spark.range(0, 5000, 50), F.col("id")).where("_tl_likely")
+    assert found.where("id % 50 = 0 and likely = 'own'").count() == 100 and found.count() < 110
+
+
 def distance_plainly(item: str, text: str) -> int:
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):

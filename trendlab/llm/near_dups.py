@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlab.llm.components import connected_components
+from trendlab.llm.prefilter import with_likely
 from trendlab.llm.words import SpanHashes, flat_bytes, mixed, slices, word_spans
 from trendlab.session import stored
 from trendlab.sources.tables import read_table
@@ -24,7 +25,7 @@ from trendlab.sources.tables import read_table
 RUN_WORDS = 5
 BANDS, BAND_REGISTERS = 32, 5  # at similarity 0.8 a pair misses every band once in 300,000
 BUCKET_PAIRS = 16
-BLOCK_TEXTS = 512
+BLOCK_TEXTS, BLOCK_RUNS = 512, 1 << 20
 _NOT_SPACE = np.arange(256) != 32
 
 
@@ -105,13 +106,15 @@ def signatures(owner: np.ndarray, key: np.ndarray, weight: np.ndarray, n: int, r
 
 
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with ``bands`` in place of ``words``; a text without words has none."""
     for batch in slices(batches, "words"):
         data, offsets = flat_bytes(batch["words"])
         signs = signatures(*word_runs(data, offsets), len(offsets) - 1, BANDS * BAND_REGISTERS)
-        bits = signs.view(np.uint64).reshape(-1, BANDS, BAND_REGISTERS)
+        full = np.diff(offsets) > 0
+        bits = signs[full].view(np.uint64).reshape(-1, BANDS, BAND_REGISTERS)
         keys = mixed((bits * _steps(BAND_REGISTERS, 200)).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * BANDS, pa.int32()), pa.array(keys.view(np.int64).ravel()))
-        yield pa.RecordBatch.from_arrays([batch["id"], lists], names=["id", "bands"])
+        lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(full)] * BANDS, pa.int32()), pa.array(keys.view(np.int64).ravel()))
+        yield batch.drop_columns(["words"]).append_column("bands", lists)
 
 
 def _run_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,14 +124,14 @@ def _run_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner, key, count = word_runs(data, offsets)
         copy = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         items = mixed(np.repeat(key, count) + copy.astype(np.uint64) * _steps(1, 300)[0])
-        edges = np.r_[0, np.cumsum(np.bincount(np.repeat(owner, count), minlength=len(offsets) - 1))]
-        lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(items.view(np.int64)))
-        yield pa.RecordBatch.from_arrays([batch["id"], lists], names=["id", "runs"])
+        sizes = np.bincount(np.repeat(owner, count), minlength=len(offsets) - 1)
+        lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(items.view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch["node"], pa.array(sizes, pa.int64()), lists], names=["node", "size", "runs"])
 
 
 def _similar(pairs: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` (a, b) whose multisets of runs overlap enough."""
-    left, right = runs.toDF("b", "runs_b"), runs.toDF("a", "runs_a")
+    left, right = runs.select(F.col("node").alias("b"), F.col("runs").alias("runs_b")), runs.select(F.col("node").alias("a"), F.col("runs").alias("runs_a"))
     shared = F.size(F.array_intersect("runs_a", "runs_b"))
     return (pairs.join(left, "b").join(right, "a")
             .where(shared >= similarity * (F.size("runs_a") + F.size("runs_b") - shared)).select("a", "b"))
@@ -165,57 +168,88 @@ def _closures(similarity: float, columns: int = 16_384):
             if (lower == label).all():
                 break
             label = lower
-        ids = np.asarray(block["id"])
+        nodes = np.asarray(block["node"])
         moved = np.flatnonzero(label != np.arange(n))
-        return pa.table({"a": ids[label[moved]], "b": ids[moved]})
+        return pa.table({"a": nodes[label[moved]], "b": nodes[moved]})
 
     return run
 
 
+def _buckets(signed: DataFrame) -> DataFrame:
+    """(band, node, hub) of the buckets with several texts; of buckets that hold the same texts only one.
+
+    ``hub`` is the bucket's smallest node.
+    """
+    bands = signed.select("node", F.explode("bands").alias("band"))
+    found = (bands.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last"), F.count(F.lit(1)).alias("n"),
+                                       F.expr("bit_xor(xxhash64(node))").alias("nodes")).where("hub < last"))
+    kept = stored(found.groupBy("hub", "last", "n", "nodes").agg(F.min("band").alias("band")).select("band", "hub"), "bands")
+    return with_likely(bands, F.col("band"), kept, F.col("band")).where("_tl_likely").drop("_tl_likely").join(kept, "band")
+
+
+def _links_left(members: DataFrame, stars: DataFrame, links: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
+    """The links that still join texts of one bucket where ``links`` to its hub leave several classes."""
+    joined = connected_components(links).toDF("node", "component")
+    placed = stored(members.select("band", "node").join(joined, "node", "left").join(runs.select("node", "size"), "node")
+                    .select("band", "node", "size", F.coalesce("component", "node").alias("component")), "placed")
+    split = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                        F.count(F.lit(1)).alias("n"), F.sum("size").alias("n_runs")).where("low < high"))
+    apart = stored(placed.drop("size").join(split.select("band", "n", "n_runs"), "band"), "apart")
+    few = apart.where(F.col("n") <= BUCKET_PAIRS).select("band", "node", "component")
+    others = few.toDF("band", "other", "other_component")
+    pairs = (few.join(others, "band").where("node < other and component <> other_component")
+             .select(F.col("node").alias("a"), F.col("other").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
+    blocks = F.greatest(F.ceil(F.col("n") / BLOCK_TEXTS), F.ceil(F.col("n_runs") / BLOCK_RUNS)).cast("int")
+    blocked = (apart.where(F.col("n") > BUCKET_PAIRS).withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+               .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+               .select("node", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    joins = blocked.join(runs, "node").groupBy("band", "i", "j").applyInArrow(_closures(similarity), "a long, b long")
+    return _similar(pairs, runs, similarity).union(joins)
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:
-    """(``id_col``, ``class_id``) for every row; a class is named by its smallest id.
+    """(``id_col``, text_hash, class_id, class_text) for every row of ``docs``.
+
+    ``text_hash`` is the ``xxhash64`` of the row's text.  A class is named by the id and text hash of one of its
+    rows, the one with the smallest id, then the smallest hash.  Rows are judged by their own text, so missing and
+    repeated ids join nothing; ``class_id`` is null only if no row of the class has an id.  Ids are integers.
 
     Classes join documents over links of at least ``similarity``.  Texts with the same words are one
     text from the start, so copies cost nothing more.  In each band's bucket every text is
-    first compared with the smallest id; only in buckets that these links leave in several
+    first compared with the hub; only in buckets that these links leave in several
     classes are all texts then compared, so no link between candidates is lost.  Buckets of up to
     ``BUCKET_PAIRS`` texts give pairs, larger ones meet in blocks that return only what joins.
-    A null text or one without words is a class of its own.  Ids are integers; rows with a null
-    id get a null class.
+    A null text or one without words is a class of its own.
+
+    Texts are read twice, for signatures and for the runs of those that share a bucket; only the latter move.
     """
-    words = docs.select(F.col(id_col).cast("long").alias("id"), plain_words(F.col(text_col)).alias("words")).where("id is not null and words <> ''")
-    digests = stored(words.select("id", F.unhex(F.md5("words")).alias("digest")), "word-digests")
-    firsts = digests.groupBy("digest").agg(F.min("id").alias("first"))
-    copies = stored(digests.join(firsts, "digest").select("id", "first").distinct(), "copies")
-    distinct = copies.where("id = first").select("id")
-    banded = stored(words.mapInArrow(_band_keys, "id long, bands array<long>"), "band-keys")
-    rows = banded.join(distinct, "id", "left_semi").select("id", F.explode("bands").alias("band"))
-    buckets = rows.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    members = stored(rows.join(buckets.select("band", "hub"), "band"), "buckets")
-    stars = stored(members.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), "stars")
-    involved = stars.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    runs = stored(words.join(involved, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_run_sets, "id long, runs array<long>"), "runs")
+    words = plain_words(F.col(text_col))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text"), words.alias("words"))
+    texts = texts.select("id", "text", F.unhex(F.md5("words")).alias("digest"), "words")
+    rows = stored(texts.mapInArrow(_band_keys, "id long, text long, digest binary, bands array<long>")
+                  .withColumn("node", F.monotonically_increasing_id()), "signatures")
+    name = F.struct(F.col("id").isNull().alias("no_id"), "id", "text")
+    distinct = stored(rows.where(F.size("bands") > 0).groupBy("digest")
+                      .agg(F.min("node").alias("node"), F.min(name).alias("name"), F.count(F.lit(1)).alias("n")), "distinct-texts")
+
+    signed = stored(rows.select("node", "bands").join(distinct.select("node"), "node", "left_semi"), "distinct-signatures")
+    members = stored(_buckets(signed), "buckets")
+    stars = stored(members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "stars")
+    involved = stars.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = stored(distinct.select("node", "digest").join(involved, "node"), "texts-in-buckets")
+    likely = with_likely(texts.select("digest", "words"), F.col("digest"), wanted, F.col("digest")).where("_tl_likely")
+    runs = stored(likely.groupBy("digest").agg(F.first("words").alias("words")).join(wanted, "digest")
+                  .select("node", "words").mapInArrow(_run_sets, "node long, size long, runs array<long>"), "runs")
     links = stored(_similar(stars, runs, similarity), "links")
+    links = stored(links.union(_links_left(members, stars, links, runs, similarity)).distinct(), "all-links")
 
-    joined = connected_components(links)
-    placed = stored(members.select("band", "id").join(joined, "id", "left")
-                    .select("band", "id", F.coalesce("component", "id").alias("component")), "placed")
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high")
-    apart = stored(placed.join(split.select("band", "n"), "band"), "apart")
-    few = apart.where(F.col("n") <= BUCKET_PAIRS).drop("n")
-    others = few.toDF("band", "other", "other_component")
-    pairs = (few.join(others, "band").where("id < other and component <> other_component")
-             .select(F.col("id").alias("a"), F.col("other").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
-    blocks = F.ceil(F.col("n") / BLOCK_TEXTS).cast("int")
-    blocked = (apart.where(F.col("n") > BUCKET_PAIRS).withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-               .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-               .select("id", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    joins = (blocked.join(runs, "id").groupBy("band", "i", "j").applyInArrow(_closures(similarity), "a long, b long"))
-    more = _similar(pairs, runs, similarity).union(joins)
-    edges = copies.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).union(links).union(more)
-    classes = connected_components(stored(edges.distinct(), "all-links")).withColumnRenamed("id", "_tl_id")
-    return (docs.select(id_col).join(classes, F.col(id_col) == F.col("_tl_id"), "left")
-            .select(id_col, F.coalesce("component", F.col(id_col)).cast("long").alias("class_id")))
+    joined = stored(distinct.join(connected_components(links).toDF("node", "component"), "node"), "joined-texts")
+    names = stored(joined.groupBy("component").agg(F.min("name").alias("class")), "class-names")
+    copied = distinct.where("n > 1").join(joined, "node", "left_anti")
+    classes = stored(joined.join(names, "component").select("digest", "class").union(copied.select("digest", "name")), "classes")
+    found = F.coalesce("class", name)
+    return (rows.join(classes, "digest", "left")
+            .select(F.col("id").alias(id_col), F.col("text").alias("text_hash"), found["id"].alias("class_id"), found["text"].alias("class_text")))
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,10 +258,14 @@ def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document, the one with the smallest id, of each near-duplicate class.
+    """``docs`` with one row of each near-duplicate class, the one that names it.
 
-    An id names one document: of rows that repeat it one stays.  Rows without an id are in no class
-    and all stay.
+    Rows with the same id and text, both missing included, are one row.  Only rows that may have to go are shuffled.
     """
-    kept = near_duplicate_classes(docs, id_col, text_col, **options).where(F.col("class_id") == F.col(id_col)).select(id_col).distinct()
-    return docs.join(kept, id_col).dropDuplicates([id_col]).select(*docs.columns).union(docs.where(F.col(id_col).isNull()))
+    name = lambda text: F.struct(F.col(id_col).cast("long").alias("id"), text.alias("text"))
+    leads = F.col(id_col).eqNullSafe(F.col("class_id")) & (F.col("text_hash") == F.col("class_text"))
+    rows = near_duplicate_classes(docs, id_col, text_col, **options).select(name(F.col("text_hash")).alias("_tl_name"), leads.alias("leads"))
+    judged = stored(rows.groupBy("_tl_name").agg(F.max("leads").alias("leads"), F.count(F.lit(1)).alias("n")).where("n > 1 or not leads"), "copies")
+    named = with_likely(docs.withColumn("_tl_name", name(F.xxhash64(text_col))), F.col("_tl_name"), judged, F.col("_tl_name"))
+    once = named.where("_tl_likely").dropDuplicates(["_tl_name"]).join(judged.where("not leads"), "_tl_name", "left_anti")
+    return named.where("not _tl_likely").select(*docs.columns).union(once.select(*docs.columns))
