@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlab.llm.near_dups import plain_words
-from trendlab.llm.words import row_name, slices
+from trendlab.llm.words import slices
 from trendlab.session import stored
 from trendlab.sources.tables import read_table
 
@@ -51,53 +51,69 @@ def least_distance(item: str, text: str) -> int:
     return best
 
 
-def _matches(items: list[tuple[int, str]], error_rate: float, id_name: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class ItemFinder:
+    """Finds items in texts; made once in each task."""
+
+    def __init__(self, items: list[tuple[int, str]], error_rate: float):
         import ahocorasick
 
-        errors = [int(len(text) * error_rate) for _, text in items]
+        self._items = [(item_id, text, int(len(text) * error_rate)) for item_id, text in items]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
-        for i, (_, text) in enumerate(items):
-            for start, piece in cut_pieces(text, errors[i]):
+        for i, (_, text, errors) in enumerate(self._items):
+            for start, piece in cut_pieces(text, errors):
                 pieces[piece].append((i, start + len(piece) - 1))
-        search = ahocorasick.Automaton()
+        self._search = ahocorasick.Automaton()
         for piece, owners in pieces.items():
-            search.add_word(piece, owners)
-        search.make_automaton()
+            self._search.add_word(piece, owners)
+        self._search.make_automaton()
+
+    def find(self, text: str) -> Iterator[tuple[int, int]]:
+        """(item id, edits) of every item in ``text``."""
+        near: dict[int, list[int]] = defaultdict(list)
+        for end, owners in self._search.iter(text):
+            for i, offset in owners:
+                near[i].append(end - offset)
+        for i, starts in near.items():
+            item_id, item, most = self._items[i]
+            stretches: list[list[int]] = []
+            for start in sorted(starts):  # stretches that overlap are verified as one
+                low, high = max(0, start - most), start + len(item) + most
+                if stretches and low <= stretches[-1][1]:
+                    stretches[-1][1] = max(high, stretches[-1][1])
+                else:
+                    stretches.append([low, high])
+            best = most + 1
+            for low, high in stretches:
+                part = text[low:high]
+                best = min(best, 0 if item in part else least_distance(item, part))
+                if not best:
+                    break
+            if best <= most:
+                yield item_id, best
+
+
+def _matches(items: list[tuple[int, str]], error_rate: float, id_name: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = ItemFinder(items, error_rate)
         for batch in slices(batches, "words"):
-            rows, found, distances = [], [], []
-            for row, text in enumerate(batch["words"].to_pylist()):
-                near: dict[int, list[int]] = defaultdict(list)
-                for end, owners in search.iter(text):
-                    for i, offset in owners:
-                        near[i].append(end - offset)
-                for i, starts in near.items():
-                    item, k = items[i][1], errors[i]
-                    best, done = k + 1, -1
-                    stretch = []
-                    for start in sorted(starts):  # stretches that overlap are verified as one
-                        low, high = max(0, start - k), start + len(item) + k
-                        if low <= done:
-                            stretch[-1][1] = max(high, done)
-                        else:
-                            stretch.append([low, high])
-                        done = stretch[-1][1]
-                    for low, high in stretch:
-                        part = text[low:high]
-                        best = min(best, 0 if item in part else least_distance(item, part))
-                        if not best:
-                            break
-                    if best <= k:
-                        rows.append(row)
-                        found.append(items[i][0])
-                        distances.append(best)
+            found = [(row, *hit) for row, text in enumerate(batch["words"].to_pylist()) for hit in finder.find(text)]
+            rows, item_ids, edits = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(pa.array(rows, pa.int64())), pa.array(found, pa.int64()), pa.array(distances, pa.int32())],
+                [batch["id"].take(pa.array(rows, pa.int64())), pa.array(item_ids, pa.int64()), pa.array(edits, pa.int32())],
                 names=[id_name, "item_id", "edits"])
 
     return run
 
 
+def _without(items: list[tuple[int, str]], error_rate: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = ItemFinder(items, error_rate)
+        for batch in slices(batches, "_tl_words"):
+            yield batch.filter(pa.array([next(finder.find(text), None) is None for text in batch["_tl_words"].to_pylist()], pa.bool_()))
+
+    return run
+
+
 def _blocks(items: DataFrame, most_chars: int) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for item_id, text in items.toLocalIterator():
@@ -110,6 +126,10 @@ def _blocks(items: DataFrame, most_chars: int) -> Iterator[list[tuple[int, str]]
         yield block
 
 
+def _clean_items(items: DataFrame) -> DataFrame:
+    return items.select(F.col("item_id").cast("long"), plain_words(F.col("text")).alias("text")).where("text <> ''").distinct()
+
+
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                error_rate: float = 0.05, block_chars: int = 8_000_000) -> DataFrame:
     """(``id_col``, item_id, edits): every document that holds an item of ``items`` (item_id, text).
@@ -119,7 +139,7 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     of at most ``block_chars`` characters, one pass over the documents each, so no task holds more.
     Null and wordless items match nothing; null texts hold nothing; repeated rows report once.
     """
-    clean = items.select(F.col("item_id").cast("long"), plain_words(F.col("text")).alias("text")).where("text <> ''").distinct()
+    clean = _clean_items(items)
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("item_id", T.LongType()),
                            T.StructField("edits", T.IntegerType())])
     words = docs.select(F.col(id_col).alias("id"), plain_words(F.col(text_col)).alias("words"))
@@ -134,8 +154,12 @@ def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
 
 
-def drop_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` without the rows whose text holds an item."""
-    named = docs.withColumn("_tl_name", row_name(id_col, text_col))
-    leaks = find_items(named, items, "_tl_name", text_col, **options).select("_tl_name").distinct()
-    return named.join(leaks, "_tl_name", "left_anti").select(*docs.columns)
+def drop_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", error_rate: float = 0.05, block_chars: int = 8_000_000) -> DataFrame:
+    """``docs`` without the rows whose text holds an item, as :func:`find_items` finds them.
+
+    Rows are judged as they are read, so no text is shuffled.
+    """
+    kept = docs.withColumn("_tl_words", plain_words(F.col(text_col)))
+    for block in _blocks(_clean_items(items), block_chars):
+        kept = kept.mapInArrow(_without(block, error_rate), kept.schema)
+    return kept.drop("_tl_words")

@@ -13,6 +13,7 @@ def with_likely(rows: DataFrame, key: Column, keys: DataFrame, wanted: Column) -
 
     Every wanted value sets one of 16 million bits, which are broadcast.  The more values, the more other rows
     are let through, so an exact join has to follow; it then shuffles the likely rows only.
+    Both sides must have the same type, as equal numbers of other types have other hashes.
     """
     place = lambda column: F.pmod(F.xxhash64(column), F.lit(64 * FILTER_WORDS))
     bits = (keys.select(place(wanted).alias("place"))

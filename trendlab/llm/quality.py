@@ -7,7 +7,7 @@ the difference of the two log densities, computed from Cholesky factors made onc
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlab.llm.words import SpanHashes, flat_bytes, row_name, slices, word_spans
+from trendlab.llm.prefilter import with_likely
+from trendlab.llm.words import SpanHashes, flat_bytes, slices, word_spans
 from trendlab.session import stored
 from trendlab.sources.tables import read_table
 
@@ -141,20 +142,23 @@ def is_held_out(id_column: Column) -> Column:
     return F.coalesce(F.crc32(id_column.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def _learnt(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
+    """Labels (id, label) that a fit may learn from."""
+    return labels.select(F.col(id_col), F.col(label_col).alias("label")).where(F.col("label").isNotNull() & ~is_held_out(F.col(id_col)))
+
+
 def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    label_col: str = "quality", shrinkage: float = 0.1, keep: Sequence[str] = ()) -> DataFrame:
+                    label_col: str = "quality", shrinkage: float = 0.1) -> DataFrame:
     """(``id_col``, held_out, score, predicted) for every row of ``docs``, fitted on the labelled rows.
 
-    Columns named in ``keep`` come along.
-    Only the text enters the score.  Null and empty texts are scored like any other; unlabelled rows
+    Only the text enters the score.  Null and empty texts are scored like any other, repeated rows each; unlabelled rows
     and labels other than 0 and 1 are not learnt from.  The statistics are written once and read for
     both the fit and the scores.
     """
-    rows = stored(with_statistics(docs.select(id_col, *keep, text_col), text_col), "text-statistics")
-    marks = labels.select(F.col(id_col), F.col(label_col).alias("label")).where(F.col("label").isNotNull() & ~is_held_out(F.col(id_col)))
-    model = fit_discriminant(rows.join(marks, id_col), shrinkage=shrinkage)
+    rows = stored(with_statistics(docs.select(id_col, text_col), text_col), "text-statistics")
+    model = fit_discriminant(rows.join(_learnt(labels, id_col, label_col), id_col), shrinkage=shrinkage)
     return with_score(rows, model).select(id_col, is_held_out(F.col(id_col)).alias("held_out"), "score",
-                                          (F.col("score") >= 0.5).cast("int").alias("predicted"), *keep)
+                                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,9 +166,18 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` whose text is predicted to be good, each judged by its own text."""
-    named = docs.withColumn("_tl_name", row_name(id_col, text_col))
-    scored = score_documents(named, labels, id_col, text_col, keep=("_tl_name",), **options)
-    good = scored.where("predicted = 1").select("_tl_name").distinct()
-    return named.join(good, "_tl_name", "left_semi").select(*docs.columns)
+def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+              label_col: str = "quality", shrinkage: float = 0.1) -> DataFrame:
+    """The rows of ``docs`` whose text is predicted to be good, each judged by its own text.
+
+    The fit reads the labelled texts only; all rows are then judged as they are read, so no other text is shuffled.
+    """
+    marks = _learnt(labels, id_col, label_col).withColumn(id_col, F.col(id_col).cast(docs.schema[id_col].dataType))
+    likely = with_likely(docs.select(id_col, text_col), F.col(id_col), marks, F.col(id_col)).where("_tl_likely")
+    model = fit_discriminant(with_statistics(likely.select(id_col, text_col), text_col).join(marks, id_col), shrinkage=shrinkage)
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text_col):
+            yield batch.filter(pa.array(model.score(text_statistics(*flat_bytes(batch[text_col]))) >= 0.5))
+
+    return docs.mapInArrow(good, docs.schema)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlab.llm.prefilter import with_likely
 from trendlab.llm.words import row_name
 from trendlab.session import stored
 from trendlab.sources.tables import read_table
@@ -111,10 +112,11 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mask: str = "[secret]", **columns) -> DataFrame:
     """``docs`` with every secret span of its texts replaced by ``mask``; overlapping spans as one.
 
-    Rows without spans keep their text, null included.
+    Rows without spans keep their text, null included, and are not shuffled.
     """
     named = docs.withColumn("_tl_name", row_name(id_col, text_col))
-    spans = scan_secrets(named, "_tl_name", text_col, **columns).where(F.size("spans") > 0).dropDuplicates(["_tl_name"])
+    spans = stored(scan_secrets(named, "_tl_name", text_col, **columns).where(F.size("spans") > 0).dropDuplicates(["_tl_name"])
+                   .select("_tl_name", F.col("spans").alias("_tl_spans")), "secret-spans")
     text = F.col(text_col)
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
@@ -126,6 +128,7 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     cut = F.aggregate("_tl_spans", start, step,
                       lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))))
-    joined = named.join(spans.select("_tl_name", F.col("spans").alias("_tl_spans")), "_tl_name", "left")
+    found = with_likely(named, F.col("_tl_name"), spans, F.col("_tl_name"))
+    joined = found.where("_tl_likely").join(spans, "_tl_name", "left")
     masked = joined.withColumn(text_col, F.when(F.col("_tl_spans").isNull(), text).otherwise(cut))
-    return masked.select(*docs.columns)
+    return found.where("not _tl_likely").select(*docs.columns).union(masked.select(*docs.columns))
