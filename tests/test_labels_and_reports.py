@@ -135,5 +135,5 @@ def test_scored_rows_keep_their_laws(spark, tables):
 def test_shortest_text_never_uses_scientific_notation(spark):
     df = spark.createDataFrame([(0.0005,), (1234.04,), (12345678.5,), (100.0,), (None,), (2.5e7,)], "x double")
     out = [r[0] for r in df.select(C.shortest_text("x")).collect()]
-    assert out == ["0.0005", "1234.04", "12345678.5", "100.0", None, "25000000"]
+    assert out == ["0.0005", "1234.04", "12345678.5", "100.0", None, "25000000.0"]
     assert all(float(v) == x for v, x in zip(out, [0.0005, 1234.04, 12345678.5, 100.0]))

@@ -15,23 +15,23 @@ from trendlab.operators import aggregates as A
 from trendlab.operators import series as O
 from trendlab.operators import windows as W
 from trendlab.plans.common import BLOCK_ROWS, TEST_PERIOD, curated, date_lit
-from trendlab.sources.prices import CURATED_COLUMNS, CURATED_PRICES_SQL
 from trendlab.session import fresh_dir
-from trendlab.sources.tables import read_table, write_table
+from trendlab.sources.price_store import merge_downloads, read_prices
+from trendlab.sources.prices import CURATED_PRICES_SQL, read_raw_prices
+from trendlab.sources.tables import read_table
 
 S = f"WITH s AS ({CURATED_PRICES_SQL})"
 
 
 def upsert_daily_prices(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Curated series: one row per symbol and day, the latest fetched version,
-    written as a table and read back.
+    """Curated series: one row per symbol and day, the latest fetched version.
 
-    Incremental loads that resume after the last committed batch run through
-    ``trendlab.streaming.prices.start_price_upsert`` with ``available_now``.
+    The downloads are merged into the price store at ``out_dir``, which keeps what earlier runs loaded and
+    takes only batches that are new to it.  Without ``out_dir`` the store is a new one.
     """
-    path = fresh_dir(spark, "curated_prices", out_dir)
-    write_table(curated(spark, tables_dir).select(*CURATED_COLUMNS), path)
-    return spark.read.parquet(path)
+    store = out_dir or fresh_dir(spark, "curated_prices")
+    merge_downloads(spark, store, read_raw_prices(spark, tables_dir))
+    return read_prices(spark, store)
 
 
 UPSERT_DAILY_PRICES_SQL = f"{S} SELECT * FROM s"
