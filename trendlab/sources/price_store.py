@@ -34,13 +34,10 @@ def _newest(spark: SparkSession, store: str) -> dict[int, str]:
     return {r["bucket"]: f"{store}/{r['version']}/prices/bucket={r['bucket']}" for r in newest.collect()}
 
 
-def _rows(spark: SparkSession, folders: list[str]) -> DataFrame:
-    return spark.read.schema(PRICE_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], PRICE_SCHEMA)
-
-
 def read_prices(spark: SparkSession, store: str) -> DataFrame:
     """The curated table as of the last commit: one row per symbol and trading day."""
-    return _rows(spark, list(_newest(spark, store).values()))
+    folders = _newest(spark, store).values()
+    return spark.read.parquet(*folders) if folders else spark.createDataFrame([], PRICE_SCHEMA)
 
 
 def merged_batches(spark: SparkSession, store: str) -> DataFrame:
@@ -77,7 +74,8 @@ def merge_downloads(spark: SparkSession, store: str, downloads: DataFrame, batch
         rows = fresh.where(wanted).select(*CURATED_COLUMNS)
         touched = [r["bucket"] for r in rows.select(bucket).distinct().collect()]
         stored = _newest(spark, store)
-        merged = curate_prices(_rows(spark, [stored[b] for b in touched if b in stored]).unionByName(rows))
+        held = [stored[b] for b in touched if b in stored]
+        merged = curate_prices(spark.read.parquet(*held).unionByName(rows) if held else rows)
         version = uuid.uuid4().hex
         (merged.select("*", bucket).hint("rebalance", "bucket").sortWithinPartitions("bucket", *PRICE_KEY)
          .write.partitionBy("bucket").parquet(f"{store}/{version}/prices"))

@@ -26,7 +26,7 @@ from trendlab.sources.price_files import (
     quarantine,
     ranked_rows,
 )
-from trendlab.streaming.changelog import read_changelog, stream_tag, write_epoch
+from trendlab.streaming.changelog import compact_changelog, is_due, read_changelog, stream_tag, write_epoch
 
 
 def _process(batch: DataFrame, epoch: int, store: str, tag: str) -> None:
@@ -38,19 +38,34 @@ def _process(batch: DataFrame, epoch: int, store: str, tag: str) -> None:
 
 def start_file_ingest(spark: SparkSession, landing: str, schema: StructType | str, store: str,
                       checkpoint: str, max_files_per_trigger: int | None = None,
-                      available_now: bool = True) -> StreamingQuery:
-    """Start ingesting landed line files from ``landing`` into ``store``."""
+                      available_now: bool = True, compact_every: int | None = None) -> StreamingQuery:
+    """Start ingesting landed line files from ``landing`` into ``store``.
+
+    ``compact_every`` merges both changelogs after so many micro-batches.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     tag = stream_tag(checkpoint)
+
+    def process(df: DataFrame, epoch: int) -> None:
+        _process(df, epoch, store, tag)
+        if is_due(epoch, compact_every):
+            compact_files(df.sparkSession, store)
+
     writer = (reader.parquet(landing).writeStream
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, epoch: _process(df, epoch, store, tag)))
+              .foreachBatch(process))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def compact_files(spark: SparkSession, store: str) -> None:
+    """Merge the curated rows and the quarantine into one row for each key."""
+    compact_changelog(spark, f"{store}/curated", ("symbol", "trade_date"), "rank")
+    compact_changelog(spark, f"{store}/quarantine", ("file_id", "line_no"), "epoch")
+
+
 def current_files(spark: SparkSession, store: str) -> DataFrame:
     """The curated rows: the highest-ranked valid line per (symbol, trade_date)."""
     log = read_changelog(spark, f"{store}/curated").drop("epoch", "stream", "written_at")

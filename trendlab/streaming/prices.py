@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from trendlab.sources.prices import CURATED_COLUMNS, PRICE_KEY, PRICE_VALUES, latest_version
-from trendlab.streaming.changelog import merge_latest, read_changelog, stream_tag, write_epoch
+from trendlab.streaming.changelog import compact_changelog, is_due, merge_latest, read_changelog, stream_tag, write_epoch
 
 
 def merged_stream(spark: SparkSession, landing: str, schema: StructType | str,
@@ -38,21 +38,33 @@ def merged_stream(spark: SparkSession, landing: str, schema: StructType | str,
 
 def start_price_upsert(spark: SparkSession, landing: str, schema: StructType | str, store: str,
                        checkpoint: str, max_files_per_trigger: int | None = None,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, compact_every: int | None = None) -> StreamingQuery:
     """Start the upsert stream from ``landing`` into the changelog ``store``.
 
     ``available_now`` processes what has landed and stops; otherwise the query
-    keeps running and picks up new files as they arrive.
+    keeps running and picks up new files as they arrive.  ``compact_every`` merges
+    the changelog after so many micro-batches.
     """
     merged = merged_stream(spark, landing, schema, max_files_per_trigger)
     tag = stream_tag(checkpoint)
+
+    def process(df: DataFrame, epoch: int) -> None:
+        write_epoch(df, store, epoch, tag)
+        if is_due(epoch, compact_every):
+            compact_prices(df.sparkSession, store)
+
     writer = (merged.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, epoch: write_epoch(df, store, epoch, tag)))
+              .foreachBatch(process))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def compact_prices(spark: SparkSession, store: str) -> None:
+    """Merge the changelog into one version of each symbol and day."""
+    compact_changelog(spark, store, PRICE_KEY, "fetched_at")
+
+
 def current_prices(spark: SparkSession, store: str) -> DataFrame:
     """The curated daily table: the latest merged values per (symbol, trade_date)."""
     log = read_changelog(spark, store)
