@@ -116,10 +116,28 @@ def test_columns_follow_each_files_own_header(spark, tmp_path):
     (tmp_path / "aa.csv").write_text("Date,Volume,Adj Close,Name\n2020-01-02,5,1.5,x\n2020-01-03,6,1.6,y\n<html>,a,b,c\n")
     (tmp_path / "bb.csv").write_text("Date,Adj Close,Volume,Name\r\n2020-01-02,2.5,7,\"p, q\"\r\n2020-01-03,null,8,\r\nshort,1\r\n")
     df = read_csv_by_name(spark, str(tmp_path))
-    assert dict(df.dtypes) == {"Date": "date", "Volume": "bigint", "Adj Close": "double", "Name": "string", "source_file": "string"}
+    assert dict(df.dtypes) == {"Date": "date", "Volume": "bigint", "Adj Close": "double", "Name": "string", "unread": "string", "source_file": "string"}
     rows = {(r["source_file"][-6:], str(r["Date"])): (r["Volume"], r["Adj Close"], r["Name"]) for r in df.collect()}
     assert rows == {("aa.csv", "2020-01-02"): (5, 1.5, "x"), ("aa.csv", "2020-01-03"): (6, 1.6, "y"), ("aa.csv", "None"): (None, None, "c"),
-                    ("bb.csv", "2020-01-02"): (7, 2.5, "p, q"), ("bb.csv", "2020-01-03"): (8, None, None)}
+                    ("bb.csv", "2020-01-02"): (7, 2.5, "p, q"), ("bb.csv", "2020-01-03"): (8, None, None), ("bb.csv", "None"): (None, 1.0, None)}
+    assert {r["unread"] for r in df.collect()} == {None, '{"Adj Close":"b","Date":"<html>","Volume":"a"}', '{"Date":"short","line":"short,1"}'}
+
+
+def test_quotes_and_quoted_line_breaks(spark, tmp_path):
+    # made-up lines: far more quotes than fields, a doubled quote and a line break inside quotes
+    (tmp_path / "aa.csv").write_text('A,"B"\n1,x\n2,"' + '""' * 50_000 + '"\n3,"say ""hi"""\n4,' + '"' * 99_999 + "\n")
+    rows = {r["A"]: r["B"] for r in read_csv_by_name(spark, str(tmp_path)).collect()}
+    assert len(rows) == 4 and rows[1] == "x" and rows[2] == '"' * 50_000 and rows[3] == 'say "hi"'
+    (tmp_path / "aa.csv").write_text('A,B\n1,"two\nlines"\n2,z\n')
+    assert {r["A"]: r["B"] for r in read_csv_by_name(spark, str(tmp_path), multi_line=True).collect()} == {1: "two\nlines", 2: "z"}
+
+
+def test_headers_with_gaps_and_files_without_rows(spark, tmp_path):
+    (tmp_path / "aa.csv").write_text("\nA,,B\n1,2,3\n")
+    (tmp_path / "bb.csv").write_text("B\n7\n8,9\n")
+    (tmp_path / "cc.csv").write_text("")
+    rows = {tuple(r)[:4] for r in read_csv_by_name(spark, str(tmp_path)).collect()}
+    assert rows == {(1, 3, 2, None), (None, 7, None, None), (None, 8, None, '{"line":"8,9"}')}
 
 
 def test_inferred_types_lose_no_value(spark, tmp_path):

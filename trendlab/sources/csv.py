@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trendlab.session import stored
 from trendlab.sources.price_files import load_lines
 
 DATE_FORMAT = "yyyy-MM-dd"
@@ -20,20 +21,20 @@ DATE_FORMAT = "yyyy-MM-dd"
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a folder of text files: file_id, file_path, line_no and line.
 
-    ``file_id`` is a hash of the path; ``line_no`` is 1 for the first line of a file and 2 for all others, as
+    ``file_id`` is a hash of the path; ``line_no`` is 1 for a file's first line with text and 2 for all others, as
     large files are split over tasks that do not know how many lines came before.
     """
     lines = spark.read.option("recursiveFileLookup", True).text(path).select(
         F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
-    firsts = lines.where("start = 0").groupBy("file_path").agg(F.min("place").alias("first"))
+    firsts = lines.where("start = 0 and trim(line) <> ''").groupBy("file_path").agg(F.min("place").alias("first"))
     return lines.join(firsts, "file_path").select(
         F.xxhash64("file_path").alias("file_id"), "file_path", F.when(F.col("place") == F.col("first"), 1).otherwise(2).alias("line_no"), "line")
 
 
 # Each pair of a plain and a wider type; the wider one is taken as soon as one value needs it.
 INFERRED_TYPES = (("bigint", "double"), ("date", "timestamp"))
-_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_FORMAT = {"escape": '"', "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true", "columnNameOfCorruptRecord": "line"}
 
 
 def _typed(text: Column, kind: str) -> Column:
@@ -43,36 +44,57 @@ def _typed(text: Column, kind: str) -> Column:
     return F.when(whole.get(kind, F.lit(True)), text.try_cast(kind))
 
 
-def read_csv_by_name(spark: SparkSession, path: str, unread: str | None = None) -> DataFrame:
+def _fields(width: int) -> str:
+    """``width`` text fields, and the whole ``line`` where it has another number of them."""
+    return ", ".join([*(f"f{i} string" for i in range(width)), "line string"])
+
+
+def _headers(spark: SparkSession, path: str) -> DataFrame:
+    """(file_path, names) from the first line of every file; a column without a name is ``_c`` and its place."""
+    firsts = read_lines(spark, path).where("line_no = 1")
+    width = firsts.agg(F.max(F.size(F.split("line", ",")))).first()[0] or 0
+    found = F.from_csv(F.col("line"), F.lit(_fields(width)), _FORMAT)
+    fields = F.array(*(found[f"f{i}"] for i in range(width))).cast("array<string>")
+    last = F.array_max(F.transform(fields, lambda name, i: F.when(name.isNotNull(), i + 1)))
+    names = F.transform(fields, lambda name, i: F.coalesce(name, F.concat(F.lit("_c"), i.cast("string"))))
+    return firsts.select("file_path", F.slice(names, 1, last).alias("names"))
+
+
+def read_csv_by_name(spark: SparkSession, path: str, unread: str = "unread", multi_line: bool = False) -> DataFrame:
     """Read a folder of CSV files with headers, whatever the order of columns in each file.
 
     Values go to the column that their own file's header names.  A column takes the first pair of
     ``INFERRED_TYPES`` that reads over half of its values (neither empty nor ``null``), so a few bad
-    lines do not decide it, and of the pair the type that keeps all these values whole.  Values that the type cannot
-    read are null; with ``unread`` a column of that name keeps their text, as a JSON object by column.
-    Lines whose number of fields differs from their header give no row.  ``source_file`` names the file.
+    lines do not decide it, and of the pair the type that keeps all these values whole.
+
+    No line is left out, and the column ``unread`` keeps the text of what has no place in the typed columns, as a JSON object:
+    by column name the values that its type cannot read, and as ``line`` a line with more or fewer fields than its
+    header, whose values are filled in from the left.  ``source_file`` names the file.
+
+    Large files are split over tasks.  For files with line breaks inside quotes set ``multi_line``; one task then reads each file.
     """
-    fields = F.transform(F.split("line", _COMMA, -1), lambda x: F.regexp_replace(F.trim(x), '^"|"$', ""))
-    lines = read_lines(spark, path).where("trim(line) <> ''").withColumn("fields", fields)
-    heads = lines.where("line_no = 1").select("file_id", F.col("fields").alias("names"))
+    heads = stored(_headers(spark, path), "csv-headers")
+    widths = [r[0] for r in heads.select(F.size("names")).distinct().collect()]
     names = [r[0] for r in heads.select(F.explode("names")).distinct().orderBy("col").collect()]
-    rows = lines.where("line_no > 1").join(heads, "file_id").where(F.size("fields") == F.size("names")).select(
-        F.map_from_arrays("names", "fields").alias("row"), F.col("file_path").alias("source_file"))
+    reader = spark.read.options(**_FORMAT).options(header=True, recursiveFileLookup=True, multiLine=multi_line)
+    rows = spark.createDataFrame([], "row map<string,string>, line string, source_file string")
+    for width in filter(None, widths):
+        lines = reader.schema(_fields(width)).csv(path).select("*", F.col("_metadata.file_path").alias("file_path"))
+        named = F.map_from_arrays("names", F.array(*(f"f{i}" for i in range(width))))
+        rows = rows.union(lines.join(heads.where(F.size("names") == width), "file_path").select(named, "line", "file_path"))
+    rows = rows.where("line is null or trim(line) <> ''")
     value = {name: F.when(~F.lower(F.col("row")[name]).isin("", "null"), F.col("row")[name]) for name in names}
     counts = [F.count(value[name]).alias(f"{i}") for i, name in enumerate(names)]
     for i, name in enumerate(names):
         for plain, wide in INFERRED_TYPES:
             counts += [F.count(_typed(value[name], plain)).alias(f"{i}_{plain}"),
                        F.count_if(_typed(value[name], plain).isNotNull() | _typed(value[name], wide).isNotNull()).alias(f"{i}_{wide}")]
-    found = rows.agg(*counts).first() if names else {}
+    found = rows.where("line is null").agg(*counts).first() if names else {}
     kinds = [next((plain if found[f"{i}_{plain}"] == found[f"{i}_{wide}"] else wide for plain, wide in INFERRED_TYPES
                    if 2 * found[f"{i}_{wide}"] > found[f"{i}"]), "string") for i in range(len(names))]
     typed = {name: _typed(value[name], kind) for name, kind in zip(names, kinds)}
-    columns = [column.alias(name) for name, column in typed.items()]
-    if unread and names:
-        left = F.to_json(F.struct(*(F.when(typed[name].isNull(), value[name]).alias(name) for name in names)), {"ignoreNullFields": "true"})
-        columns.append(F.nullif(left, F.lit("{}")).alias(unread))
-    return rows.select(*columns, "source_file")
+    left = F.to_json(F.struct(*(F.when(typed[name].isNull(), value[name]).alias(name) for name in names), "line"), {"ignoreNullFields": "true"})
+    return rows.select(*(column.alias(name) for name, column in typed.items()), F.nullif(left, F.lit("{}")).alias(unread), "source_file")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
