@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import random
+import time
 import zlib
 
 import numpy as np
@@ -109,6 +110,24 @@ def test_records_refer_to_their_response(spark):
     assert own["metadata"]["source_digest"] == "sha1:" + base64.b32encode(hashlib.sha1(page.encode()).digest()).decode()
 
 
+def test_records_of_empty_tables_repeated_rows_and_missing_ids(spark):
+    schema = "record_id string, target_uri string, warc_date string, headers string, payload_digest string, payload string, title string, record int"
+    rows = [("<urn:uuid:1>", "u", None, None, None, "<p>x", "own", 1)] * 2 + [(None, None, None, None, None, "y", None, None)]
+    found = warc.derive_records(spark.createDataFrame(rows, schema)).collect()
+    assert len(found) == 6 and len({r["record_id"] for r in found}) == 4
+    assert {(r["refers_to"], r["block"]) for r in found if r["warc_type"] == "conversion"} == {("<urn:uuid:1>", "x"), ("", "y")}
+    assert warc.derive_records(spark.createDataFrame([], schema)).count() == 0
+
+
+@pytest.mark.parametrize("piece", ["<!--", "<!-- >", "<", "<script>", "<title>", "<a href='>", '<a href=">', "<a ", "</script ", "<a href=x ", "&lt", "<?", "<p><!"])
+def test_malformed_pages_take_linear_time(piece):
+    page = piece * (1_000_000 // len(piece))
+    start = time.perf_counter()
+    read = warc.Page(page)
+    read.plain_text(), read.facts("http://x.example/")
+    assert time.perf_counter() - start < 5  # a second on an idle machine; a search from each piece takes minutes
+
+
 def test_components_of_chains_and_loops(spark):
     edges = [(i, i + 1) for i in range(1, 60)] + [(100, 101), (101, 102), (102, 100), (200, 200), (100, 101)]
     got = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

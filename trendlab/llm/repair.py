@@ -166,9 +166,10 @@ def plan_repairs(turns: DataFrame, conversations: DataFrame | None = None) -> Da
     fault = (F.when(F.col("last") == "", BLANK).when(F.row_number().over(earlier) > 1, DUPLICATE)
              .when(F.col("last").isin(".", "!", "?"), SOUND).otherwise(TRUNCATED))
     coded = compact.repartition("conv_id").withColumn("code", F.coalesce(fault * 4 + F.col("initial"), F.lit(_NO_ROW)).cast("long"))
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), F.asc_nulls_first("role"), F.asc_nulls_first("digest"))
+    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), F.asc_nulls_first("role"), F.asc_nulls_first("digest"), "code")
     skipped = F.greatest(F.col("turn") - F.lag("turn").over(order) - 1, F.lit(0))
-    ordered = coded.withColumn("skipped", F.coalesce(skipped, F.lit(0)).cast("long")).sortWithinPartitions("conv_id", "turn", "role", "digest")
+    # by code, the first of equal rows comes before its repetitions
+    ordered = coded.withColumn("skipped", F.coalesce(skipped, F.lit(0)).cast("long")).sortWithinPartitions("conv_id", "turn", "role", "digest", "code")
     return ordered.select("conv_id", "code", "skipped").mapInArrow(
         _plans, "conv_id long, gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string")
 
