@@ -31,6 +31,7 @@ How the work is laid out:
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -179,13 +180,13 @@ def prepare_runs(runs: DataFrame) -> DataFrame:
 
 
 def fit_runs(train_rows: DataFrame) -> DataFrame:
-    """One model per run: (run_id, model, intercept, coefficients, n_train)."""
+    """One model per run: (run_id, model, intercept, coefficients, n_train, converged)."""
     logistic = K.fit_logistic_keyed(train_rows.where(F.col("model") == "logistic"), ["run_id"], FEATURES,
                                     "label", reg="reg_param", max_iter="max_iter", keep_rows=False)
     linear = K.fit_linear_keyed(train_rows.where(F.col("model") == "linear"), ["run_id"], FEATURES,
                                 "label", reg="reg_param")
     return (logistic.withColumn("model", F.lit("logistic"))
-            .unionByName(linear.withColumn("model", F.lit("linear"))))
+            .unionByName(linear.withColumns({"model": F.lit("linear"), "converged": F.lit(True)})))
 
 
 def score_runs(test_rows: DataFrame, models: DataFrame) -> DataFrame:
@@ -233,6 +234,9 @@ def scored_runs(base: DataFrame, runs: DataFrame, block_rows: int | None = None)
     train_rows = labeled_run_rows(base, runs, thresholds, "train")
     models = fit_runs(train_rows)
     models = materialize(models)
+    unfinished = models.where("not converged").count()
+    if unfinished:
+        warnings.warn(f"{unfinished} runs reached their number of steps before their fits converged")
     return models, score_runs(labeled_run_rows(base, runs, thresholds, "test"), models)
 
 
