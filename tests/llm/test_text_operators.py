@@ -71,6 +71,30 @@ def test_copies_are_found_by_the_sorted_suffixes():
     assert repeats.repeated_windows(np.r_[data, data], np.r_[starts, len(data)], 400, np.ones(4, int)).tolist() == [0, 3]
 
 
+def test_windows_with_one_hash_are_told_apart_by_their_bytes(monkeypatch):
+    base = prose(200, 8).encode()
+    data = np.frombuffer(base + base + base[:300] + b"#" + base[301:], np.uint8)
+    starts = np.array([0, len(base), 2 * len(base)])
+    assert sorted(repeats.repeated_windows(data, starts, 400, np.ones(3, int))) == [0, 1]
+    monkeypatch.setattr(repeats.SpanHashes, "of", lambda self, starts, ends: np.zeros(len(starts), np.uint64))
+    assert sorted(repeats.repeated_windows(data, starts, 400, np.ones(3, int))) == [0, 1]
+    assert sorted(repeats.repeated_windows(data, starts, 400, np.array([1, 1, 2]))) == [0, 1, 2]
+
+
+def test_stretches_of_long_texts_have_the_same_anchors(monkeypatch):
+    texts = [t.encode() for t in (prose(300, 1), "", prose(900, 2), "short", prose(200, 3))]
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.r_[0, np.cumsum([len(t) for t in texts])]
+
+    def windows() -> dict:
+        return {(text, first + k): (first + anchor, lead) for found in repeats.long_text_spans(data, offsets, 400)
+                for text, first, n, anchor, lead, _ in zip(*(x.tolist() for x in found)) for k in range(n)}
+
+    whole = windows()
+    assert len(whole) == sum(max(len(t) - 399, 0) for t in texts)
+    monkeypatch.setattr(repeats, "STRETCH", 1000)
+    assert windows() == whole
+
+
 def test_crowded_anchors_are_compared_in_small_groups(spark, monkeypatch):
     # one passage in many made-up texts, each with its own surroundings
     texts = [prose(60, 300 + i) + prose(150, 1) + prose(60, 400 + i) for i in range(40)]

@@ -20,15 +20,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlab.llm.prefilter import with_likely
 from trendlab.llm.words import SpanHashes, flat_bytes, slices
 from trendlab.session import stored
 from trendlab.sources.tables import read_table
 
 ANCHOR = 64  # bytes of a suffix's leading part
 GROUP = 5000  # different spans of one anchor that a bucket compares at once; more are cut into pieces
+STRETCH = 4 << 20  # bytes of text that are cut into spans at once
 PIECES = (20, 1)  # windows of a piece, and of the pieces of those that still crowd; single windows differ or are equal
 
 
@@ -47,7 +50,7 @@ def anchored_spans(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[
     if n <= 0:
         return tuple(np.zeros(0, t) for t in (np.int64,) * 4 + (np.uint64,) * 2)
     # the lowest of every ``reach`` neighbours: running minima from both sides of fixed blocks
-    place_bits = np.uint64(max(len(data), 2).bit_length())
+    place_bits = np.uint64(32)  # always the same, so equal windows rank alike in every buffer
     ranked = (lead >> place_bits << place_bits) | np.arange(len(lead), dtype=np.uint64)
     blocks = np.full(-(-len(ranked) // reach) * reach, np.iinfo(np.uint64).max, np.uint64)
     blocks[: len(ranked)] = ranked
@@ -63,64 +66,95 @@ def anchored_spans(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[
     return text[first], first - offsets[text[first]], last - first + 1, at - first, lead[at], spans.of(first, last + length)
 
 
-def cut_spans(data: np.ndarray, offsets: np.ndarray, length: int, crowded: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-    """Pieces of the spans whose anchor is in ``crowded[0]``, in the form of :func:`anchored_spans`.
+def long_text_spans(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """:func:`anchored_spans` of a buffer of any size, taken in stretches that share ``length`` - 1 bytes."""
+    for low in range(0, len(data), STRETCH):
+        part = data[low: low + STRETCH + length - 1]
+        inside = np.clip(offsets - low, 0, len(part))
+        text, first, *rest = anchored_spans(part, inside, length)
+        yield text, first + inside[text] + low - offsets[text], *rest
 
-    A piece holds the windows whose distance to the anchor falls in one stretch of ``PIECES[0]``.  In place of
+
+def cut_spans(data: np.ndarray, offsets: np.ndarray, length: int, text: np.ndarray, first: np.ndarray, windows: np.ndarray,
+              anchor: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Pieces of the given spans, in the form of :func:`anchored_spans`.
+
+    A piece holds the windows whose distance to the anchor falls in one stretch of ``width``.  In place of
     the anchor's hash it has that of the bytes which every window of its stretch covers, so equal
-    windows still agree in it.  Pieces in ``crowded[1]`` are cut again, and so on.
+    windows still agree in it.
     """
-    text, first, windows, anchor, lead, content = anchored_spans(data, offsets, length)
     spans = SpanHashes(data)
-    for width, keys in zip(PIECES, crowded):
-        hit = np.flatnonzero(np.isin(lead, keys))
-        text, first, windows, anchor = text[hit], first[hit], windows[hit], anchor[hit]
-        lowest = (anchor - windows + 1) // width
-        count = anchor // width - lowest + 1
-        of = np.repeat(np.arange(len(hit)), count)
-        stretch = lowest[of] + np.arange(len(of)) - (np.cumsum(count) - count)[of]
-        far, near = np.minimum(anchor[of], (stretch + 1) * width - 1), np.maximum((anchor - windows + 1)[of], stretch * width)
-        text, at = text[of], (offsets[text] + first + anchor)[of]
-        first, windows, anchor = at - far - offsets[text], far - near + 1, far
-        lead = spans.of(at - stretch * width, at - (stretch + 1) * width + 1 + length)
-        content = spans.of(at - far, at - near + length)
-    return text, first, windows, anchor, lead, content
+    lowest = (anchor - windows + 1) // width
+    count = anchor // width - lowest + 1
+    of = np.repeat(np.arange(len(text)), count)
+    stretch = lowest[of] + np.arange(len(of)) - (np.cumsum(count) - count)[of]
+    far, near = np.minimum(anchor[of], (stretch + 1) * width - 1), np.maximum((anchor - windows + 1)[of], stretch * width)
+    text, at = text[of], (offsets[text] + first + anchor)[of]
+    return (text, at - far - offsets[text], far - near + 1, far, spans.of(at - stretch * width, at - (stretch + 1) * width + 1 + length),
+            spans.of(at - far, at - near + length))
 
 
 def repeated_windows(data: np.ndarray, starts: np.ndarray, length: int, copies: np.ndarray) -> np.ndarray:
     """The places in ``starts`` whose window of ``length`` bytes occurs more than once; each place counts ``copies`` times.
 
     Multikey quicksort: windows are split by their first eight bytes, only those with equals
-    by the next eight, and the last ones by a hash of all that is left.
+    by the next eight, and the last ones by a hash of all that is left.  The bytes behind equal hashes are then compared.
     """
     spans = SpanHashes(data)
-    padded = np.r_[data, np.zeros(8, np.uint8)]
+    words = np.ndarray(len(data) + 1, ">u8", np.r_[data, np.zeros(8, np.uint8)], strides=(1,))  # the eight bytes from each place on
     live, group = np.arange(len(starts)), np.zeros(len(starts), np.int64)
     for depth in (0, 8, 16):
         at = starts[live] + depth
-        if depth < 16:
-            token = np.zeros(len(at), np.uint64)
-            for k in range(8):
-                token = token << np.uint64(8) | padded[at + k]
-        else:
-            token = spans.of(at, starts[live] + length)
+        token = words[at].astype(np.uint64) if depth < 16 else spans.of(at, starts[live] + length)
         order = np.lexsort((token, group))
         live, group, token = live[order], group[order], token[order]
         new = np.r_[True, (group[1:] != group[:-1]) | (token[1:] != token[:-1])][: len(live)]
         alone = new & np.r_[new[1:], True][: len(live)] & (copies[live] == 1)
         group = np.cumsum(new)[~alone]
         live = live[~alone]
+    if not len(live):
+        return live
+    leader = starts[live][np.flatnonzero(np.r_[True, group[1:] != group[:-1]])][np.unique(group, return_inverse=True)[1]]
+    differ = np.zeros(len(live), bool)
+    for depth in [*range(16, length - 8, 8), length - 8]:
+        differ |= words[starts[live] + depth] != words[leader + depth]
+    if differ.any():  # different windows with one hash
+        mixed = np.isin(group, group[differ])
+        held: dict[bytes, list[int]] = {}
+        for i in live[mixed].tolist():
+            held.setdefault(data[starts[i]: starts[i] + length].tobytes(), []).append(i)
+        same = [i for places in held.values() if len(places) > 1 or copies[places[0]] > 1 for i in places]
+        live = np.r_[live[~mixed], np.array(same, np.int64)]
     return live
 
 
-def _spans(length: int, crowded: list[np.ndarray]):
+_SPAN = "row long, first int, windows int, anchor int, lead long, content long"
+
+
+def _span_rows(rows: pa.Array, found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+    text, first, windows, anchor, lead, content = found
+    return pa.RecordBatch.from_arrays(
+        [rows.take(pa.array(text)), pa.array(first, pa.int32()), pa.array(windows, pa.int32()), pa.array(anchor, pa.int32()),
+         pa.array(lead.view(np.int64)), pa.array(content.view(np.int64))],
+        names=["row", "first", "windows", "anchor", "lead", "content"])
+
+
+def _spans(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            for found in long_text_spans(*flat_bytes(batch["text"]), length):
+                yield _span_rows(batch["row"], found)
+
+    return run
+
+
+def _pieces(length: int, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            text, first, windows, anchor, lead, content = cut_spans(*flat_bytes(batch["text"]), length, crowded)
-            yield pa.RecordBatch.from_arrays(
-                [batch["row"].take(pa.array(text)), pa.array(first, pa.int32()), pa.array(windows, pa.int32()), pa.array(anchor, pa.int32()),
-                 pa.array(lead.view(np.int64)), pa.array(content.view(np.int64))],
-                names=["row", "first", "windows", "anchor", "lead", "content"])
+            spans = batch["spans"]
+            text = np.repeat(np.arange(len(batch)), np.asarray(pa.compute.list_value_length(spans), np.int64))
+            first, windows, anchor = (np.asarray(field, np.int64) for field in spans.flatten().flatten())
+            yield _span_rows(batch["row"], cut_spans(*flat_bytes(batch["text"]), length, text, first, windows, anchor, width))
 
     return run
 
@@ -226,18 +260,16 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     if length < 2 * ANCHOR:
         raise ValueError(f"length must be at least {2 * ANCHOR}")
     rows = docs.select(row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text")).where(F.octet_length("text") >= length)
-    find = lambda crowded: stored(rows.mapInArrow(
-        _spans(length, crowded), "row long, first int, windows int, anchor int, lead long, content long"), "spans")
-    spans, crowded = find([]), []
+    spans = stored(rows.mapInArrow(_spans(length), _SPAN), "spans")
     shared = _shared_spans(spans)
-    for _ in PIECES:
-        # each key stands for over GROUP different spans, so the list is short
-        keys = shared.where(F.col("m") > GROUP).select("lead").distinct()
-        crowded.append(keys.toPandas()["lead"].to_numpy(np.int64).view(np.uint64))
-        if not len(crowded[-1]):
+    for width in PIECES:
+        crowded = stored(shared.where(F.col("m") > GROUP).select("lead").distinct(), "crowded-anchors")
+        if crowded.isEmpty():
             break
-        pieces = find(crowded)
-        spans = spans.join(F.broadcast(keys), "lead", "left_anti").select(*pieces.columns).union(pieces)
+        held = stored(spans.join(crowded, "lead", "left_semi").groupBy("row").agg(F.collect_list(F.struct("first", "windows", "anchor")).alias("spans")), "crowded-spans")
+        likely = with_likely(rows, F.col("row"), held, F.col("row")).where("_tl_likely").select("row", "text").dropDuplicates(["row"])
+        pieces = stored(likely.join(held, "row").mapInArrow(_pieces(length, width), _SPAN), "spans")
+        spans = spans.join(crowded, "lead", "left_anti").select(*pieces.columns).union(pieces)
         shared = shared.where(F.col("m") <= GROUP).union(_shared_spans(pieces))
     hits = spans.join(shared.select("content", "holder", "copies"), "content").groupBy("row").agg(F.collect_list(F.struct(
         "first", "windows", "anchor", "lead", "content", "copies", (F.col("holder") == F.col("row")).alias("sent"))).alias("spans"))
