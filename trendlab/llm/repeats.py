@@ -112,12 +112,13 @@ def repeated_windows(data: np.ndarray, starts: np.ndarray, length: int, copies:
         alone = new & np.r_[new[1:], True][: len(live)] & (copies[live] == 1)
         group = np.cumsum(new)[~alone]
         live = live[~alone]
-    if not len(live):
-        return live
-    leader = starts[live][np.flatnonzero(np.r_[True, group[1:] != group[:-1]])][np.unique(group, return_inverse=True)[1]]
+    leader = np.maximum.accumulate(np.where(np.r_[True, group[1:] != group[:-1]][: len(live)], np.arange(len(live)), 0))
     differ = np.zeros(len(live), bool)
-    for depth in [*range(16, length - 8, 8), length - 8]:
-        differ |= words[starts[live] + depth] != words[leader + depth]
+    for low in range(0, len(live), 1 << 18):  # few at a time, for the memory
+        part = slice(low, low + (1 << 18))
+        own, first = starts[live[part]], starts[live[leader[part]]]
+        for depth in [*range(16, length - 8, 8), length - 8]:
+            differ[part] |= words[own + depth] != words[first + depth]
     if differ.any():  # different windows with one hash
         mixed = np.isin(group, group[differ])
         held: dict[bytes, list[int]] = {}
@@ -182,7 +183,7 @@ def _suffixes(length: int):
     return run
 
 
-def _compare(length: int, most_bytes: int = 16 << 20):
+def _compare(length: int, most_bytes: int = 8 << 20):
     """First and last repeated window of each span, from suffixes sorted by leading bytes and key."""
     def found(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows).combine_chunks()
