@@ -67,7 +67,9 @@ def merge_downloads(spark: SparkSession, store: str, downloads: DataFrame, batch
     """
     last = _commits(spark, store).agg(F.max("number"), F.max("buckets")).first()
     number, buckets = (last[0] + 1, last[1]) if last[0] is not None else (0, buckets)
-    fresh = downloads.select(*CURATED_COLUMNS).join(merged_batches(spark, store), "batch_id", "left_anti")
+    fresh = downloads.select(*CURATED_COLUMNS)
+    if number:
+        fresh = fresh.join(merged_batches(spark, store), "batch_id", "left_anti")
     done = 0
     for wanted in _steps(fresh.select("batch_id").distinct(), batches_per_commit):
         bucket = F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int").alias("bucket")
