@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
-from trendlab.plans import common, features, ingest, prices, reports, sql, udf
+from trendlab.plans import common, features, history, ingest, prices, reports, sql, udf
 
 CASES = {
     "upsert_daily_prices": (prices.upsert_daily_prices, prices.UPSERT_DAILY_PRICES_SQL),
@@ -62,6 +62,8 @@ CASES = {
     "ingest_price_files": (ingest.ingest_price_files, ingest.INGEST_PRICE_FILES_SQL),
     "quarantine_price_lines": (ingest.quarantine_price_lines, ingest.QUARANTINE_PRICE_LINES_SQL),
     "load_price_folder": (ingest.load_price_folder, ingest.LOAD_PRICE_FOLDER_SQL),
+    "price_versions": (history.price_versions, history.PRICE_VERSIONS_SQL),
+    "plan_downloads": (history.plan_downloads, history.PLAN_DOWNLOADS_SQL),
     "export_close_csv": (ingest.export_close_csv, ingest.EXPORT_CLOSE_CSV_SQL),
     "sql_lag_lead_view": (sql.sql_lag_lead_view, sql.SQL_LAG_LEAD_VIEW_SQL),
     "sql_stage_chain": (sql.sql_stage_chain, common.TREND_FEATURES_SQL),

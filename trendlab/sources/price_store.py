@@ -11,7 +11,7 @@ the pointers.  Earlier versions stay on disk until someone removes them, so runn
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +34,10 @@ def _newest(spark: SparkSession, store: str) -> dict[int, str]:
     return {r["bucket"]: f"{store}/{r['version']}/prices/bucket={r['bucket']}" for r in newest.collect()}
 
 
-def read_prices(spark: SparkSession, store: str) -> DataFrame:
-    """The curated table as of the last commit: one row per symbol and trading day."""
+def read_prices(spark: SparkSession, store: str, schema: str = PRICE_SCHEMA) -> DataFrame:
+    """The stored table as of the last commit; an empty one of ``schema`` before the first."""
     folders = _newest(spark, store).values()
-    return spark.read.parquet(*folders) if folders else spark.createDataFrame([], PRICE_SCHEMA)
+    return spark.read.parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def merged_batches(spark: SparkSession, store: str) -> DataFrame:
@@ -59,11 +59,18 @@ def _steps(batches: DataFrame, most: int) -> Iterator[Column]:
         yield ((F.lit(True) if low is None else batch > low) & (F.lit(True) if high is None else batch <= high))
 
 
-def merge_downloads(spark: SparkSession, store: str, downloads: DataFrame, batches_per_commit: int = 1_000_000, buckets: int = 64) -> int:
+def newest_prices(held: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """One row per symbol and trading day out of the stored and the new rows, the latest fetch winning."""
+    return curate_prices(held.unionByName(rows) if held else rows)
+
+
+def merge_downloads(spark: SparkSession, store: str, downloads: DataFrame, batches_per_commit: int = 1_000_000, buckets: int = 64,
+                    merge: Callable[[DataFrame | None, DataFrame], DataFrame] = newest_prices) -> int:
     """Merge the batches of ``downloads`` that ``store`` doesn't hold yet; returns the number of commits.
 
     Batches go in order of ``batch_id``, which every row must have.  A stored row is replaced only by a version fetched later.
     ``buckets`` counts when the store is new; choose it so that a bucket of the final table is some hundred MB.
+    ``merge`` makes the new content of the touched buckets out of what they hold, None at first, and the new rows.
     """
     last = _commits(spark, store).agg(F.max("number"), F.max("buckets")).first()
     number, buckets = (last[0] + 1, last[1]) if last[0] is not None else (0, buckets)
@@ -77,7 +84,7 @@ def merge_downloads(spark: SparkSession, store: str, downloads: DataFrame, batch
         touched = [r["bucket"] for r in rows.select(bucket).distinct().collect()]
         stored = _newest(spark, store)
         held = [stored[b] for b in touched if b in stored]
-        merged = curate_prices(spark.read.parquet(*held).unionByName(rows) if held else rows)
+        merged = merge(spark.read.parquet(*held) if held else None, rows)
         version = uuid.uuid4().hex
         (merged.select("*", bucket).hint("rebalance", "bucket").sortWithinPartitions("bucket", *PRICE_KEY)
          .write.partitionBy("bucket").parquet(f"{store}/{version}/prices"))
