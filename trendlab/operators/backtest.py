@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 REPORT_COLUMNS = ("eff_lo", "eff_np", "eff_pp", "tpc", "tnc", "fpc", "fnc")
@@ -95,6 +95,26 @@ def with_effectiveness(scored: DataFrame, kind: str = "classifier", ret: str = "
     return scored.withColumn(name, effectiveness_expr(F.col(ret), F.col(prediction), kind, float32))
 
 
+def trades(scored: DataFrame, prediction: str = "prediction", price: str = "close") -> DataFrame:
+    """One row per trade: a longest run of equal calls of a symbol, left at the first day with the other call.
+
+    Days without a prediction or with a missing or zero price are passed over.  A symbol's last trade is still open, so
+    its exit and return are null.  Returns are percentages of the entry price, negated for trades on a fall.
+    """
+    in_time = Window.partitionBy("symbol").orderBy("trade_date")
+    up = F.col(prediction) > 0
+    days = scored.where(F.col(prediction).isNotNull() & (F.col(price) != 0)).select(
+        "symbol", "trade_date", F.col(price).alias("entry_close"), up.alias("_up"), F.lag(up).over(in_time).alias("_before"),
+        F.row_number().over(in_time).alias("_day"), F.count(F.lit(1)).over(Window.partitionBy("symbol")).alias("_days"))
+    entries = days.where(~F.col("_up").eqNullSafe(F.col("_before")))
+    following = lambda c: F.lead(c).over(in_time)
+    found = entries.select("*", following("trade_date").alias("exit_date"), following("entry_close").alias("exit_close"),
+                           (F.coalesce(following("_day"), F.col("_days") + 1) - F.col("_day")).alias("n_days"))
+    gain = 100 * (F.col("exit_close") - F.col("entry_close")) / F.col("entry_close")
+    return found.select("symbol", F.col("trade_date").alias("entry_date"), F.when(F.col("_up"), "up").otherwise("down").alias("direction"),
+                        "n_days", "entry_close", "exit_date", "exit_close", F.when(F.col("_up"), gain).otherwise(-gain).alias("return_pct"))
+
+
 def slope_rule(slope: str = "slp2", kind: str = "classifier") -> Column:
     """A fixed rule that needs no model: up when the short slope is positive.
 

@@ -186,13 +186,16 @@ def score_price_files(spark: SparkSession, tables_dir: str, model_path: str | No
         (F.col("margin") > 0).cast("double").alias("prediction"))
 
 
-def linear_fit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Pooled ridge model of the return on the 32-bit slopes: one coefficient row."""
+def linear_fit(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Pooled ridge model of the return on the 32-bit slopes: one coefficient row.
+
+    The model is saved at ``model_path``, by default a new folder, for scoring jobs to load.
+    """
     f = feature_table(spark, tables_dir).withColumn("label", F.col("pctlead"))
     train_rows = materialize(V.labeled_points(
         V.with_features(f, float32=True).where(in_period("trade_date", *TRAIN_PERIOD))))
     model = M.fit_linear(train_rows)
-    M.save_model(model, fresh_dir(spark, "linear_model", out_dir))
+    M.save_model(model, model_path or fresh_dir(spark, "linear_model"))
     return M.coefficients_row(spark, model, train_rows.count())
 
 

@@ -15,6 +15,7 @@ from trendlab.operators import models as M
 from trendlab.operators import runs as R
 from trendlab.operators.aggregates import in_period
 from trendlab.operators.backtest import REPORT_COLUMNS, backtest_report
+from trendlab.operators.luck import luck_of_calls
 from trendlab.operators.windows import SLOPE_COLUMNS
 from trendlab.plans.common import BLOCK_ROWS, TEST_PERIOD, TRAIN_PERIOD, curated, feature_table
 from trendlab.session import fresh_dir, materialize
@@ -96,6 +97,12 @@ def portfolio_backtest(spark: SparkSession, tables_dir: str, first_year: int = 2
                        F.sum("follow_return").over(so_far).alias("follow_total"))
 
 
+def luck_test(spark: SparkSession, tables_dir: str, first_year: int = 2001, last_year: int = 2026) -> DataFrame:
+    """Per symbol, how often as many up and down calls placed at random would do as well as the walk-forward calls."""
+    _, scored = R.scored_runs(_base(spark, tables_dir), walk_forward_runs(spark, first_year, last_year), BLOCK_ROWS)
+    return luck_of_calls(scored)
+
+
 def tune_penalty(spark: SparkSession, tables_dir: str, first_year: int = 2001, last_year: int = 2026,
                  model_path: str | None = None) -> DataFrame:
     """Choose the classifier's penalty by its log-loss on years that the fits have not seen.
