@@ -5,6 +5,7 @@ import hashlib
 import random
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -91,6 +92,26 @@ def test_search_matches_all_products(spark):
     assert kd_tree.top_products(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_rows_that_repeat_an_id_count_each_for_itself(spark):
+    """Small batches, so shards and their queries spread over several."""
+    draw = np.random.default_rng(8)
+    rows = [(int(draw.integers(0, 120)), draw.integers(-3, 4, 3).tolist()) for _ in range(400)]
+    table = spark.createDataFrame([(i, [x / 1024 for x in v]) for i, v in rows], "vec_id long, embedding array<double>")
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "7")
+    try:
+        got = Counter(map(tuple, kd_tree.top_products(table, F.col("vec_id") % 10 == 0, k=4, shard_rows=90).collect()))
+    finally:
+        spark.conf.set(batch, before)
+    expected = Counter()
+    for n, (query, q) in enumerate(rows):
+        if query % 10 == 0:
+            best = sorted((-int(np.dot(q, v)), i) for m, (i, v) in enumerate(rows) if m != n)[:4]
+            expected.update((query, rank, i, -score) for rank, (score, i) in enumerate(best, 1))
+    assert got == expected
+
+
 def test_records_refer_to_their_response(spark):
     page = "<html><head><title>A &amp; B</title><style>p{}</style></head><body><p>One <b>two</b></p><!-- <a href='/no'> --><a class=x href='/c?d=1&amp;e'>go</a><script>x('<p>')</script></body></html>"
     pages = spark.createDataFrame([(1, "http://x.example/a/", page), (2, None, None), (3, "http://[bad", "<a href='//[x'>"), (4, "u", "")], "page_id long, url string, html string")

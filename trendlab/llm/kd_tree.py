@@ -3,12 +3,14 @@
 A tree splits its rows at medians and keeps the tight bounding box of every node.  The
 highest product that a box allows bounds all rows inside, so a query visits nodes from
 the best bound down and stops at its k-th best score.  The score reached in a first shard
-is handed on to all others, whose searches start from it.
+is handed on to all others, whose searches start from it.  Each tree is built once; the queries
+stream past it.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,13 +21,18 @@ from trendlab.session import stored
 from trendlab.sources.tables import read_table
 
 LEAF_ROWS = 128
-QUERIES_PER_BLOCK = 4096
+QUERIES_AT_ONCE = 1024
+QUERIES_PER_HOME = 4096
+QUERIES_PER_TREE = 1_000_000
 
 
 class KdTree:
-    """Nodes in arrays: box, rows and children; node 0 is the root."""
+    """Nodes in arrays: box, rows and children; node 0 is the root.
 
-    def __init__(self, ids: np.ndarray, rows: np.ndarray):
+    ``ids`` may repeat; ``numbers`` tell the rows apart.
+    """
+
+    def __init__(self, numbers: np.ndarray, ids: np.ndarray, rows: np.ndarray):
         order = np.arange(len(rows))
         self.span: list[tuple[int, int]] = []
         self.child: list[int] = []  # the first of two neighbouring children, 0 for a leaf
@@ -45,7 +52,7 @@ class KdTree:
             self.child.append(len(todo))
             todo += [(start, start + middle), (start + middle, end)]
         self.low, self.high = np.array(low, float), np.array(high, float)
-        self.ids, self.rows = ids[order], rows[order]
+        self.numbers, self.ids, self.rows = numbers[order], ids[order], rows[order]
 
     def bounds(self, queries: np.ndarray) -> np.ndarray:
         """The highest product of each query with any point of each box, rounded up."""
@@ -53,8 +60,8 @@ class KdTree:
         most = np.maximum(q, 0) @ self.high.T + np.minimum(q, 0) @ self.low.T
         return most + 1e-9 * np.abs(most)
 
-    def search(self, query_id: int, query: np.ndarray, bounds: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best rows that are not below ``floor``; ties to smaller ids."""
+    def search(self, own: int, query: np.ndarray, bounds: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the k best rows that are not below ``floor``, without row number ``own``; ties to smaller ids."""
         ids, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
         heap = [(-bounds[0], 0)]
         while heap:
@@ -68,7 +75,7 @@ class KdTree:
                 continue
             start, end = self.span[node]
             got = self.rows[start:end] @ query
-            pick = np.flatnonzero((got >= floor) & (self.ids[start:end] != query_id))
+            pick = np.flatnonzero((got >= floor) & (self.numbers[start:end] != own))
             if len(pick):
                 ids, scores = np.r_[ids, self.ids[start:end][pick]], np.r_[scores, got[pick]]
                 best = np.lexsort((ids, -scores))[:k]
@@ -79,26 +86,47 @@ class KdTree:
 
 
 def scaled_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int = 1024) -> DataFrame:
-    """(vec_id, v): components as floor(``scale`` * x).  Null and empty vectors and those with a null or
-    non-finite component are left out; of rows that repeat an id the greatest vector stays."""
+    """(number, vec_id, v): components as floor(``scale`` * x), and a number that tells rows with one id apart.
+
+    Rows without an id, null and empty vectors and those with a null or non-finite component are left out.  Numbers
+    are stable once the result is stored.
+    """
     v = F.transform(F.col(vector_col), lambda x: x.cast("double"))
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(F.col(id_col).isNotNull() & (F.size(vector_col) > 0) & F.coalesce(finite, F.lit(False)))
-    whole = usable.select(F.col(id_col).cast("long").alias("vec_id"), F.transform(v, lambda x: F.floor(x * scale)).alias("v"))
-    return whole.groupBy("vec_id").agg(F.max("v").alias("v"))
+    return usable.select(F.monotonically_increasing_id().alias("number"), F.col(id_col).cast("long").alias("vec_id"),
+                         F.transform(v, lambda x: F.floor(x * scale)).alias("v"))
+
+
+FOUND = "query long, query_id long, vec_id long, score long"
 
 
 def _search(k: int):
-    def run(shard: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(shard) and len(queries):
-            tree = KdTree(shard["vec_id"].to_numpy(), np.stack(shard["v"].to_numpy()))
-            asked = np.stack(queries["v"].to_numpy())
-            for i, (query, bounds) in enumerate(zip(asked, tree.bounds(asked))):
-                name, floor = queries["vec_id"].iat[i], queries["floor"].iat[i]
-                ids, scores = tree.search(name, query, bounds, k, -np.inf if pd.isna(floor) else floor)
-                found.append(pd.DataFrame({"query_id": name, "vec_id": ids, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
+    """Task code over rows sorted by shard, the vectors of each shard before the queries that it gets."""
+
+    def answers(tree: KdTree, asked: pd.DataFrame) -> pd.DataFrame:
+        vectors, found = np.stack(asked["v"].to_numpy()), []
+        for number, name, floor, query, bounds in zip(asked["number"], asked["vec_id"], asked["floor"], vectors, tree.bounds(vectors)):
+            ids, scores = tree.search(number, query, bounds, k, -np.inf if pd.isna(floor) else floor)
+            found.append(pd.DataFrame({"query": number, "query_id": name, "vec_id": ids, "score": scores}))
+        return pd.concat(found)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard, parts, tree = None, [], None
+        for batch in batches:
+            for key, rows in batch.groupby(["size", "shard", "block"], sort=False):
+                if key != shard:
+                    shard, parts, tree = key, [], None
+                asks = rows["asks"].to_numpy(bool)
+                if not asks.all():
+                    parts.append(rows[~asks])
+                if asks.any() and (tree or parts):
+                    if tree is None:
+                        whole = pd.concat(parts)
+                        tree, parts = KdTree(whole["number"].to_numpy(), whole["vec_id"].to_numpy(), np.stack(whole["v"].to_numpy())), []
+                    asked = rows[asks]
+                    for start in range(0, len(asked), QUERIES_AT_ONCE):
+                        yield answers(tree, asked.iloc[start:start + QUERIES_AT_ONCE])
 
     return run
 
@@ -107,29 +135,36 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str
                  shard_rows: int | None = None) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` highest inner products of every query row with all other rows.
 
-    ``is_query`` is a condition on column vec_id.  Rows of different lengths do not meet.  Every query
-    block meets every shard once, and a shard returns at most ``k`` rows for a query.  Scores are exact
-    while they fit a 64-bit integer.  A table without usable rows gives an empty result.
+    ``is_query`` is a condition on column vec_id.  Rows of different lengths do not meet.  Rows that repeat an id count
+    each for itself, as queries too.  A task holds one shard of vectors, whatever the number of queries, and a shard
+    returns at most ``k`` rows for a query.  Scores are exact while they fit a 64-bit integer.  A table without usable rows
+    gives an empty result.
     """
     points = stored(scaled_vectors(vectors, id_col, vector_col).withColumn("size", F.size("v")), "vectors")
     count, asked = points.count(), points.where(is_query).count()
     shard_rows = shard_rows or min(max(int(16 * count**0.5), 2048), 131_072)
-    shards, blocks = max(1, -(-count // shard_rows)), max(1, -(-asked // QUERIES_PER_BLOCK))
-    number = lambda n, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int")
-    placed = points.withColumn("shard", number(shards, 1)).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    queries = stored(points.where(is_query).withColumn("block", number(blocks, 2)), "queries")
-    keys = ["size", "shard", "block"]
+    shards, blocks = max(1, -(-count // shard_rows)), max(1, -(-asked // QUERIES_PER_TREE))
+    homes = min(shards, max(1, -(-asked // QUERIES_PER_HOME)))  # shards that queries start in
+    part = lambda n, seed: F.pmod(F.xxhash64("number", F.lit(seed)), F.lit(n)).cast("int")
+    upto = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    placed = points.withColumn("shard", part(shards, 1))
+    queries = points.where(is_query).withColumn("home", part(homes, 2))
 
     def meet(rows: DataFrame, questions: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).cogroup(questions.groupBy(*keys)).applyInPandas(_search(k), "query_id long, vec_id long, score long")
+        columns = ["size", "shard", "block", "asks", "number", "vec_id", "v", "floor"]
+        both = (rows.withColumn("asks", F.lit(False)).withColumn("floor", F.lit(None).cast("double")).select(columns)
+                .union(questions.withColumn("asks", F.lit(True)).select(columns)))
+        return both.repartition(*columns[:3]).sortWithinPartitions(*columns[:4]).mapInPandas(_search(k), FOUND)
 
-    first = stored(meet(placed.where("shard = 0"), queries.withColumn("shard", F.lit(0)).withColumn("floor", F.lit(None).cast("double"))), "first-shard")
-    reached = first.groupBy("query_id").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).cast("double").alias("floor"))
+    at_home = queries.withColumn("shard", F.col("home")).withColumn("block", F.lit(0)).withColumn("floor", F.lit(None).cast("double"))
+    first = stored(meet(placed.where(F.col("shard") < homes).withColumn("block", F.lit(0)), at_home), "first-shard")
     found = first
     if shards > 1:
-        informed = stored(queries.join(reached, F.col("vec_id") == F.col("query_id"), "left").drop("query_id"), "informed-queries")
-        found = first.union(meet(placed.where("shard > 0"), informed.withColumn("shard", F.explode(F.sequence(F.lit(1), F.lit(shards - 1))))))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        reached = first.groupBy("query").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).cast("double").alias("floor"))
+        informed = queries.join(reached, F.col("number") == F.col("query"), "left").withColumn("block", part(blocks, 3))
+        elsewhere = informed.withColumn("shard", upto(shards)).where("shard <> home")
+        found = first.union(meet(placed.withColumn("block", upto(blocks)), elsewhere))
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
