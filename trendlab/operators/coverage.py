@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlab.session import materialize
+
 
 def _calendar(days: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """(day, place, is_open) from ``first`` to the day after ``last``; place counts the market days before the day.
@@ -49,7 +51,7 @@ def missing_stretches(listed: DataFrame, have: DataFrame) -> DataFrame:
     first, last = have.agg(F.min("trade_date"), F.max("trade_date")).first()
     if first is None:
         return have.sparkSession.createDataFrame([], "symbol string, from_date date, to_date date, n_days bigint")
-    calendar = _calendar(have.select("trade_date").distinct(), first, last)
+    calendar = materialize(_calendar(have.select("trade_date").distinct(), first, last))
     expected = _expected(listed, have, calendar, first, last)
     covered = have.where("usable").join(calendar, F.col("trade_date") == F.col("day")).select("symbol", "place")
     inside = covered.join(expected, "symbol").where("place >= low and place < high").select("symbol", "low", "place")
