@@ -92,3 +92,20 @@ def test_spec_grid_skips_runs_without_data(spark, tables):
     ids = {r["spec_id"] for r in out.select("spec_id").distinct().collect()}
     assert 206 not in ids  # tests on a year beyond the data
     assert out.where(F.col("spec_id") == 125).select("symbol").distinct().count() <= 2
+
+
+def test_rows_reach_their_runs_without_a_shuffle(spark, base, capsys):
+    """However large the tables of boundaries and groups are, a row's copies for its runs stay in their task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        held, years = R.with_boundaries(base, runs.walk_forward_runs(spark, 2014, 2016))
+        rows = R.labeled_run_rows(held, years, "train")
+        rows.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        _, scored = R.scored_runs(base, runs.walk_forward_runs(spark, 2014, 2016))
+        scored.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    labels = {r["run_id"]: r["n"] for r in rows.where("label is not null").groupBy("run_id").agg(F.count("*").alias("n")).collect()}
+    assert labels == {y: base.where(f"pctlead is not null and trade_date < '{y}-01-01'").count() for y in (2014, 2015, 2016)}

@@ -17,12 +17,13 @@ How the work is laid out:
 
 * The feature table (return, shared short slopes, anchored and conventional
   long slopes) is computed once and stored.
+* Label boundaries are one small row per symbol that holds those of all runs: one
+  pass computes every distinct training-period mean, and one blocked window pass per
+  distinct trailing length gives every trailing mean.  They join a row before it meets its runs.
 * Rows meet runs through an equi-join on the calendar year against a small
-  broadcast table of (run, year) pairs, followed by the exact date test, so
-  no row is paired with every run.
-* Per-run boundaries are small (run, symbol) tables from grouped aggregates:
-  one pass computes every distinct training-period mean, and one blocked
-  window pass per distinct trailing length gives every trailing mean.
+  broadcast table of runs and their years, followed by the exact date test, so
+  no row is paired with every run.  Only sums leave a task: the row's copies for its runs
+  are never shuffled or stored.
 * All logistic runs are fitted together by Newton steps keyed by run, and all
   linear runs in one pass (``trendlab.operators.keyed_models``); the training
   rows are re-derived from the stored feature table on every step rather than
@@ -47,7 +48,7 @@ from trendlab.operators.windows import (
     slope_columns,
     trailing_mean_build,
 )
-from trendlab.session import materialize
+from trendlab.session import materialize, stored
 
 FEATURES = tuple(f"x{j}" for j in range(8))
 RUN_REPORT = ("run_id", "symbol", "eff_lo", "eff_np", "eff_pp", "tpc", "tnc", "fpc", "fnc")
@@ -68,11 +69,6 @@ def feature_base(closes: DataFrame, keys=("symbol",), order_by="trade_date",
     return over_series(closes, build, keys, order_by, back=10, ahead=1, block_rows=block_rows)
 
 
-def _year_pairs(runs: DataFrame, start: str, end: str) -> DataFrame:
-    years = F.sequence(F.year(start), F.year(F.date_sub(F.col(end), 1)))
-    return runs.where(F.col(end) > F.col(start)).select("run_id", F.explode(years).alias("_year"))
-
-
 def _in_universe() -> Column:
     return F.col("symbols").isNull() | F.array_contains(F.col("symbols"), F.col("symbol"))
 
@@ -81,102 +77,85 @@ def rows_for_runs(base: DataFrame, runs: DataFrame, role: str) -> DataFrame:
     """Every base row paired with the runs whose ``role`` period and universe contain it.
 
     ``role`` is ``train`` or ``test``.  The pairing is an equi-join on the year
-    against the (run, year) pairs, broadcast when their count is small, then
-    the exact half-open date test.
+    against the runs, one row for each of their years, then the exact half-open date test.
     """
-    start, end = f"{role}_start", f"{role}_end"
-    pairs = _year_pairs(runs, start, end)
-    joined = base.withColumn("_year", F.year("trade_date")).join(pairs, "_year")
-    joined = joined.join(runs, "run_id")
-    inside = (F.col("trade_date") >= F.col(start)) & (F.col("trade_date") < F.col(end))
+    start, end = F.col(f"{role}_start"), F.col(f"{role}_end")
+    years = F.explode(F.sequence(F.year(start), F.year(F.date_sub(end, 1))))
+    joined = base.withColumn("_year", F.year("trade_date")).join(
+        F.broadcast(runs.where(end > start).withColumn("_year", years)), "_year")
+    inside = (F.col("trade_date") >= start) & (F.col("trade_date") < end)
     return joined.where(inside & _in_universe()).drop("_year")
 
 
-def _distinct_values(runs: DataFrame, cols: Sequence[str], where: Column) -> list[tuple]:
-    """Distinct parameter combinations of the runs table (a small configuration table)."""
-    return [tuple(r) for r in runs.where(where).select(*cols).distinct().collect()]
+def _boundary_name() -> Column:
+    """Names the boundary that a run's labels need; runs with equal names share it."""
+    return (F.when(F.col("threshold") == "period_mean", F.concat_ws(" ", F.lit("period"), "train_start", "train_end"))
+            .when(F.col("threshold") == "trailing_mean", F.concat_ws(" ", F.lit("trailing"), "trailing_rows", "train_end")))
 
 
-def period_thresholds(base: DataFrame, runs: DataFrame) -> DataFrame:
-    """(run_id, symbol, threshold) for ``period_mean`` runs.
+def _period_means(base: DataFrame, periods: dict[str, tuple]) -> DataFrame:
+    """Each symbol's mean return over every period, in a column named after it, from one grouped pass."""
+    day = F.col("trade_date")
+    return base.groupBy("symbol").agg(*[F.avg(F.when((day >= F.lit(start)) & (day < F.lit(end)), F.col("pctlead"))).alias(name)
+                                        for name, (start, end) in periods.items()])
 
-    Every distinct training period is one conditional average in a single
-    grouped pass over the base table.
-    """
-    periods = _distinct_values(runs, ["train_start", "train_end"], F.col("threshold") == "period_mean")
-    if not periods:
-        return None
-    aggs = []
-    for i, (s, e) in enumerate(periods):
-        inside = (F.col("trade_date") >= F.lit(s)) & (F.col("trade_date") < F.lit(e))
-        aggs.append(F.avg(F.when(inside, F.col("pctlead"))).alias(f"p{i}"))
-    means = base.groupBy("symbol").agg(*aggs)
-    cells = F.array(*[F.struct(F.lit(s).alias("train_start"), F.lit(e).alias("train_end"),
-                               F.col(f"p{i}").alias("threshold")) for i, (s, e) in enumerate(periods)])
-    long = means.select("symbol", F.explode(cells).alias("c")).select("symbol", "c.*")
-    chosen = runs.where(F.col("threshold") == "period_mean").select("run_id", "train_start", "train_end")
-    return long.join(chosen, ["train_start", "train_end"]).select("run_id", "symbol", "threshold")
-
-
-def trailing_thresholds(base: DataFrame, runs: DataFrame, block_rows: int | None = None) -> DataFrame:
-    """(run_id, symbol, threshold) for ``trailing_mean`` runs.
-
-    One blocked window pass per distinct trailing length; every distinct
-    cutoff of that length is one conditional ``max`` of (date, mean) in a
-    single grouped pass.
+
+def _trailing_means(base: DataFrame, rows: int, cutoffs: dict[str, object], block_rows: int | None) -> DataFrame:
+    """Each symbol's mean return over ``rows`` + 1 rows as of its last day before every cutoff, in a column named after it."""
+    trailing = over_series(base.select("symbol", "trade_date", "pctlead"), trailing_mean_build("pctlead", rows, "_avg"),
+                           ("symbol",), "trade_date", back=rows, block_rows=block_rows)
+    day = F.col("trade_date")
+    return trailing.groupBy("symbol").agg(*[F.max_by("_avg", F.when(day < F.lit(end), day)).alias(name) for name, end in cutoffs.items()])
+
+
+def with_boundaries(base: DataFrame, runs: DataFrame, block_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """``base`` with the label boundaries of its symbol, ``boundaries``, and the runs with their ``place`` in them.
+
+    The boundaries are stored, one row per symbol, and reach the rows by a broadcast join.
     """
-    combos = _distinct_values(runs, ["trailing_rows", "train_end"], F.col("threshold") == "trailing_mean")
-    if not combos:
-        return None
-    out = None
-    for rows in sorted({c[0] for c in combos}):
-        cutoffs = sorted(c[1] for c in combos if c[0] == rows)
-        trailing = over_series(base.select("symbol", "trade_date", "pctlead"),
-                               trailing_mean_build("pctlead", int(rows), "_avg"),
-                               ("symbol",), "trade_date", back=int(rows), block_rows=block_rows)
-        aggs = [F.max(F.when(F.col("trade_date") < F.lit(c), F.struct("trade_date", "_avg"))).alias(f"t{i}")
-                for i, c in enumerate(cutoffs)]
-        latest = trailing.groupBy("symbol").agg(*aggs)
-        cells = F.array(*[F.struct(F.lit(c).alias("train_end"), F.col(f"t{i}._avg").alias("threshold"))
-                          for i, c in enumerate(cutoffs)])
-        long = latest.select("symbol", F.explode(cells).alias("c")).select(
-            "symbol", F.lit(int(rows)).alias("trailing_rows"), "c.*")
-        out = long if out is None else out.unionByName(long)
-    chosen = runs.where(F.col("threshold") == "trailing_mean").select("run_id", "trailing_rows", "train_end")
-    return out.join(chosen, ["trailing_rows", "train_end"]).select("run_id", "symbol", "threshold")
-
-
-def _feature_exprs() -> list[Column]:
-    """The eight features of a run: anchored or conventional slopes, narrowed if asked."""
+    named = runs.withColumn("_name", _boundary_name())
+    wanted = named.where("_name is not null").select("_name", "threshold", "train_start", "train_end", "trailing_rows").collect()
+    periods = {r["_name"]: (r["train_start"], r["train_end"]) for r in wanted if r["threshold"] == "period_mean"}
+    trailing: dict[int, dict] = {}
+    for r in wanted:
+        if r["threshold"] == "trailing_mean":
+            trailing.setdefault(int(r["trailing_rows"]), {})[r["_name"]] = r["train_end"]
+    tables = [_period_means(base, periods)] if periods else []
+    tables += [_trailing_means(base, rows, cutoffs, block_rows) for rows, cutoffs in sorted(trailing.items())]
+    if not tables:
+        return base.withColumn("boundaries", F.array().cast("array<double>")), runs.withColumn("place", F.lit(None).cast("int"))
+    found = tables[0]
+    for table in tables[1:]:
+        found = found.join(table, "symbol")
+    names = found.columns[1:]
+    means = stored(found.select("symbol", F.array(*[F.col(f"`{n}`") for n in names]).alias("boundaries")), "label-boundaries")
+    place = F.array_position(F.array(*map(F.lit, names)), F.col("_name")).cast("int")
+    return base.join(F.broadcast(means), "symbol", "left"), named.withColumn("place", place).drop("_name")
+
+
+def _feature_exprs(held: Sequence[str]) -> list[Column]:
+    """The eight features of a run: anchored or conventional slopes, narrowed if asked; null where ``held`` lacks the variant."""
     cols = [F.col("slp2"), F.col("slp3")]
     for k in range(4, 10):
-        cols.append(F.when(F.col("anchor").isNotNull(), F.col(f"a{k}")).otherwise(F.col(f"c{k}")))
+        anchored, conventional = (F.col(c) if c in held else F.lit(None).cast("double") for c in (f"a{k}", f"c{k}"))
+        cols.append(F.when(F.col("anchor").isNotNull(), anchored).otherwise(conventional))
     narrow = F.coalesce(F.col("float32"), F.lit(False))
     return [F.when(narrow, c.cast("float").cast("double")).otherwise(c).alias(f"x{j}") for j, c in enumerate(cols)]
 
 
-def labeled_run_rows(base: DataFrame, runs: DataFrame, thresholds: DataFrame | None, role: str) -> DataFrame:
-    """Rows of each run with its features ``x0..x7`` and its label.
+def labeled_run_rows(base: DataFrame, runs: DataFrame, role: str) -> DataFrame:
+    """Rows of each run with its features ``x0..x7`` and its label, from the output of :func:`with_boundaries`.
 
     Logistic runs label ``p > boundary`` with ``p`` the (possibly narrowed)
     return; linear runs use ``p`` itself as the target.
     """
     rows = rows_for_runs(base, runs, role)
-    if thresholds is not None:
-        rows = rows.join(thresholds, ["run_id", "symbol"], "left")
-    else:
-        rows = rows.withColumn("threshold", F.lit(None).cast("double"))
     narrow = F.coalesce(F.col("float32"), F.lit(False))
     p = F.when(narrow, F.col("pctlead").cast("float").cast("double")).otherwise(F.col("pctlead"))
-    boundary = F.when(F.col("threshold_rule") == "zero", F.lit(0.0)).otherwise(F.col("threshold"))
+    boundary = F.when(F.col("threshold") == "zero", F.lit(0.0)).otherwise(F.get("boundaries", F.col("place") - 1))
     label = F.when(F.col("model") == "linear", p).otherwise((p > boundary).cast("double"))
     return rows.select("run_id", "symbol", "trade_date", "model", "reg_param", "max_iter", "pctlead",
-                       *_feature_exprs(), label.alias("label"))
-
-
-def prepare_runs(runs: DataFrame) -> DataFrame:
-    """The runs table with the threshold rule renamed, so it cannot clash with boundaries."""
-    return runs.withColumnRenamed("threshold", "threshold_rule")
+                       *_feature_exprs(base.columns), label.alias("label"))
 
 
 def fit_runs(train_rows: DataFrame) -> DataFrame:
@@ -194,7 +173,7 @@ def score_runs(test_rows: DataFrame, models: DataFrame) -> DataFrame:
     rows = test_rows
     for c in FEATURES:
         rows = rows.where(F.col(c).isNotNull())
-    scored = rows.join(models.select("run_id", "intercept", "coefficients"), "run_id")
+    scored = rows.join(F.broadcast(models.select("run_id", "intercept", "coefficients")), "run_id")
     scored = scored.withColumn("margin", K.margin_expr(FEATURES))
     pred = F.when(F.col("model") == "logistic", (F.col("margin") > 0).cast("double")).otherwise(F.col("margin"))
     return scored.withColumn("prediction", pred).drop("intercept", "coefficients")
@@ -222,22 +201,14 @@ def scored_runs(base: DataFrame, runs: DataFrame, block_rows: int | None = None)
 
     ``base`` is the stored output of :func:`feature_base`.
     """
-    runs = prepare_runs(runs)
-    raw = runs.withColumnRenamed("threshold_rule", "threshold")
-    parts = [t for t in (period_thresholds(base, raw), trailing_thresholds(base, raw, block_rows)) if t is not None]
-    thresholds = None
-    if parts:
-        thresholds = parts[0]
-        for t in parts[1:]:
-            thresholds = thresholds.unionByName(t)
-        thresholds = materialize(thresholds)
-    train_rows = labeled_run_rows(base, runs, thresholds, "train")
+    base, runs = with_boundaries(base, runs, block_rows)
+    train_rows = labeled_run_rows(base, runs, "train")
     models = fit_runs(train_rows)
     models = materialize(models)
     unfinished = models.where("not converged").count()
     if unfinished:
         warnings.warn(f"{unfinished} runs reached their number of steps before their fits converged")
-    return models, score_runs(labeled_run_rows(base, runs, thresholds, "test"), models)
+    return models, score_runs(labeled_run_rows(base, runs, "test"), models)
 
 
 def backtest_runs(base: DataFrame, runs: DataFrame, block_rows: int | None = None) -> tuple[DataFrame, DataFrame]:

@@ -18,13 +18,15 @@ from trendlab.operators.backtest import REPORT_COLUMNS, backtest_report
 from trendlab.operators.luck import luck_of_calls
 from trendlab.operators.windows import SLOPE_COLUMNS
 from trendlab.plans.common import BLOCK_ROWS, TEST_PERIOD, TRAIN_PERIOD, curated, feature_table
-from trendlab.session import fresh_dir, materialize
+from trendlab.session import fresh_dir, materialize, stored
 from trendlab.sources.tables import read_table, write_table
 
 
-def _base(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _base(spark: SparkSession, tables_dir: str, conventional: bool = False) -> DataFrame:
+    """The stored feature table of many runs; conventional slopes are left out where no run takes them."""
     closes = curated(spark, tables_dir).select("symbol", "trade_date", "close")
-    return materialize(R.feature_base(closes, block_rows=BLOCK_ROWS))
+    base = R.feature_base(closes, block_rows=BLOCK_ROWS).drop("close")
+    return stored(base if conventional else base.drop(*[f"c{k}" for k in range(4, 10)]), "run-features")
 
 
 def backtest_spec_grid(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -35,7 +37,7 @@ def backtest_spec_grid(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     specs = read_table(spark, tables_dir, "backtest_specs")
     runs = specs.withColumnRenamed("spec_id", "run_id").drop("name")
-    _, report = R.backtest_runs(_base(spark, tables_dir), runs, block_rows=BLOCK_ROWS)
+    _, report = R.backtest_runs(_base(spark, tables_dir, conventional=True), runs, block_rows=BLOCK_ROWS)
     path = fresh_dir(spark, "backtest_spec_grid", out_dir)
     write_table(report.withColumnRenamed("run_id", "spec_id"), path)
     return spark.read.parquet(path)
