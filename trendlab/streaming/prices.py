@@ -1,19 +1,15 @@
 """Streaming upsert of raw price downloads into the curated daily table.
 
 Downloads land as Parquet files, one or more per batch, in any order and
-with rows years older than rows already seen.  The merge is Structured
-Streaming's own state: a grouped aggregate per (symbol, trade_date) that keeps
-the values of the greatest ``fetched_at``.  No watermark is set, because no
-row may be dropped for being late; the state therefore holds exactly the
-curated table (use the RocksDB state store for large tables).  The state is
-checkpointed, so a restarted query resumes after the last committed
-micro-batch.
-
-In update mode every micro-batch emits the keys it touched with their merged
-values; they go to an epoch changelog (``trendlab.streaming.changelog``),
-and the curated table is the latest entry per key.  A batch fetched before
-one already merged changes nothing, and a batch seen twice merges to the
-same values.
+with rows years older than rows already seen.  Every micro-batch is merged to
+one row per (symbol, trade_date), the greatest ``fetched_at`` winning, and upserted into an
+epoch changelog (``trendlab.streaming.changelog``).  The curated table is the row of
+the greatest ``fetched_at`` per key over all epochs.  So no row is dropped for being late, a
+batch fetched before one already merged changes nothing, and a batch seen twice merges to the same values.
+
+The stream keeps no state but its checkpoint, which says what it has read: a micro-batch costs
+what its own rows cost, however long the stored table is, and a restarted query resumes after the last
+committed micro-batch.
 """
 
 from __future__ import annotations
@@ -22,20 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from trendlab.sources.prices import CURATED_COLUMNS, PRICE_KEY, PRICE_VALUES, latest_version
+from trendlab.sources.prices import CURATED_COLUMNS, PRICE_KEY, PRICE_VALUES, curate_prices
 from trendlab.streaming.changelog import compact_changelog, is_due, merge_latest, read_changelog, stream_tag, write_epoch
 
 
-def merged_stream(spark: SparkSession, landing: str, schema: StructType | str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw download stream merged per (symbol, trade_date), newest fetch winning."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    raw = reader.parquet(landing)
-    return latest_version(raw, PRICE_KEY, "fetched_at", PRICE_VALUES).select(*CURATED_COLUMNS)
-
-
 def start_price_upsert(spark: SparkSession, landing: str, schema: StructType | str, store: str,
                        checkpoint: str, max_files_per_trigger: int | None = None,
                        available_now: bool = True, compact_every: int | None = None) -> StreamingQuery:
@@ -45,15 +31,17 @@ def start_price_upsert(spark: SparkSession, landing: str, schema: StructType | s
     keeps running and picks up new files as they arrive.  ``compact_every`` merges
     the changelog after so many micro-batches.
     """
-    merged = merged_stream(spark, landing, schema, max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     tag = stream_tag(checkpoint)
 
     def process(df: DataFrame, epoch: int) -> None:
-        write_epoch(df, store, epoch, tag)
+        write_epoch(curate_prices(df), store, epoch, tag)
         if is_due(epoch, compact_every):
             compact_prices(df.sparkSession, store)
 
-    writer = (merged.writeStream.outputMode("update")
+    writer = (reader.parquet(landing).writeStream
               .option("checkpointLocation", checkpoint)
               .foreachBatch(process))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
