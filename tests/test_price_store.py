@@ -5,9 +5,10 @@ import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from trendlab.sources import price_store
-from trendlab.sources.prices import curate_prices
+from trendlab.sources.prices import curate_prices, in_small_parts
 
 
 def made_up_downloads(spark, n: int = 40, seed: int = 1):
@@ -69,3 +70,14 @@ def test_only_touched_buckets_are_rewritten(spark, store):
 def test_an_empty_store_and_an_empty_load(spark, store):
     assert price_store.read_prices(spark, store).count() == 0
     assert price_store.merge_downloads(spark, store, made_up_downloads(spark).limit(0)) == 0
+
+
+def test_a_merge_is_dealt_into_more_parts_as_rows_grow(spark):
+    downloads = made_up_downloads(spark)
+    n = downloads.count()
+    parts = in_small_parts(downloads, -(-n // 20))
+    assert parts.rdd.getNumPartitions() >= 19
+    placed = parts.select("symbol", "trade_date", F.spark_partition_id().alias("part")).distinct()
+    assert placed.count() == downloads.select("symbol", "trade_date").distinct().count()
+    assert rows_of(curate_prices(parts)) == rows_of(curate_prices(downloads))
+    assert in_small_parts(downloads, n) is downloads

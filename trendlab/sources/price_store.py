@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlab.sources.pointers import add_entry, read_entries
-from trendlab.sources.prices import CURATED_COLUMNS, PRICE_KEY, curate_prices
+from trendlab.sources.prices import CURATED_COLUMNS, PRICE_KEY, curate_prices, in_small_parts
 
 PRICE_SCHEMA = ("symbol string, trade_date date, open double, high double, low double, close double, volume bigint, "
                 "adj_close double, batch_id bigint, fetched_at timestamp")
@@ -61,7 +61,7 @@ def _steps(batches: DataFrame, most: int) -> Iterator[Column]:
 
 def newest_prices(held: DataFrame | None, rows: DataFrame) -> DataFrame:
     """One row per symbol and trading day out of the stored and the new rows, the latest fetch winning."""
-    return curate_prices(held.unionByName(rows) if held else rows)
+    return curate_prices(in_small_parts(held.unionByName(rows) if held else rows))
 
 
 def merge_downloads(spark: SparkSession, store: str, downloads: DataFrame, batches_per_commit: int = 1_000_000, buckets: int = 64,
