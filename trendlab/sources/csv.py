@@ -80,9 +80,10 @@ def read_csv_by_name(spark: SparkSession, path: str, unread: str = "unread", mul
     rows = spark.createDataFrame([], "row map<string,string>, line string, source_file string")
     for width in filter(None, widths):
         lines = reader.schema(_fields(width)).csv(path).select("*", F.col("_metadata.file_path").alias("file_path"))
+        # blank lines; a parsed field takes part, as Spark refuses to read the unparsed lines alone
+        lines = lines.where("line is null or trim(concat(line, coalesce(f0, ''))) <> ''")
         named = F.map_from_arrays("names", F.array(*(f"f{i}" for i in range(width))))
         rows = rows.union(lines.join(heads.where(F.size("names") == width), "file_path").select(named, "line", "file_path"))
-    rows = rows.where("line is null or trim(line) <> ''")
     value = {name: F.when(~F.lower(F.col("row")[name]).isin("", "null"), F.col("row")[name]) for name in names}
     counts = [F.count(value[name]).alias(f"{i}") for i, name in enumerate(names)]
     for i, name in enumerate(names):
