@@ -137,3 +137,12 @@ def test_luck_of_calls(spark):
     rows = [("A", 1.0, 1.0), ("A", -2.0, 0.0), ("A", 3.0, 1.0), ("A", None, 1.0), ("A", 9.0, None), ("B", -1.0, 1.0), ("C", None, 0.0)]
     found = {r["symbol"]: tuple(r)[1:] for r in luck_of_calls(spark.createDataFrame(rows, "symbol string, pctlead double, prediction double")).collect()}
     assert found["B"] == (1, 1, -1.0, 1.0) and found["A"][:3] == (3, 2, 6.0) and abs(found["A"][3] - 1 / 3) < 0.02 and len(found) == 2
+
+
+def test_series_of_a_task_share_their_random_deals():
+    from trendlab.operators import luck
+
+    luck._deals.cache_clear()
+    returns = np.random.default_rng(3).normal(size=400)  # made up
+    shares = [luck.share_as_good(returns, 200, 0.0, seed) for seed in range(5)]
+    assert luck._deals.cache_info().misses == 1 and max(shares) - min(shares) < 0.03

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import zlib
 
 import numpy as np
@@ -13,6 +14,12 @@ DRAWS = 10_000
 LARGEST = 128
 
 
+@functools.lru_cache(maxsize=4)
+def _deals(size: int, draws: int) -> np.ndarray:
+    """For each draw, the turn at which each of ``size`` returns is dealt, in random order; series of a task share them."""
+    return np.random.default_rng(size).permuted(np.tile(np.arange(size, dtype="u1"), (draws, 1)), axis=1)
+
+
 def share_as_good(returns: np.ndarray, n_up: int, up_sum: float, seed: int, draws: int = DRAWS) -> float:
     """The share of all ways to pick ``n_up`` of the returns whose sum reaches ``up_sum``, estimated to about 0.005.
 
@@ -27,8 +34,7 @@ def share_as_good(returns: np.ndarray, n_up: int, up_sum: float, seed: int, draw
     values = values[np.argsort(-np.abs(values - np.median(values)), kind="stable")]
     large, rest = values[:LARGEST], values[LARGEST:]
     taken = draw.hypergeometric(len(large), len(rest), n_up, draws) if len(rest) else np.full(draws, n_up)
-    places = draw.permuted(np.tile(np.arange(len(large)), (draws, 1)), axis=1)
-    sums = (places < taken[:, None]) @ large
+    sums = (_deals(len(large), draws) < taken[:, None].astype("u1")).astype("f8") @ large
     if len(rest):
         left = n_up - taken
         spread = rest.std() * np.sqrt(left * (len(rest) - left) / max(len(rest) - 1, 1))
