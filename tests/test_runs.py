@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from trendlab.operators import keyed_models as K
 from trendlab.operators import runs as R
 from trendlab.plans import backtests, runs
 from trendlab.plans.common import curated
@@ -109,3 +110,28 @@ def test_rows_reach_their_runs_without_a_shuffle(spark, base, capsys):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     labels = {r["run_id"]: r["n"] for r in rows.where("label is not null").groupBy("run_id").agg(F.count("*").alias("n")).collect()}
     assert labels == {y: base.where(f"pctlead is not null and trade_date < '{y}-01-01'").count() for y in (2014, 2015, 2016)}
+
+
+def test_tuning_stores_no_training_rows(spark, small_tables, monkeypatch):
+    stored = []
+    for module in (K, R):
+        keep = module.materialize
+        monkeypatch.setattr(module, "materialize", lambda df, keep=keep: stored.append(keep(df)) or stored[-1])
+    runs.tune_penalty(spark, small_tables, 2016, 2016)
+    assert stored and max(df.count() for df in stored) <= 3  # one row per fitted run
+
+
+def test_runs_without_copied_rows_have_the_models_of_their_rows(spark, base):
+    years = runs.walk_forward_runs(spark, 2014, 2017)
+    first = base.agg(F.min("symbol")).first()[0]
+    mixed = years.withColumns({
+        "threshold": F.when(F.col("run_id") == 2014, "zero").otherwise("period_mean"),
+        "anchor": F.when(F.col("run_id") != 2015, 3), "float32": F.col("run_id") != 2016,
+        "symbols": F.when(F.col("run_id") == 2017, F.array(F.lit(first), F.lit("^QZC")))})
+    held, mixed = R.with_boundaries(base, mixed)
+    rows = R.labeled_run_rows(held, mixed, "train")
+    expected = K.fit_logistic_keyed(rows, ["run_id"], R.FEATURES, reg="reg_param", max_iter="max_iter").orderBy("run_id").collect()
+    found = R.fit_logistic_runs(held, mixed).orderBy("run_id").collect()
+    assert len(found) == 4 and [(r["run_id"], r["n_train"]) for r in found] == [(r["run_id"], r["n_train"]) for r in expected]
+    for a, b in zip(found, expected):
+        assert [a["intercept"], *a["coefficients"]] == pytest.approx([b["intercept"], *b["coefficients"]], rel=1e-6, abs=1e-9)

@@ -24,10 +24,9 @@ How the work is laid out:
   broadcast table of runs and their years, followed by the exact date test, so
   no row is paired with every run.  Only sums leave a task: the row's copies for its runs
   are never shuffled or stored.
-* All logistic runs are fitted together by Newton steps keyed by run, and all
-  linear runs in one pass (``trendlab.operators.keyed_models``); the training
-  rows are re-derived from the stored feature table on every step rather than
-  stored once per run.
+* All logistic runs are fitted together by Newton steps, each one pass over the stored feature table
+  that makes no copies of its rows (``trendlab.operators.run_fits``), and all
+  linear runs in one pass (``trendlab.operators.keyed_models``).
 """
 
 from __future__ import annotations
@@ -40,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from trendlab.operators import keyed_models as K
+from trendlab.operators.run_fits import fit_logistic_runs
 from trendlab.operators.series import over_series
 from trendlab.operators.windows import (
     MAVG_KS,
@@ -130,7 +130,9 @@ def with_boundaries(base: DataFrame, runs: DataFrame, block_rows: int | None = N
     names = found.columns[1:]
     means = stored(found.select("symbol", F.array(*[F.col(f"`{n}`") for n in names]).alias("boundaries")), "label-boundaries")
     place = F.array_position(F.array(*map(F.lit, names)), F.col("_name")).cast("int")
-    return base.join(F.broadcast(means), "symbol", "left"), named.withColumn("place", place).drop("_name")
+    unknown = F.array(*[F.lit(None).cast("double")] * len(names))
+    held = base.join(F.broadcast(means), "symbol", "left").withColumn("boundaries", F.coalesce("boundaries", unknown))
+    return held, named.withColumn("place", place).drop("_name")
 
 
 def _feature_exprs(held: Sequence[str]) -> list[Column]:
@@ -158,11 +160,10 @@ def labeled_run_rows(base: DataFrame, runs: DataFrame, role: str) -> DataFrame:
                        *_feature_exprs(base.columns), label.alias("label"))
 
 
-def fit_runs(train_rows: DataFrame) -> DataFrame:
-    """One model per run: (run_id, model, intercept, coefficients, n_train, converged)."""
-    logistic = K.fit_logistic_keyed(train_rows.where(F.col("model") == "logistic"), ["run_id"], FEATURES,
-                                    "label", reg="reg_param", max_iter="max_iter", keep_rows=False)
-    linear = K.fit_linear_keyed(train_rows.where(F.col("model") == "linear"), ["run_id"], FEATURES,
+def fit_runs(base: DataFrame, runs: DataFrame) -> DataFrame:
+    """One model per run, from the output of :func:`with_boundaries`: (run_id, model, intercept, coefficients, n_train, converged)."""
+    logistic = fit_logistic_runs(base, runs)
+    linear = K.fit_linear_keyed(labeled_run_rows(base, runs.where("model = 'linear'"), "train"), ["run_id"], FEATURES,
                                 "label", reg="reg_param")
     return (logistic.withColumn("model", F.lit("logistic"))
             .unionByName(linear.withColumns({"model": F.lit("linear"), "converged": F.lit(True)})))
@@ -202,9 +203,7 @@ def scored_runs(base: DataFrame, runs: DataFrame, block_rows: int | None = None)
     ``base`` is the stored output of :func:`feature_base`.
     """
     base, runs = with_boundaries(base, runs, block_rows)
-    train_rows = labeled_run_rows(base, runs, "train")
-    models = fit_runs(train_rows)
-    models = materialize(models)
+    models = materialize(fit_runs(base, runs))
     unfinished = models.where("not converged").count()
     if unfinished:
         warnings.warn(f"{unfinished} runs reached their number of steps before their fits converged")

@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlab.operators import keyed_models as K
-from trendlab.operators import features as V
 from trendlab.operators import labels as L
-from trendlab.operators import models as M
 from trendlab.operators import runs as R
 from trendlab.operators.aggregates import in_period
 from trendlab.operators.backtest import REPORT_COLUMNS, backtest_report
 from trendlab.operators.luck import luck_of_calls
+from trendlab.operators.run_fits import fit_logistic_runs
 from trendlab.operators.windows import SLOPE_COLUMNS
 from trendlab.plans.common import BLOCK_ROWS, TEST_PERIOD, TRAIN_PERIOD, curated, feature_table
 from trendlab.session import fresh_dir, materialize, stored
@@ -23,10 +22,16 @@ from trendlab.sources.tables import read_table, write_table
 
 
 def _base(spark: SparkSession, tables_dir: str, conventional: bool = False) -> DataFrame:
-    """The stored feature table of many runs; conventional slopes are left out where no run takes them."""
+    """The stored feature table of many runs.
+
+    Walk-forward runs take anchored slopes as 32-bit numbers, so without ``conventional`` nothing else is stored.
+    """
     closes = curated(spark, tables_dir).select("symbol", "trade_date", "close")
     base = R.feature_base(closes, block_rows=BLOCK_ROWS).drop("close")
-    return stored(base if conventional else base.drop(*[f"c{k}" for k in range(4, 10)]), "run-features")
+    if not conventional:
+        slopes = ("slp2", "slp3", *(f"a{k}" for k in range(4, 10)))
+        base = base.select("symbol", "trade_date", "pctlead", *[F.col(c).cast("float").alias(c) for c in slopes])
+    return stored(base, "run-features")
 
 
 def backtest_spec_grid(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -130,10 +135,8 @@ def tune_penalty(spark: SparkSession, tables_dir: str, first_year: int = 2001, l
         F.count(F.lit(1)).alias("n"), F.avg(loss).alias("log_loss")).collect()}
     best = min(found, key=lambda p: (found[p]["log_loss"], p), default=None)
     if best is not None:
-        slopes = [F.col(c if c in base.columns else f"a{c[3:]}").alias(c) for c in SLOPE_COLUMNS]
-        labeled = L.label_by_period_mean(base.select("symbol", "trade_date", "pctlead", *slopes), "pctlead",
-                                         "1000-01-01", "9999-12-31", float32=True)
-        model = M.fit_exact_logistic(V.labeled_points(V.with_features(labeled, float32=True)), reg=best)
-        write_table(model, model_path or fresh_dir(spark, "tuned_model"))
+        always = {"train_start": F.to_date(F.lit("1000-01-01")), "train_end": F.to_date(F.lit("9999-12-31")), "reg_param": F.lit(best)}
+        model = fit_logistic_runs(*R.with_boundaries(base, walk_forward_runs(spark, last_year, last_year).withColumns(always)))
+        write_table(model.select("intercept", "coefficients", "n_train"), model_path or fresh_dir(spark, "tuned_model"))
     rows = [(p, found[p]["n"], found[p]["log_loss"], p == best) if p in found else (p, 0, None, False) for p in penalties]
     return spark.createDataFrame(rows, schema)
