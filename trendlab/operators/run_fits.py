@@ -3,16 +3,18 @@
 A training row of a walk-forward backtest belongs to every later year, so the copies of a row outnumber the rows.  Here tasks
 take the sums of a Newton step straight from the rows: they order a batch by day, and a run's rows are a stretch of
 it.  A task hands on some fifty numbers per run, which Spark adds up; the state between steps is ten numbers per run.
+A row's labels for all boundaries of its symbol reach the tasks as the bits of a few integers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from trendlab.operators.keyed_models import _next_step
@@ -23,6 +25,7 @@ SIZE = 9  # the intercept and eight slopes
 UPPER = np.triu_indices(SIZE)
 N_SUMS = 1 + SIZE + len(UPPER[0])
 ROWS = 4096  # a part of a batch that stays in the processor's cache
+BITS = 62  # labels that one integer holds
 
 
 def newton_sums(x: np.ndarray, up: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -43,32 +46,43 @@ def _kind(run: Row) -> tuple[bool, bool]:
     return run["anchor"] is not None, bool(run["float32"])
 
 
+def label_bits(n_boundaries: int, narrow: bool) -> dict[str, Column]:
+    """Columns ``up..`` and ``known..``: one bit for each boundary that the return exceeds, and for each that is not null."""
+    p = F.col("pctlead").cast("float").cast("double") if narrow else F.col("pctlead")
+    found = {}
+    for low in range(0, n_boundaries, BITS):
+        held = [(F.get("boundaries", F.lit(i)), F.lit(1 << (i - low)).cast("long")) for i in range(low, min(low + BITS, n_boundaries))]
+        none = F.lit(0).cast("long")
+        found[f"up{int(narrow)}_{low // BITS}"] = reduce(Column.bitwiseOR, [F.when(p > b, bit).otherwise(none) for b, bit in held])
+        found[f"known{low // BITS}"] = reduce(Column.bitwiseOR, [F.when(b.isNotNull(), bit).otherwise(none) for b, bit in held])
+    return found
+
+
 def _batch_sums(batch: pa.RecordBatch, runs: Sequence[tuple[int, Row, np.ndarray]], totals: dict[int, np.ndarray]) -> None:
     """Add a batch's part of every run's sums to ``totals``."""
     day = batch["day"].to_numpy()
     order = np.argsort(day, kind="stable")
-    bounds = batch["boundaries"].flatten()
-    known = pc.is_valid(bounds).to_numpy(zero_copy_only=False).reshape(len(batch), -1)[order].T
-    bounds = bounds.to_numpy(zero_copy_only=False).reshape(len(batch), -1)[order].T
     held = {}
     for anchored, narrow in {_kind(run) for _, run, _ in runs}:
         names = ["pctlead", *SHORT, *LONG[anchored]]
         whole = np.all([pc.is_valid(batch[c]).to_numpy(zero_copy_only=False) for c in names], axis=0)[order]
         x = np.stack([_column(batch, c) for c in names])[:, order[whole]].astype("f8")
         x = x.astype("f4").astype("f8") if narrow else x
-        returns = np.where(np.isnan(x[0]), np.inf, x[0])  # Spark takes NaN for the greatest number
+        rising = (x[0] > 0.0) | np.isnan(x[0])  # Spark takes NaN for the greatest number
         x[0] = 1.0
-        held[anchored, narrow] = x, returns, day[order][whole], known[:, whole], bounds[:, whole], order[whole]
+        bits = {c: batch[c].to_numpy()[order[whole]] for c in batch.schema.names if c.startswith((f"up{int(narrow)}", "known"))}
+        held[anchored, narrow] = x, rising, day[order][whole], bits, order[whole]
     for number, run, b in runs:
-        x, returns, days, known, bounds, places = held[_kind(run)]
+        x, rising, days, bits, places = held[_kind(run)]
         low, high = np.searchsorted(days, [run["first_day"], run["end_day"]])
         if low >= high:
             continue
         part, use = slice(low, high), None
         if run["threshold"] == "zero":
-            up = returns[part] > 0.0
+            up = rising[part]
         else:
-            up, use = returns[part] > bounds[run["place"] - 1, part], known[run["place"] - 1, part]
+            word, bit = divmod(run["place"] - 1, BITS)
+            up, use = ((bits[c][part] >> bit & 1).astype(bool) for c in (f"up{int(bool(run['float32']))}_{word}", f"known{word}"))
         x = x[:, part]
         if run["symbols"] is not None:
             chosen = pc.is_in(batch["symbol"], value_set=pa.array(run["symbols"], pa.string())).to_numpy(zero_copy_only=False)[places[part]]
@@ -144,7 +158,9 @@ def fit_logistic_runs(base: DataFrame, runs: DataFrame, tol: float = 1e-6) -> Da
     specs = {i: run for i, run in enumerate(specs) if set(LONG[_kind(run)[0]]) <= set(base.columns)}
     slopes = [c for c in (*SHORT, *LONG[True], *LONG[False]) if c in base.columns]
     chosen = ["symbol"] if any(run["symbols"] is not None for run in specs.values()) else []
-    rows = base.where("pctlead is not null").select(*chosen, F.unix_date("trade_date").alias("day"), "pctlead", *slopes, "boundaries")
+    n_boundaries = max((run["place"] or 0 for run in specs.values()), default=0)
+    labels = {name: c for narrow in {_kind(run)[1] for run in specs.values()} for name, c in label_bits(n_boundaries, narrow).items()}
+    rows = base.where("pctlead is not null").select(*chosen, F.unix_date("trade_date").alias("day"), "pctlead", *slopes, *[c.alias(name) for name, c in labels.items()])
     names = [f"s{k}" for k in range(N_SUMS)]
 
     def sums_at(places: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
