@@ -25,6 +25,12 @@ def test_feature_chain_is_one_exchange_and_no_python(spark):
     assert "EvalPython" not in plan
 
 
+def test_averages_add_up_no_sliding_frames(spark):
+    plan = plan_of(W.with_trend_features(series(spark)))
+    assert "lag(close" in plan and "currentrow" not in plan, plan
+    assert plan.count("Window [") == 1, plan
+
+
 def test_building_a_windowed_query_starts_no_job(spark, small_tables):
     spark.read.parquet(f"{small_tables}/daily_prices.parquet")
     spark.sparkContext.setJobGroup("build", "")

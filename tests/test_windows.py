@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from trendlab.operators import series as O
@@ -153,6 +154,15 @@ def test_blocked_windows_equal_plain_windows(spark, block_rows):
         assert (a[k] is None and b[k] is None) or a[k] == pytest.approx(b[k], abs=1e-9)
 
 
+def test_moving_averages_equal_sliding_frames(spark):
+    df = edge_frame(spark, random_series())
+    w = Window.partitionBy("symbol").orderBy("trade_date")
+    frames = df.withColumns({f"mavg{k}": F.avg("close").over(w.rowsBetween(-k, 0)) for k in W.MAVG_KS})
+    before = frames.withColumns({f"before{k}": F.lag(f"mavg{k}").over(w) for k in W.MAVG_KS})
+    means = W.with_means(df, "close", w, W.MAVG_KS, before=True)
+    assert sorted(map(str, means.collect())) == sorted(map(str, before.collect()))
+
+
 def test_trailing_mean_equals_sliding_frame(spark):
     df = W.with_forward_return(edge_frame(spark, random_series()))
     fast = W.with_trailing_mean(df, "pctlead", 6).collect()

@@ -44,9 +44,9 @@ from trendlab.operators.series import over_series
 from trendlab.operators.windows import (
     MAVG_KS,
     forward_return_column,
-    mavg_columns,
     slope_columns,
     trailing_mean_build,
+    with_means,
 )
 from trendlab.session import materialize, stored
 
@@ -58,13 +58,13 @@ def feature_base(closes: DataFrame, keys=("symbol",), order_by="trade_date",
                  block_rows: int | None = None) -> DataFrame:
     """Return, ``slp2``, ``slp3`` and both variants of slopes four to nine, in one window pass."""
     def build(d: DataFrame, w: WindowSpec) -> DataFrame:
-        d = d.withColumn("pctlead", forward_return_column("close", w)).withColumns(mavg_columns("close", w, MAVG_KS))
-        anchored = slope_columns(w, MAVG_KS, 3)
-        conventional = slope_columns(w, range(4, 10), None)
+        d = with_means(d.withColumn("pctlead", forward_return_column("close", w)), "close", w, MAVG_KS, before=True)
+        anchored = slope_columns(MAVG_KS, 3)
+        conventional = slope_columns(range(4, 10), None)
         cols = {"slp2": anchored["slp2"], "slp3": anchored["slp3"]}
         cols.update({f"a{k}": anchored[f"slp{k}"] for k in range(4, 10)})
         cols.update({f"c{k}": conventional[f"slp{k}"] for k in range(4, 10)})
-        return d.withColumns(cols).drop(*[f"mavg{k}" for k in MAVG_KS])
+        return d.withColumns(cols).drop(*[f"{name}{k}" for name in ("mavg", "before") for k in MAVG_KS])
 
     return over_series(closes, build, keys, order_by, back=10, ahead=1, block_rows=block_rows)
 
